@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from sitepulse.config import PERIOD_MONTH, PERIOD_QUARTER, trailing_window
-from sitepulse.operators import attribution, conversion, demographics, funnel, scan, traffic
+from sitepulse.operators import attribution, conversion, demographics, funnel, pages, scan, traffic, trends
 from sitepulse.operators.scan import EventWindow
 
 DEFAULT_AS_OF = "2025-03-15"
@@ -117,3 +117,38 @@ def event_param_values(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
 
 def funnel_event_filter(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
     return scan.funnel_event_filter(event_window(spark, tables_dir, **kw))
+
+
+def cvr_change(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
+    ew = event_window(spark, tables_dir, **kw)
+    return trends.cvr_change(conversion.cvr(ew), conversion.cvr_excluding_ads(ew))
+
+
+def latest_period(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
+    return trends.latest_period(conversion.cvr(event_window(spark, tables_dir, **kw)))
+
+
+def performance_tier(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
+    ew = event_window(spark, tables_dir, **kw)
+    return trends.performance_tier(conversion.cvr(ew), ew.config)
+
+
+def cvr_leaderboard(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
+    ew = event_window(spark, tables_dir, **kw)
+    return trends.cvr_leaderboard(trends.performance_tier(conversion.cvr(ew), ew.config))
+
+
+def comparison_summary(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
+    ew = event_window(spark, tables_dir, **kw)
+    return trends.comparison_summary(conversion.cvr(ew), funnel.funnel(ew))
+
+
+def site_period_scorecard(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
+    ew = event_window(spark, tables_dir, **kw)
+    return trends.site_period_scorecard(
+        conversion.cvr(ew), conversion.cvr_excluding_ads(ew), funnel.funnel(ew), traffic.traffic_sources(ew)
+    )
+
+
+def top_pages(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
+    return pages.top_pages(event_window(spark, tables_dir, **kw))
