@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sitepulse.config import PERIOD_MONTH, PERIOD_QUARTER, trailing_window
 from sitepulse.operators import attribution, conversion, demographics, funnel, pages, scan, traffic, trends
 from sitepulse.operators.scan import EventWindow
+from sitepulse.plans import jobs, pivots, reports
 
 DEFAULT_AS_OF = "2025-03-15"
 DEFAULT_MONTHS = 12
@@ -152,3 +153,77 @@ def site_period_scorecard(spark: SparkSession, tables_dir: str, **kw) -> DataFra
 
 def top_pages(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
     return pages.top_pages(event_window(spark, tables_dir, **kw))
+
+
+def report_cvr(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
+    ew = event_window(spark, tables_dir, **kw)
+    c = conversion.cvr(ew)
+    return reports.report_cvr(c, trends.cvr_change(c, conversion.cvr_excluding_ads(ew)))
+
+
+def report_funnel(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
+    return reports.report_funnel(funnel.funnel(event_window(spark, tables_dir, **kw)))
+
+
+def report_traffic(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
+    return reports.report_traffic(traffic.traffic_sources(event_window(spark, tables_dir, **kw)))
+
+
+def report_demographics(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
+    return reports.report_demographics(demographics.demographics(event_window(spark, tables_dir, **kw)))
+
+
+def report_performance(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
+    ew = event_window(spark, tables_dir, **kw)
+    return reports.report_performance(trends.performance_tier(conversion.cvr(ew), ew.config))
+
+
+def report_compare_cvr(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
+    ew = event_window(spark, tables_dir, **kw)
+    return reports.report_compare_cvr(conversion.cvr(ew), conversion.cvr_excluding_ads(ew))
+
+
+def report_compare_funnel(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
+    return reports.report_compare_funnel(funnel.funnel(event_window(spark, tables_dir, **kw)))
+
+
+def report_compare_summary(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
+    ew = event_window(spark, tables_dir, **kw)
+    return reports.report_compare_summary(trends.comparison_summary(conversion.cvr(ew), funnel.funnel(ew)))
+
+
+def report_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from sitepulse.sources.registry import read_registry
+
+    return reports.report_datasets(read_registry(spark, table_path(tables_dir, "site_registry")))
+
+
+def cvr_pivot(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
+    return pivots.cvr_pivot(conversion.cvr(event_window(spark, tables_dir, **kw)))
+
+
+def funnel_pivot(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
+    return pivots.funnel_pivot(funnel.funnel(event_window(spark, tables_dir, **kw)))
+
+
+def periodic_reports_monthly(spark: SparkSession, tables_dir: str, out_root: str | None = None, **kw) -> DataFrame:
+    """Monthly run writing the eight outputs under out_root (default: see jobs.default_output_root)."""
+    ew = event_window(spark, tables_dir, period=PERIOD_MONTH, **kw)
+    return jobs.periodic_reports(ew, out_root or jobs.default_output_root(spark))
+
+
+def periodic_reports_quarterly(spark: SparkSession, tables_dir: str, out_root: str | None = None, **kw) -> DataFrame:
+    ew = event_window(spark, tables_dir, period=PERIOD_QUARTER, **kw)
+    return jobs.periodic_reports(ew, out_root or jobs.default_output_root(spark))
+
+
+def comparison_reports(
+    spark: SparkSession, tables_dir: str, out_root: str | None = None, per_site: bool = False, **kw
+) -> DataFrame:
+    ew = event_window(spark, tables_dir, **kw)
+    return jobs.comparison_reports(ew, out_root or jobs.default_output_root(spark), per_site=per_site)
+
+
+def per_dataset_sink(spark: SparkSession, tables_dir: str, out_root: str | None = None, **kw) -> DataFrame:
+    ew = event_window(spark, tables_dir, **kw)
+    return jobs.per_dataset_sink(ew, out_root or jobs.default_output_root(spark))
