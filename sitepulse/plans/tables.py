@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from sitepulse.config import PERIOD_MONTH, PERIOD_QUARTER, trailing_window
-from sitepulse.operators import attribution, conversion, demographics, funnel, pages, scan, traffic, trends
+from sitepulse.operators import attribution, conversion, demographics, funnel, pages, quality, requests, scan, traffic, trends
 from sitepulse.operators.scan import EventWindow
 from sitepulse.plans import jobs, pivots, reports
 
@@ -227,3 +227,71 @@ def comparison_reports(
 def per_dataset_sink(spark: SparkSession, tables_dir: str, out_root: str | None = None, **kw) -> DataFrame:
     ew = event_window(spark, tables_dir, **kw)
     return jobs.per_dataset_sink(ew, out_root or jobs.default_output_root(spark))
+
+
+def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from sitepulse.sources.events import read_events
+
+    return read_events(spark, table_path(tables_dir, "ga_events"))
+
+
+def _registry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from sitepulse.sources.registry import read_registry
+
+    return read_registry(spark, table_path(tables_dir, "site_registry"))
+
+
+def _runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from sitepulse.sources.runs import read_runs
+
+    return read_runs(spark, table_path(tables_dir, "report_runs"))
+
+
+def event_scan(spark: SparkSession, tables_dir: str, start: str = "2024-03-15", end: str = DEFAULT_AS_OF) -> DataFrame:
+    from sitepulse.sources.events import event_scan as scan_shards
+
+    return scan_shards(_raw(spark, tables_dir), start, end)
+
+
+def dataset_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from sitepulse.sources.registry import dataset_registry as enabled_registry
+
+    return enabled_registry(_registry(spark, tables_dir))
+
+
+def period_bucket(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return scan.period_bucket(_raw(spark, tables_dir))
+
+
+def event_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.event_quality_report(_raw(spark, tables_dir), _registry(spark, tables_dir))
+
+
+def funnel_name_variants(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF, months: int = DEFAULT_MONTHS) -> DataFrame:
+    return quality.funnel_name_variants(_raw(spark, tables_dir), trailing_window(as_of, months))
+
+
+def event_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from sitepulse.sources.landing import event_quarantine as quarantine_rows
+
+    return quarantine_rows(_raw(spark, tables_dir))
+
+
+def event_landing(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Land the export into `store` (default: a fresh folder under the output root)."""
+    from sitepulse.sources.landing import land_events
+
+    root = store or os.path.join(jobs.default_output_root(spark), "landed")
+    return land_events(_raw(spark, tables_dir), root, quarantine=root + "_quarantine")
+
+
+def run_request_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return requests.run_request_windows(_runs(spark, tables_dir))
+
+
+def calendar_period_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return requests.calendar_period_filter(_runs(spark, tables_dir))
+
+
+def run_request_cvr(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return requests.run_request_cvr(_raw(spark, tables_dir), _registry(spark, tables_dir), _runs(spark, tables_dir))

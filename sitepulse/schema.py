@@ -78,3 +78,14 @@ RUNS_SCHEMA = T.StructType(
 )
 
 ENTRY_COLUMNS = ["list_position", "dataset_name", "dataset_description"]
+
+# A landed store: event columns plus origin, partitioned by dataset and shard_date.
+# Partition values are read with these types, never inferred from folder names.
+LANDED_SCHEMA = T.StructType(
+    [f for f in EVENT_SCHEMA.fields if f.name != "dataset"]
+    + [
+        T.StructField("origin", T.StringType()),
+        T.StructField("dataset", T.StringType()),
+        T.StructField("shard_date", T.DateType()),
+    ]
+)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from sitepulse.config import ReportWindow
 from sitepulse.functions.dates import daily_shard_date
-from sitepulse.schema import EVENT_COLUMNS, EVENT_SCHEMA
+from sitepulse.schema import EVENT_COLUMNS, EVENT_SCHEMA, LANDED_SCHEMA
 
 
 def read_events(spark: SparkSession, path: str) -> DataFrame:
@@ -26,7 +26,7 @@ def read_events(spark: SparkSession, path: str) -> DataFrame:
 
 def read_landed_events(spark: SparkSession, store: str) -> DataFrame:
     """Events of a landed store (partitioned by dataset and shard_date)."""
-    df = spark.read.option("basePath", store).parquet(store)
+    df = spark.read.schema(LANDED_SCHEMA).option("basePath", store).parquet(store)
     return df.select(*EVENT_COLUMNS, "shard_date")
 
 
