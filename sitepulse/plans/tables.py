@@ -295,3 +295,59 @@ def calendar_period_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_request_cvr(spark: SparkSession, tables_dir: str) -> DataFrame:
     return requests.run_request_cvr(_raw(spark, tables_dir), _registry(spark, tables_dir), _runs(spark, tables_dir))
+
+
+def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
+    root = os.path.join(jobs.default_output_root(spark), "streams", name)
+    return os.path.join(root, "out"), os.path.join(root, "checkpoint")
+
+
+def _export_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from sitepulse.streaming.source import read_event_stream
+
+    return read_event_stream(spark, os.path.join(tables_dir, "ga_events*.parquet"), base_path=tables_dir)
+
+
+def streaming_cvr(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the streaming CVR over everything available, then return its result table."""
+    from sitepulse.streaming import metrics
+
+    out, ckpt = _stream_dirs(spark, "cvr")
+    reg = _registry(spark, tables_dir)
+    metrics.start_streaming_cvr(_export_stream(spark, tables_dir), reg, out, ckpt).awaitTermination()
+    return metrics.read_streaming_cvr(spark, out, reg)
+
+
+def streaming_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from sitepulse.streaming import metrics
+
+    out, ckpt = _stream_dirs(spark, "funnel")
+    reg = _registry(spark, tables_dir)
+    metrics.start_streaming_funnel(_export_stream(spark, tables_dir), reg, out, ckpt).awaitTermination()
+    return metrics.read_streaming_funnel(spark, out, reg)
+
+
+def streaming_first_touch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from sitepulse.streaming import metrics
+
+    out, ckpt = _stream_dirs(spark, "first_touch")
+    reg = _registry(spark, tables_dir)
+    metrics.start_streaming_first_touch(_export_stream(spark, tables_dir), reg, out, ckpt).awaitTermination()
+    return metrics.read_streaming_first_touch(spark, out, reg)
+
+
+def streaming_dedup_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from sitepulse.streaming import dedup
+
+    out, ckpt = _stream_dirs(spark, "dedup")
+    dedup.start_streaming_dedup(_export_stream(spark, tables_dir), out, ckpt).awaitTermination()
+    return dedup.read_streaming_dedup(spark, out)
+
+
+def streaming_event_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from sitepulse.streaming import landing
+
+    out, ckpt = _stream_dirs(spark, "landing")
+    store = os.path.join(out, "store")
+    landing.start_streaming_landing(_export_stream(spark, tables_dir), store, ckpt).awaitTermination()
+    return landing.stream_store_summary(spark, store)

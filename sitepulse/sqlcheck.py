@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from importlib import resources
 
-SQL_PACKAGES = ("sitepulse.operators", "sitepulse.plans", "sitepulse.sources")
+SQL_PACKAGES = ("sitepulse.operators", "sitepulse.plans", "sitepulse.sources", "sitepulse.streaming")
 
 
 def statement(name: str) -> str:
