@@ -98,6 +98,7 @@ class EventWindow:
         aggs = [
             F.max(F.when(name == F.lit(cfg.purchase_event), 1).otherwise(0)).alias("has_purchase"),
             F.sum(F.when(name == F.lit(cfg.page_view_event), 1).otherwise(0)).cast("long").alias("page_views"),
+            F.count(F.lit(1)).alias("events"),
         ]
         for number, _, names in cfg.funnel_stages:
             aggs.append(F.max(F.when(name.isin(*names), 1).otherwise(0)).alias(f"stage_{number}"))

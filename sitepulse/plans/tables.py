@@ -13,7 +13,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from sitepulse.config import PERIOD_MONTH, PERIOD_QUARTER, trailing_window
-from sitepulse.operators import attribution, conversion, demographics, funnel, pages, quality, requests, scan, traffic, trends
+from sitepulse.operators import (
+    approx,
+    attribution,
+    conversion,
+    demographics,
+    forecast,
+    funnel,
+    overlap,
+    pages,
+    quality,
+    requests,
+    scan,
+    traffic,
+    trends,
+)
 from sitepulse.operators.scan import EventWindow
 from sitepulse.plans import jobs, pivots, reports
 
@@ -351,3 +365,27 @@ def streaming_event_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = os.path.join(out, "store")
     landing.start_streaming_landing(_export_stream(spark, tables_dir), store, ckpt).awaitTermination()
     return landing.stream_store_summary(spark, store)
+
+
+def approx_active_users(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
+    return approx.approx_active_users(event_window(spark, tables_dir, **kw))
+
+
+def approx_cvr(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
+    return approx.approx_cvr(event_window(spark, tables_dir, **kw))
+
+
+def approx_top_pages(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
+    return approx.approx_top_pages(event_window(spark, tables_dir, **kw))
+
+
+def cross_site_audience_overlap(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
+    return overlap.cross_site_audience_overlap(event_window(spark, tables_dir, **kw))
+
+
+def conversion_forecast(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
+    return forecast.conversion_forecast(event_window(spark, tables_dir, **kw))
+
+
+def purchase_propensity(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
+    return forecast.purchase_propensity(event_window(spark, tables_dir, **kw))
