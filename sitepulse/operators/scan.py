@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from sitepulse.config import AnalysisConfig, ReportWindow
 from sitepulse.functions.params import param_value
-from sitepulse.functions.periods import event_day, month_label, period_label, quarter_label
+from sitepulse.functions.periods import event_day, month_label, quarter_label, with_period
 from sitepulse.schema import ENTRY_COLUMNS, EVENT_COLUMNS
-from sitepulse.session import bounded_broadcast
+from sitepulse.session import fits_broadcast
 from sitepulse.sources.events import read_events, window_rows
 from sitepulse.sources.registry import read_registry, site_entries
 
@@ -55,20 +55,27 @@ class EventWindow:
         w = ReportWindow(self.window.start, self.window.end, period)
         return EventWindow(self.raw_events, self.registry, w, self.config)
 
+    @cached_property
+    def entries_fit_broadcast(self) -> bool:
+        return fits_broadcast(site_entries(self.registry))
+
     @cached_property
     def entries(self) -> DataFrame:
-        """Enabled entries (dataset, list_position, dataset_name, dataset_description), broadcast."""
-        return bounded_broadcast(site_entries(self.registry))
+        """Enabled entries (dataset, list_position, dataset_name, dataset_description), broadcast when checked small."""
+        df = site_entries(self.registry)
+        return F.broadcast(df) if self.entries_fit_broadcast else df
 
     @cached_property
     def enabled_datasets(self) -> DataFrame:
-        return bounded_broadcast(site_entries(self.registry).select("dataset").distinct())
+        """Distinct datasets of the entries: no larger than the checked entries."""
+        df = site_entries(self.registry).select("dataset").distinct()
+        return F.broadcast(df) if self.entries_fit_broadcast else df
 
     @cached_property
     def events(self) -> DataFrame:
         rows = window_rows(self.raw_events, self.window)
         rows = rows.join(self.enabled_datasets, "dataset", "left_semi")
-        rows = rows.withColumn("period", period_label(self.window.period))
+        rows = with_period(rows, self.window.period, self.window.start, self.window.end)
         return rows.where(F.col("period").isNotNull())
 
     def tag(self, df: DataFrame) -> DataFrame:

@@ -14,6 +14,11 @@ log = logging.getLogger(__name__)
 BROADCAST_ROW_LIMIT = 100_000
 
 
+def fits_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> bool:
+    """True when df holds at most `limit` rows (one small job that stops counting at limit + 1)."""
+    return df.limit(limit + 1).count() <= limit
+
+
 def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Broadcast `df` only after checking that it holds at most `limit` rows.
 
@@ -22,10 +27,9 @@ def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFr
     of a small table is one cheap job, and above the limit the join is left to
     the optimizer and adaptive execution.
     """
-    n = df.limit(limit + 1).count()
-    if n <= limit:
+    if fits_broadcast(df, limit):
         return F.broadcast(df)
-    log.warning("not broadcasting a %s-row dimension (limit %s)", n, limit)
+    log.warning("not broadcasting a dimension of more than %s rows", limit)
     return df
 
 
