@@ -36,23 +36,34 @@ def _as_suffix(day: dt.date | str) -> str:
     return day.strftime("%Y%m%d")
 
 
-def event_scan(events: DataFrame, start: dt.date | str, end: dt.date | str) -> DataFrame:
-    """Daily-shard rows whose shard day lies in start..end, both inclusive.
+def shard_days(spark: SparkSession, start: dt.date | str, end: dt.date | str) -> DataFrame:
+    """(table_suffix, shard_date) for every day in start..end: the daily suffixes of that range."""
+    lo = dt.date.fromisoformat(start) if isinstance(start, str) else start
+    hi = dt.date.fromisoformat(end) if isinstance(end, str) else end
+    days = spark.range(1).select(F.explode(F.sequence(F.lit(lo), F.lit(hi))).alias("shard_date"))
+    return days.select(F.date_format("shard_date", "yyyyMMdd").alias("table_suffix"), "shard_date")
+
 
-    The range test is first written on the suffix text, which Parquet can use
-    against row-group statistics (and a landed store against its partitions);
-    the exact test (eight digits forming a valid date) follows. Intraday and
-    other suffixes sort after every date and never pass. event_date is not
-    consulted, so a late row counts by its shard.
+def event_scan(events: DataFrame, start: dt.date | str, end: dt.date | str) -> DataFrame:
+    """Daily-shard rows whose shard day lies in start..end, both inclusive, with shard_date.
+
+    The range test is first written on the suffix text, which Parquet checks
+    against row-group statistics (a landed store prunes whole partitions on
+    shard_date instead). The exact test, eight digits forming a valid date in
+    the range, is an inner broadcast join with the range's daily suffixes: a
+    hash lookup per row instead of a regex and a date parse, and it supplies
+    shard_date. The days table is bounded by the range length. Intraday and
+    other suffixes never match. event_date is not consulted, so a late row
+    counts by its shard.
     """
     lo, hi = _as_suffix(start), _as_suffix(end)
     suffix = F.col("table_suffix")
-    shard = daily_shard_date(suffix)
-    out = events.where((suffix >= F.lit(lo)) & (suffix <= F.lit(hi)))
     if "shard_date" in events.columns:
-        out = out.where(F.col("shard_date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
-        return out.where(shard.isNotNull())
-    return out.where(shard.isNotNull()).withColumn("shard_date", shard)
+        out = events.where(F.col("shard_date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
+        return out.where(daily_shard_date(suffix).isNotNull())
+    out = events.where((suffix >= F.lit(lo)) & (suffix <= F.lit(hi)))
+    days = shard_days(events.sparkSession, start, end)
+    return out.join(F.broadcast(days), "table_suffix").select(*events.columns, "shard_date")
 
 
 def window_rows(events: DataFrame, window: ReportWindow) -> DataFrame:
