@@ -14,9 +14,10 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sitepulse.config import PERIOD_MONTH, AnalysisConfig, trailing_window
-from sitepulse.operators import conversion, demographics, funnel, scan, traffic, trends
+from sitepulse.operators import conversion, demographics, funnel, traffic, trends
 from sitepulse.operators.scan import EventWindow
 from sitepulse.plans import pivots, reports, sinks
 from sitepulse.session import checkpoint_dir, reliable_checkpoint
@@ -58,12 +59,23 @@ def default_output_root(spark: SparkSession) -> str:
 
 
 def check_coverage(ew: EventWindow) -> None:
-    """Log enabled sites without window rows; fail when no enabled site has any."""
-    cov = scan.dataset_coverage(ew).where("status <> 'disabled'").select("list_position", "name", "status").collect()
-    empty = [r for r in cov if r["status"] == "no_data"]
-    for r in empty:
-        log.warning("site %s (%s) has no rows in the window; its reports are skipped", r["list_position"], r["name"])
-    if not any(r["status"] == "ok" for r in cov):
+    """Log enabled sites without window rows; fail when no enabled site has any.
+
+    Answered from the (already materialised) user-period activity table, one
+    row per enabled entry, instead of another pass over the events.
+    """
+    rows = ew.activity.groupBy("dataset").agg(F.sum("events").alias("window_rows"))
+    cov = (
+        ew.entries.join(rows, "dataset", "left")
+        .select("list_position", "dataset_name", F.coalesce("window_rows", F.lit(0)).alias("window_rows"))
+        .collect()
+    )
+    for r in cov:
+        if r["window_rows"] == 0:
+            log.warning(
+                "site %s (%s) has no rows in the window; its reports are skipped", r["list_position"], r["dataset_name"]
+            )
+    if not any(r["window_rows"] > 0 for r in cov):
         raise NoSiteDataError("no enabled site has rows in the reporting window")
 
 
@@ -78,8 +90,8 @@ def _result(spark: SparkSession, rows: list[tuple[str, int]]) -> DataFrame:
 def periodic_reports(ew: EventWindow, out_root: str) -> DataFrame:
     """Write the eight outputs of a monthly or quarterly run; return (output_name, rows)."""
     spark = ew.raw_events.sparkSession
-    check_coverage(ew)
     _share_user_tables(ew)
+    check_coverage(ew)
     cvr = conversion.cvr(ew)
     no_ads = conversion.cvr_excluding_ads(ew)
     fun = funnel.funnel(ew)
@@ -100,8 +112,8 @@ def periodic_reports(ew: EventWindow, out_root: str) -> DataFrame:
 def comparison_reports(ew: EventWindow, out_root: str, per_site: bool = False) -> DataFrame:
     """Write the five cross-site comparison outputs (plus per-site outputs when asked)."""
     spark = ew.raw_events.sparkSession
-    check_coverage(ew)
     _share_user_tables(ew)
+    check_coverage(ew)
     cvr = conversion.cvr(ew)
     no_ads = conversion.cvr_excluding_ads(ew)
     fun = funnel.funnel(ew)
