@@ -1,7 +1,10 @@
 """Approximate counts for dashboards over very large exports.
 
-Distinct users come from HyperLogLog++ sketches aggregated straight off the
-events (`approx_count_distinct`), so no user-grain table is shuffled. Top
+Distinct users come from HyperLogLog sketches (Apache DataSketches, through
+`hll_sketch_agg`) aggregated straight off the events, so no user-grain table
+is shuffled: each task ships one small sketch per (site, period). These
+sketches hold exact coupon lists while a group is small, so small sites are
+counted exactly, and they merge, so daily sketches can be unioned into months. Top
 pages come from mergeable frequent-item summaries: each input partition keeps
 at most `counters` paths per (site, period) using the Misra-Gries rule, the
 summaries are added up per (site, period) and reduced again, which bounds the
@@ -19,23 +22,27 @@ from pyspark.sql import functions as F
 from sitepulse.operators.pages import page_views
 from sitepulse.operators.scan import USER, EventWindow
 
-# Relative standard deviation of the distinct-count sketches.
-DISTINCT_RSD = 0.01
+# log2 of the sketch size: 2^14 buckets, about 0.8% relative standard error.
+SKETCH_LG_K = 14
 # Counters kept per (site, period) by the top-pages summaries: error <= N / 501.
 TOP_PAGE_COUNTERS = 500
 
 
-def approx_active_users(ew: EventWindow, rsd: float = DISTINCT_RSD) -> DataFrame:
+def _estimate(col: F.Column, lg_k: int) -> F.Column:
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)), F.lit(0)).cast("double")
+
+
+def approx_active_users(ew: EventWindow, lg_k: int = SKETCH_LG_K) -> DataFrame:
     purchase = F.col("event_name") == F.lit(ew.config.purchase_event)
     out = ew.events.groupBy("dataset", "period").agg(
-        F.approx_count_distinct(USER, rsd).cast("double").alias("active_users_estimate"),
-        F.approx_count_distinct(F.when(purchase, F.col(USER)), rsd).cast("double").alias("purchase_users_estimate"),
+        _estimate(F.col(USER), lg_k).alias("active_users_estimate"),
+        _estimate(F.when(purchase, F.col(USER)), lg_k).alias("purchase_users_estimate"),
     )
     return ew.tag(out)
 
 
-def approx_cvr(ew: EventWindow, rsd: float = DISTINCT_RSD) -> DataFrame:
-    est = approx_active_users(ew, rsd)
+def approx_cvr(ew: EventWindow, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    est = approx_active_users(ew, lg_k)
     return est.withColumn(
         "cvr_estimate", F.try_divide(F.col("purchase_users_estimate"), F.col("active_users_estimate"))
     )
