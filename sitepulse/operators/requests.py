@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from sitepulse.config import AnalysisConfig
 from sitepulse.functions.dates import (
-    daily_shard_date,
     month_bounds,
     previous_month_bounds,
     previous_quarter_bounds,
@@ -15,9 +14,10 @@ from sitepulse.functions.dates import (
     utc_date,
     window_start_for,
 )
-from sitepulse.functions.periods import event_day, month_label, quarter_label
+from sitepulse.functions.periods import calendar, period_label
 from sitepulse.schema import ENTRY_COLUMNS
-from sitepulse.session import bounded_broadcast
+from sitepulse.session import fits_broadcast
+from sitepulse.sources.events import event_scan
 from sitepulse.sources.registry import site_entries
 
 USER = "user_pseudo_id"
@@ -76,13 +76,15 @@ def run_request_cvr(raw: DataFrame, registry: DataFrame, runs: DataFrame, config
     cfg = config or AnalysisConfig()
     spark = raw.sparkSession
     windows = run_request_windows(runs).where(F.col("status") == "ok")
-    specs = windows.select("window_start", "window_end", "period_type").distinct()
-    specs = specs.withColumn("spec", F.concat_ws("|", "window_start", "window_end", "period_type"))
-    spec_days = bounded_broadcast(
+    spec_key = F.concat_ws("|", "window_start", "window_end", "period_type")
+    run_specs = windows.select("run_id", spec_key.alias("spec"), "window_start", "window_end", "period_type")
+    if not fits_broadcast(run_specs):
+        raise ValueError("too many report requests to replay at once; replay them in batches")
+    run_specs = F.broadcast(run_specs)
+    specs = run_specs.select("spec", "window_start", "window_end", "period_type").distinct()
+    spec_days = F.broadcast(
         specs.select("spec", "period_type", F.explode(F.sequence("window_start", "window_end")).alias("shard_date"))
     )
-    entries = bounded_broadcast(site_entries(registry))
-    enabled = bounded_broadcast(site_entries(registry).select("dataset").distinct())
     bounds = specs.agg(F.min("window_start"), F.max("window_end")).first()
     if bounds[0] is None:
         return spark.createDataFrame(
@@ -90,17 +92,21 @@ def run_request_cvr(raw: DataFrame, registry: DataFrame, runs: DataFrame, config
             "run_id long, list_position int, dataset_name string, dataset_description string, "
             "period string, active_users long, purchase_users long, cvr double",
         )
-    lo, hi = bounds[0].strftime("%Y%m%d"), bounds[1].strftime("%Y%m%d")
-    suffix = F.col("table_suffix")
-    ev = raw.where((suffix >= F.lit(lo)) & (suffix <= F.lit(hi)))
-    ev = ev.withColumn("shard_date", daily_shard_date()).where(F.col("shard_date").isNotNull())
-    ev = ev.join(enabled, "dataset", "left_semi")
+    ev = event_scan(raw, bounds[0], bounds[1])
+    small = fits_broadcast(site_entries(registry))
+    entries = F.broadcast(site_entries(registry)) if small else site_entries(registry)
+    enabled = site_entries(registry).select("dataset").distinct()
+    ev = ev.join(F.broadcast(enabled) if small else enabled, "dataset", "left_semi")
     daily_users = ev.groupBy("dataset", "shard_date", "event_date", USER).agg(
         F.max(F.when(F.col("event_name") == F.lit(cfg.purchase_event), 1).otherwise(0)).alias("p")
     )
-    day = event_day("event_date")
-    period = F.when(F.col("period_type") == "month", month_label(day)).otherwise(quarter_label(day))
-    per_spec = daily_users.join(spec_days, "shard_date").withColumn("period", period).where(F.col("period").isNotNull())
+    cal = F.broadcast(calendar(spark, bounds[0], bounds[1]))
+    labelled = daily_users.join(cal, "event_date", "left")
+    month = F.coalesce(F.col("cal_month"), period_label("month"))
+    quarter = F.coalesce(F.col("cal_quarter"), period_label("quarter"))
+    per_spec = labelled.join(spec_days, "shard_date")
+    per_spec = per_spec.withColumn("period", F.when(F.col("period_type") == "month", month).otherwise(quarter))
+    per_spec = per_spec.where(F.col("period").isNotNull())
     users = per_spec.groupBy("spec", "dataset", "period", USER).agg(F.max("p").alias("p"))
     counts = users.groupBy("spec", "dataset", "period").agg(
         F.count(USER).alias("active_users"), F.count(F.when(F.col("p") == 1, F.col(USER))).alias("purchase_users")
@@ -108,6 +114,5 @@ def run_request_cvr(raw: DataFrame, registry: DataFrame, runs: DataFrame, config
     counts = counts.withColumn(
         "cvr", F.try_divide(F.col("purchase_users").cast("double"), F.col("active_users").cast("double"))
     )
-    run_specs = windows.select("run_id", F.concat_ws("|", "window_start", "window_end", "period_type").alias("spec"))
-    out = counts.join(bounded_broadcast(run_specs), "spec").join(entries, "dataset")
+    out = counts.join(run_specs.select("run_id", "spec"), "spec").join(entries, "dataset")
     return out.select("run_id", *ENTRY_COLUMNS, "period", "active_users", "purchase_users", "cvr")
