@@ -97,6 +97,25 @@ def trailing_window(as_of: dt.date | str, months: int = 12, period: str = PERIOD
     return ReportWindow(months_back(as_of, months), as_of, period)
 
 
+def calendar_period(day: dt.date | str, period: str = PERIOD_MONTH, which: str = "current") -> ReportWindow:
+    """The whole calendar month or quarter containing `day`, or the one before it.
+
+    Any `which` other than 'current' means the previous period; an unknown
+    period raises ValueError.
+    """
+    if isinstance(day, str):
+        day = dt.date.fromisoformat(day)
+    if period not in (PERIOD_MONTH, PERIOD_QUARTER):
+        raise ValueError(f"period must be 'month' or 'quarter', got {period!r}")
+    span = 1 if period == PERIOD_MONTH else 3
+    first_month = day.month if period == PERIOD_MONTH else 3 * ((day.month - 1) // 3) + 1
+    start = dt.date(day.year, first_month, 1)
+    if which != "current":
+        start = months_back(start, span)
+    end = months_back(start, -span) - dt.timedelta(days=1)
+    return ReportWindow(start, end, period)
+
+
 @dataclass(frozen=True)
 class RunDefaults:
     """Entry points always report twelve months of history."""

@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from sitepulse.config import AnalysisConfig, ReportWindow
 from sitepulse.functions.dates import daily_shard_date, intraday_shard_date
 from sitepulse.schema import EVENT_COLUMNS
-from sitepulse.session import bounded_broadcast
+from sitepulse.session import bounded_broadcast, fits_broadcast
 from sitepulse.sources.events import window_rows
 
 USER = "user_pseudo_id"
@@ -35,12 +35,29 @@ def row_fingerprint(columns: list[str]) -> F.Column:
     )
 
 
+def suffix_classes(raw: DataFrame) -> DataFrame:
+    """(table_suffix, is_daily, is_intraday) for each distinct suffix of the export.
+
+    There is one suffix per shard table (a few per day), so the suffixes are
+    classified once here and joined back, instead of testing every row.
+    """
+    suffixes = raw.select("table_suffix").distinct()
+    return suffixes.select(
+        "table_suffix",
+        daily_shard_date().isNotNull().alias("is_daily"),
+        intraday_shard_date().isNotNull().alias("is_intraday"),
+    )
+
+
 def event_quality_report(raw: DataFrame, registry: DataFrame) -> DataFrame:
     """Per exported dataset: counts of the defects the reports tolerate, and registry status."""
     params = F.col("event_params")
     keys = params.getField("key")
-    is_daily = daily_shard_date().isNotNull()
-    is_intraday = intraday_shard_date().isNotNull()
+    classes = suffix_classes(raw)
+    classes = F.broadcast(classes) if fits_broadcast(classes) else classes
+    raw = raw.join(classes, "table_suffix", "left")
+    is_daily = F.coalesce(F.col("is_daily"), F.lit(False))
+    is_intraday = F.coalesce(F.col("is_intraday"), F.lit(False))
     flags = raw.select(
         "dataset",
         row_fingerprint(EVENT_COLUMNS).alias("fp"),
