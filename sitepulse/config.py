@@ -7,7 +7,7 @@ used, because operators edit them per deployment.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 # Booking funnel stages: (stage number, count column, event names that reach it).
 DEFAULT_FUNNEL_STAGES: tuple[tuple[int, str, tuple[str, ...]], ...] = (
@@ -114,11 +114,3 @@ def calendar_period(day: dt.date | str, period: str = PERIOD_MONTH, which: str =
         start = months_back(start, span)
     end = months_back(start, -span) - dt.timedelta(days=1)
     return ReportWindow(start, end, period)
-
-
-@dataclass(frozen=True)
-class RunDefaults:
-    """Entry points always report twelve months of history."""
-
-    months: int = 12
-    commands: dict = field(default_factory=lambda: {"monthly": PERIOD_MONTH, "all": PERIOD_MONTH, "quarterly": PERIOD_QUARTER})

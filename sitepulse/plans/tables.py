@@ -30,6 +30,15 @@ from sitepulse.operators import (
 )
 from sitepulse.operators.scan import EventWindow
 from sitepulse.plans import jobs, pivots, reports
+from sitepulse.sources.events import event_scan as scan_shards
+from sitepulse.sources.events import read_events
+from sitepulse.sources.landing import event_quarantine as quarantine_rows
+from sitepulse.sources.landing import land_events
+from sitepulse.sources.registry import dataset_registry as enabled_registry
+from sitepulse.sources.registry import read_registry
+from sitepulse.sources.runs import read_runs
+from sitepulse.streaming import dedup, landing, metrics
+from sitepulse.streaming.source import read_event_stream
 
 DEFAULT_AS_OF = "2025-03-15"
 DEFAULT_MONTHS = 12
@@ -207,8 +216,6 @@ def report_compare_summary(spark: SparkSession, tables_dir: str, **kw) -> DataFr
 
 
 def report_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from sitepulse.sources.registry import read_registry
-
     return reports.report_datasets(read_registry(spark, table_path(tables_dir, "site_registry")))
 
 
@@ -244,32 +251,22 @@ def per_dataset_sink(spark: SparkSession, tables_dir: str, out_root: str | None
 
 
 def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from sitepulse.sources.events import read_events
-
     return read_events(spark, table_path(tables_dir, "ga_events"))
 
 
 def _registry(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from sitepulse.sources.registry import read_registry
-
     return read_registry(spark, table_path(tables_dir, "site_registry"))
 
 
 def _runs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from sitepulse.sources.runs import read_runs
-
     return read_runs(spark, table_path(tables_dir, "report_runs"))
 
 
 def event_scan(spark: SparkSession, tables_dir: str, start: str = "2024-03-15", end: str = DEFAULT_AS_OF) -> DataFrame:
-    from sitepulse.sources.events import event_scan as scan_shards
-
     return scan_shards(_raw(spark, tables_dir), start, end)
 
 
 def dataset_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from sitepulse.sources.registry import dataset_registry as enabled_registry
-
     return enabled_registry(_registry(spark, tables_dir))
 
 
@@ -286,15 +283,11 @@ def funnel_name_variants(spark: SparkSession, tables_dir: str, as_of: str = DEFA
 
 
 def event_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from sitepulse.sources.landing import event_quarantine as quarantine_rows
-
     return quarantine_rows(_raw(spark, tables_dir))
 
 
 def event_landing(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Land the export into `store` (default: a fresh folder under the output root)."""
-    from sitepulse.sources.landing import land_events
-
     root = store or os.path.join(jobs.default_output_root(spark), "landed")
     return land_events(_raw(spark, tables_dir), root, quarantine=root + "_quarantine")
 
@@ -317,15 +310,11 @@ def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
 
 
 def _export_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from sitepulse.streaming.source import read_event_stream
-
     return read_event_stream(spark, os.path.join(tables_dir, "ga_events*.parquet"), base_path=tables_dir)
 
 
 def streaming_cvr(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the streaming CVR over everything available, then return its result table."""
-    from sitepulse.streaming import metrics
-
     out, ckpt = _stream_dirs(spark, "cvr")
     reg = _registry(spark, tables_dir)
     metrics.start_streaming_cvr(_export_stream(spark, tables_dir), reg, out, ckpt).awaitTermination()
@@ -333,8 +322,6 @@ def streaming_cvr(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def streaming_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from sitepulse.streaming import metrics
-
     out, ckpt = _stream_dirs(spark, "funnel")
     reg = _registry(spark, tables_dir)
     metrics.start_streaming_funnel(_export_stream(spark, tables_dir), reg, out, ckpt).awaitTermination()
@@ -342,8 +329,6 @@ def streaming_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def streaming_first_touch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from sitepulse.streaming import metrics
-
     out, ckpt = _stream_dirs(spark, "first_touch")
     reg = _registry(spark, tables_dir)
     metrics.start_streaming_first_touch(_export_stream(spark, tables_dir), reg, out, ckpt).awaitTermination()
@@ -351,16 +336,12 @@ def streaming_first_touch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def streaming_dedup_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from sitepulse.streaming import dedup
-
     out, ckpt = _stream_dirs(spark, "dedup")
     dedup.start_streaming_dedup(_export_stream(spark, tables_dir), out, ckpt).awaitTermination()
     return dedup.read_streaming_dedup(spark, out)
 
 
 def streaming_event_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from sitepulse.streaming import landing
-
     out, ckpt = _stream_dirs(spark, "landing")
     store = os.path.join(out, "store")
     landing.start_streaming_landing(_export_stream(spark, tables_dir), store, ckpt).awaitTermination()
