@@ -91,7 +91,7 @@ def write_per_site(cvr_df: DataFrame, funnel_df: DataFrame, root: str) -> DataFr
         "booking_to_personal_rate",
         "personal_to_completion_rate",
     )
-    rows = cvr_rows.unionByName(funnel_rows, allowMissingColumns=True)
+    rows = cvr_rows.unionByName(funnel_rows, allowMissingColumns=True).hint("rebalance", "site")
     path = output_path(root, PER_SITE_TABLE)
     (
         rows.write.mode("overwrite")

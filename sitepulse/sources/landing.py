@@ -51,6 +51,9 @@ def land_events(raw: DataFrame, store: str, quarantine: str | None = None) -> Da
     `quarantine` (replaced whole) when a path is given.
     """
     rows = landed_rows(raw).select(*EVENT_COLUMNS, "origin", "shard_date")
+    # Cluster rows by partition so each partition gets few files; adaptive
+    # execution splits a hot (dataset, day) across tasks instead of one.
+    rows = rows.hint("rebalance", "dataset", "shard_date")
     (
         rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

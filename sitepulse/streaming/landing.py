@@ -21,6 +21,9 @@ from sitepulse.functions.dates import daily_shard_date, intraday_shard_date
 from sitepulse.schema import EVENT_COLUMNS, EVENT_SCHEMA
 from sitepulse.session import reliable_checkpoint
 
+# Most (dataset, day) partitions a micro-batch may touch for explicit partition filters.
+TOUCHED_PRUNE_LIMIT = 10_000
+
 STREAM_STORE_SCHEMA = T.StructType(
     [f for f in EVENT_SCHEMA.fields if f.name != "dataset"]
     + [
@@ -59,13 +62,20 @@ def land_batch(batch: DataFrame, batch_id: int, store: str) -> None:
     if _has_store(spark, store):
         touched = new.select("dataset", "shard_date").distinct()
         old = spark.read.schema(STREAM_STORE_SCHEMA).option("basePath", store).parquet(store)
+        keys = touched.limit(TOUCHED_PRUNE_LIMIT + 1).collect()
+        if len(keys) <= TOUCHED_PRUNE_LIMIT:
+            # Partition filters on both columns, so only the touched folders are listed and read.
+            old = old.where(
+                F.col("dataset").isin(sorted({k[0] for k in keys}))
+                & F.col("shard_date").isin(sorted({k[1] for k in keys}))
+            )
         old = old.join(touched, ["dataset", "shard_date"], "left_semi").where(F.col("landed_batch") != batch_id)
         merged = old.unionByName(new)
     else:
         merged = new
     has_daily = F.max((F.col("origin") == "daily").cast("int")).over(Window.partitionBy("dataset", "shard_date"))
     resolved = merged.withColumn("_d", has_daily).where((F.col("origin") == "daily") | (F.col("_d") == 0)).drop("_d")
-    resolved = reliable_checkpoint(resolved)
+    resolved = reliable_checkpoint(resolved).hint("rebalance", "dataset", "shard_date")
     (
         resolved.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
