@@ -20,6 +20,15 @@ def param_value(key: str, params: str = "event_params", field: str = "string_val
 
 
 def param_values_max(key: str, params: str = "event_params") -> Column:
-    """Greatest string value among all parameters named `key` (NULLs ignored)."""
+    """Greatest string value among all parameters named `key` (NULLs ignored).
+
+    Most lists hold a key at most once, so the first occurrence is found with
+    array_position (code-generated); only when the key occurs again after it
+    does the slower filter/transform lambda compute the maximum.
+    """
+    keys = F.col(params).getField("key")
+    first = F.array_position(keys, F.lit(key)).cast("int")
+    again = F.when(first > 0, F.array_position(F.slice(keys, first + F.lit(1), F.size(keys)), F.lit(key)))
     matching = F.filter(F.col(params), lambda p: p.getField("key") == F.lit(key))
-    return F.array_max(F.transform(matching, lambda p: p.getField("value").getField("string_value")))
+    greatest = F.array_max(F.transform(matching, lambda p: p.getField("value").getField("string_value")))
+    return F.when(F.coalesce(again, F.lit(0)) > 0, greatest).otherwise(param_value(key, params))

@@ -167,3 +167,16 @@ def test_latest_cvr_and_funnel_periods_may_differ_and_ties_keep_registry_order(s
     assert s["Site B"].funnel_period is None and s["Site B"].funnel_completion_rate == 0.0
     board = _by(trends.cvr_leaderboard(trends.performance_tier(conversion.cvr(w))), "dataset_name")
     assert (board["Site A"].rank, board["Site B"].rank) == (1, 2)
+
+
+def test_profile_takes_greatest_value_of_a_repeated_key(spark):
+    rows = [
+        E("A", "20240105", "u1", "page_view", 1, params(age="25-34") + params(age="45-54"), "mobile"),
+        E("A", "20240105", "u2", "page_view", 2, params(age="45-54") + params(age=" 25-34"), "mobile"),
+        E("A", "20240105", "u3", "page_view", 3, params(gender="male", age="18-24"), "mobile"),
+    ]
+    w = scan.EventWindow(
+        events_df(spark, rows), registry_df(spark, REGISTRY[:1]), ReportWindow(dt.date(2024, 1, 1), dt.date(2024, 1, 31))
+    )
+    got = {r.user_pseudo_id: r.age for r in demographics.user_profile(w).collect()}
+    assert got == {"u1": "45-54", "u2": "45-54", "u3": "18-24"}
