@@ -78,13 +78,15 @@ def run_request_cvr(raw: DataFrame, registry: DataFrame, runs: DataFrame, config
     windows = run_request_windows(runs).where(F.col("status") == "ok")
     spec_key = F.concat_ws("|", "window_start", "window_end", "period_type")
     run_specs = windows.select("run_id", spec_key.alias("spec"), "window_start", "window_end", "period_type")
-    if not fits_broadcast(run_specs):
-        raise ValueError("too many report requests to replay at once; replay them in batches")
-    run_specs = F.broadcast(run_specs)
+    # The request log is small (a few firings a month); beyond the broadcast
+    # bound the same joins run as shuffle joins instead.
+    few = fits_broadcast(run_specs)
+    run_specs = F.broadcast(run_specs) if few else run_specs
     specs = run_specs.select("spec", "window_start", "window_end", "period_type").distinct()
-    spec_days = F.broadcast(
-        specs.select("spec", "period_type", F.explode(F.sequence("window_start", "window_end")).alias("shard_date"))
+    spec_days = specs.select(
+        "spec", "period_type", F.explode(F.sequence("window_start", "window_end")).alias("shard_date")
     )
+    spec_days = F.broadcast(spec_days) if few else spec_days
     bounds = specs.agg(F.min("window_start"), F.max("window_end")).first()
     if bounds[0] is None:
         return spark.createDataFrame(
