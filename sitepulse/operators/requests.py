@@ -86,7 +86,7 @@ def run_request_cvr(raw: DataFrame, registry: DataFrame, runs: DataFrame, config
     spec_days = specs.select(
         "spec", "period_type", F.explode(F.sequence("window_start", "window_end")).alias("shard_date")
     )
-    spec_days = F.broadcast(spec_days) if few else spec_days
+    spec_days = F.broadcast(spec_days) if few and fits_broadcast(spec_days) else spec_days
     bounds = specs.agg(F.min("window_start"), F.max("window_end")).first()
     if bounds[0] is None:
         return spark.createDataFrame(
