@@ -3,7 +3,8 @@
 Exact distinct users cannot be counted by a streaming aggregate directly, so
 each event becomes (dataset, period, user, fact) rows, a streaming
 dropDuplicates keeps the first of each, and a streaming aggregate counts them:
-repeats and replays change nothing. The state is one entry per distinct
+repeats and replays change nothing. Queries run in update mode and log only
+the rows that changed in each micro-batch; readers take each key's latest row. The state is one entry per distinct
 (dataset, period, user, fact); a RocksDB state store provider suits it at scale.
 """
 
@@ -11,18 +12,42 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from sitepulse.config import STEP_RATE_COLUMNS, AnalysisConfig
 from sitepulse.functions.params import param_value
-from sitepulse.streaming.source import attach_entries, daily_stream_of_enabled, with_dataset_period, write_snapshot
+from sitepulse.streaming.source import attach_entries, daily_stream_of_enabled, with_dataset_period
 
 USER = "user_pseudo_id"
 
 
+def _log_sink(target: str):
+    """foreachBatch sink appending a micro-batch's updated rows to a log partitioned by batch id.
+
+    Dynamic partition overwrite makes a replayed batch replace its own rows.
+    """
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        (
+            batch.withColumn("batch", F.lit(batch_id).cast("long"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch")
+            .parquet(target)
+        )
+
+    return sink
+
+
+def _latest(log: DataFrame, keys: list[str]) -> DataFrame:
+    """Current rows of an update log: the last logged row of each key."""
+    w = Window.partitionBy(*keys).orderBy(F.col("batch").desc())
+    return log.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r", "batch")
+
+
 def _start(df: DataFrame, mode: str, checkpoint: str, sink, available_now: bool, name: str) -> StreamingQuery:
     w = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(sink).queryName(name)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
@@ -30,7 +55,7 @@ def _start(df: DataFrame, mode: str, checkpoint: str, sink, available_now: bool,
 
 
 def cvr_stream(stream: DataFrame, registry: DataFrame, config: AnalysisConfig | None = None) -> DataFrame:
-    """Streaming (dataset, period, active_users, purchase_users) in complete mode."""
+    """Streaming (dataset, period, active_users, purchase_users) aggregate."""
     cfg = config or AnalysisConfig()
     rows = with_dataset_period(daily_stream_of_enabled(stream, registry))
     purchase = F.col("event_name") == F.lit(cfg.purchase_event)
@@ -50,16 +75,13 @@ def cvr_stream(stream: DataFrame, registry: DataFrame, config: AnalysisConfig |
 def start_streaming_cvr(
     stream: DataFrame, registry: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    target = os.path.join(out_dir, "cvr")
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        write_snapshot(batch, target)
-
-    return _start(cvr_stream(stream, registry), "complete", checkpoint, sink, available_now, f"cvr-{abs(hash(out_dir))}")
+    """Update mode: each micro-batch logs only the (dataset, period) rows whose counts changed."""
+    sink = _log_sink(os.path.join(out_dir, "cvr_log"))
+    return _start(cvr_stream(stream, registry), "update", checkpoint, sink, available_now, f"cvr-{abs(hash(out_dir))}")
 
 
 def read_streaming_cvr(spark: SparkSession, out_dir: str, registry: DataFrame) -> DataFrame:
-    df = spark.read.parquet(os.path.join(out_dir, "cvr"))
+    df = _latest(spark.read.parquet(os.path.join(out_dir, "cvr_log")), ["dataset", "period"])
     df = df.withColumn("cvr", F.try_divide(F.col("purchase_users").cast("double"), F.col("active_users").cast("double")))
     return attach_entries(df, registry)
 
@@ -82,17 +104,14 @@ def funnel_stream(stream: DataFrame, registry: DataFrame, config: AnalysisConfig
 def start_streaming_funnel(
     stream: DataFrame, registry: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    target = os.path.join(out_dir, "funnel")
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        write_snapshot(batch, target)
-
-    return _start(funnel_stream(stream, registry), "complete", checkpoint, sink, available_now, f"funnel-{abs(hash(out_dir))}")
+    """Update mode: each micro-batch logs only the (dataset, period) rows whose stage counts changed."""
+    sink = _log_sink(os.path.join(out_dir, "funnel_log"))
+    return _start(funnel_stream(stream, registry), "update", checkpoint, sink, available_now, f"funnel-{abs(hash(out_dir))}")
 
 
 def read_streaming_funnel(spark: SparkSession, out_dir: str, registry: DataFrame, config: AnalysisConfig | None = None) -> DataFrame:
     cfg = config or AnalysisConfig()
-    df = spark.read.parquet(os.path.join(out_dir, "funnel"))
+    df = _latest(spark.read.parquet(os.path.join(out_dir, "funnel_log")), ["dataset", "period"])
     counts = [c for _, c, _ in cfg.funnel_stages]
     df = df.select("dataset", "period", *[F.col(c).cast("long").alias(c) for c in counts])
     for rate, (prev, cur) in zip(STEP_RATE_COLUMNS, zip(counts, counts[1:])):
@@ -133,17 +152,7 @@ def start_streaming_first_touch(
     overwrite, so a replayed batch replaces its own rows. A touch only ever
     moves earlier, so the current touch of a user is the least logged one.
     """
-    target = os.path.join(out_dir, "first_touch_log")
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.withColumn("batch", F.lit(batch_id).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch")
-            .parquet(target)
-        )
-
+    sink = _log_sink(os.path.join(out_dir, "first_touch_log"))
     return _start(first_touch_stream(stream, registry), "update", checkpoint, sink, available_now, f"touch-{abs(hash(out_dir))}")
 
 

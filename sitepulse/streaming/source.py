@@ -30,11 +30,6 @@ def daily_stream_of_enabled(stream: DataFrame, registry: DataFrame) -> DataFrame
     return rows.join(enabled, "dataset", "left_semi")
 
 
-def write_snapshot(df: DataFrame, path: str) -> None:
-    """Replace a small result table; rerunning a batch rewrites the same content."""
-    df.write.mode("overwrite").parquet(path)
-
-
 def attach_entries(df: DataFrame, registry: DataFrame) -> DataFrame:
     entries = bounded_broadcast(site_entries(registry))
     rest = [c for c in df.columns if c != "dataset"]
