@@ -208,6 +208,21 @@ def dataset_coverage(ew: EventWindow) -> DataFrame:
     )
 
 
+class NoSiteDataError(RuntimeError):
+    """No enabled site has rows in the window; writing would blank every report."""
+
+
+def require_site_rows(coverage: DataFrame) -> DataFrame:
+    """Fail when no enabled entry of a coverage table has window rows; return it unchanged.
+
+    The coverage table has one row per registry entry, so the check is a
+    small action.
+    """
+    if coverage.where(F.col("status") == "ok").limit(1).count() == 0:
+        raise NoSiteDataError("no enabled site has rows in the reporting window")
+    return coverage
+
+
 def period_bucket(raw_events: DataFrame) -> DataFrame:
     """Month and quarter labels for every distinct event_date in the export."""
     days = raw_events.select("event_date").distinct()

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from sitepulse.config import PERIOD_MONTH, AnalysisConfig, trailing_window
 from sitepulse.operators import conversion, demographics, funnel, traffic, trends
-from sitepulse.operators.scan import EventWindow
+from sitepulse.operators.scan import EventWindow, NoSiteDataError
 from sitepulse.plans import pivots, reports, sinks
 from sitepulse.session import checkpoint_dir, reliable_checkpoint
 
@@ -46,10 +46,6 @@ COMPARISON_OUTPUTS = (
 )
 
 
-class NoSiteDataError(RuntimeError):
-    """No enabled site has rows in the window; writing would blank every report."""
-
-
 def default_output_root(spark: SparkSession) -> str:
     """`sitepulse.output.dir` if set, else a fresh folder under the shared checkpoint folder."""
     configured = spark.conf.get("sitepulse.output.dir", None)

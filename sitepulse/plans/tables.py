@@ -127,8 +127,10 @@ def multi_dataset_scan(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
     return scan.multi_dataset_scan(event_window(spark, tables_dir, **kw))
 
 
-def dataset_coverage(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
-    return scan.dataset_coverage(event_window(spark, tables_dir, **kw))
+def dataset_coverage(spark: SparkSession, tables_dir: str, require_rows: bool = True, **kw) -> DataFrame:
+    """Coverage per registry entry; by default fails when no enabled entry has window rows."""
+    cov = scan.dataset_coverage(event_window(spark, tables_dir, **kw))
+    return scan.require_site_rows(cov) if require_rows else cov
 
 
 def event_param_flatten(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:

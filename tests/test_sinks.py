@@ -66,3 +66,17 @@ def test_landing_rerun_never_doubles(spark, sf001, scratch_dir):
     daily = raw.where(F.col("table_suffix").rlike("^[0-9]{8}$")).count()
     landed = spark.read.parquet(store).where("origin = 'daily'").count()
     assert landed == daily
+
+
+def test_coverage_fails_without_site_rows(spark, sf001):
+    from sitepulse.operators import scan
+
+    reg = read_registry(spark, os.path.join(sf001, "site_registry.parquet"))
+    only_empty = reg.withColumn("enabled", F.col("list_position") == 13)
+    cov = scan.dataset_coverage(_ew(spark, sf001, only_empty))
+    assert {r.status for r in cov.collect()} == {"disabled", "no_data"}
+    try:
+        scan.require_site_rows(cov)
+    except scan.NoSiteDataError:
+        return
+    raise AssertionError("expected NoSiteDataError")
