@@ -29,7 +29,7 @@ from sitepulse.operators import (
     trends,
 )
 from sitepulse.operators.scan import EventWindow
-from sitepulse.plans import jobs, pivots, reports
+from sitepulse.plans import jobs, pivots, reports, sinks
 from sitepulse.sources.events import event_scan as scan_shards
 from sitepulse.sources.events import read_events
 from sitepulse.sources.landing import event_quarantine as quarantine_rows
@@ -180,45 +180,61 @@ def top_pages(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
     return pages.top_pages(event_window(spark, tables_dir, **kw))
 
 
-def report_cvr(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
+def _written(df: DataFrame, name: str, out_root: str | None) -> DataFrame:
+    """Replace output `name` under out_root (default: a fresh output root) and return what was written."""
+    root = out_root or jobs.default_output_root(df.sparkSession)
+    sinks.write_output(df, root, name)
+    return sinks.read_output(df.sparkSession, root, name)
+
+
+def report_cvr(spark: SparkSession, tables_dir: str, out_root: str | None = None, **kw) -> DataFrame:
     ew = event_window(spark, tables_dir, **kw)
     c = conversion.cvr(ew)
-    return reports.report_cvr(c, trends.cvr_change(c, conversion.cvr_excluding_ads(ew)))
+    report = reports.report_cvr(c, trends.cvr_change(c, conversion.cvr_excluding_ads(ew)))
+    return _written(report, "report_cvr", out_root)
 
 
-def report_funnel(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
-    return reports.report_funnel(funnel.funnel(event_window(spark, tables_dir, **kw)))
+def report_funnel(spark: SparkSession, tables_dir: str, out_root: str | None = None, **kw) -> DataFrame:
+    report = reports.report_funnel(funnel.funnel(event_window(spark, tables_dir, **kw)))
+    return _written(report, "report_funnel", out_root)
 
 
-def report_traffic(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
-    return reports.report_traffic(traffic.traffic_sources(event_window(spark, tables_dir, **kw)))
+def report_traffic(spark: SparkSession, tables_dir: str, out_root: str | None = None, **kw) -> DataFrame:
+    report = reports.report_traffic(traffic.traffic_sources(event_window(spark, tables_dir, **kw)))
+    return _written(report, "report_traffic", out_root)
 
 
-def report_demographics(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
-    return reports.report_demographics(demographics.demographics(event_window(spark, tables_dir, **kw)))
+def report_demographics(spark: SparkSession, tables_dir: str, out_root: str | None = None, **kw) -> DataFrame:
+    report = reports.report_demographics(demographics.demographics(event_window(spark, tables_dir, **kw)))
+    return _written(report, "report_demographics", out_root)
 
 
-def report_performance(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
+def report_performance(spark: SparkSession, tables_dir: str, out_root: str | None = None, **kw) -> DataFrame:
     ew = event_window(spark, tables_dir, **kw)
-    return reports.report_performance(trends.performance_tier(conversion.cvr(ew), ew.config))
+    report = reports.report_performance(trends.performance_tier(conversion.cvr(ew), ew.config))
+    return _written(report, "report_performance", out_root)
 
 
-def report_compare_cvr(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
+def report_compare_cvr(spark: SparkSession, tables_dir: str, out_root: str | None = None, **kw) -> DataFrame:
     ew = event_window(spark, tables_dir, **kw)
-    return reports.report_compare_cvr(conversion.cvr(ew), conversion.cvr_excluding_ads(ew))
+    report = reports.report_compare_cvr(conversion.cvr(ew), conversion.cvr_excluding_ads(ew))
+    return _written(report, "report_compare_cvr", out_root)
 
 
-def report_compare_funnel(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
-    return reports.report_compare_funnel(funnel.funnel(event_window(spark, tables_dir, **kw)))
+def report_compare_funnel(spark: SparkSession, tables_dir: str, out_root: str | None = None, **kw) -> DataFrame:
+    report = reports.report_compare_funnel(funnel.funnel(event_window(spark, tables_dir, **kw)))
+    return _written(report, "report_compare_funnel", out_root)
 
 
-def report_compare_summary(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
+def report_compare_summary(spark: SparkSession, tables_dir: str, out_root: str | None = None, **kw) -> DataFrame:
     ew = event_window(spark, tables_dir, **kw)
-    return reports.report_compare_summary(trends.comparison_summary(conversion.cvr(ew), funnel.funnel(ew)))
+    report = reports.report_compare_summary(trends.comparison_summary(conversion.cvr(ew), funnel.funnel(ew)))
+    return _written(report, "report_compare_summary", out_root)
 
 
-def report_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.report_datasets(read_registry(spark, table_path(tables_dir, "site_registry")))
+def report_datasets(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    listing = reports.report_datasets(read_registry(spark, table_path(tables_dir, "site_registry")))
+    return _written(listing, "report_datasets", out_root)
 
 
 def cvr_pivot(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
@@ -284,8 +300,9 @@ def funnel_name_variants(spark: SparkSession, tables_dir: str, as_of: str = DEFA
     return quality.funnel_name_variants(_raw(spark, tables_dir), trailing_window(as_of, months))
 
 
-def event_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quarantine_rows(_raw(spark, tables_dir))
+def event_quarantine(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """Quarantined rows, written to their own output apart from any landed store."""
+    return _written(quarantine_rows(_raw(spark, tables_dir)), "quarantine", out_root)
 
 
 def event_landing(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
