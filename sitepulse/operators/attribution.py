@@ -33,12 +33,12 @@ def first_touch_by_dataset(events: DataFrame) -> DataFrame:
 
 def first_touch(ew: EventWindow) -> DataFrame:
     """Per entry and user: source/medium of the earliest window event, with traffic_source fallback."""
-    return ew.tag(first_touch_by_dataset(ew.events))
+    return ew.tag(first_touch_by_dataset(ew.window_events))
 
 
 def first_acquisition_by_dataset(ew: EventWindow) -> DataFrame:
     """(dataset, user, first_acquisition_timestamp, first_medium) from acquisition events only."""
-    acq = ew.events.where(F.col("event_name").isin(*ew.config.acquisition_events) & F.col(USER).isNotNull())
+    acq = ew.window_events.where(F.col("event_name").isin(*ew.config.acquisition_events) & F.col(USER).isNotNull())
     m = F.min(F.struct(F.col("event_timestamp").alias("t"), param_value("medium").alias("m"))).alias("acq")
     out = acq.groupBy("dataset", USER).agg(m)
     return out.select(

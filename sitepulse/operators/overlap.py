@@ -30,7 +30,7 @@ def cross_site_audience_overlap(ew: EventWindow) -> DataFrame:
         )
     words = (n + BITS_PER_WORD - 1) // BITS_PER_WORD
     index = spark.createDataFrame(list(enumerate(datasets)), "idx int, dataset string")
-    ev = ew.events.where(F.col(USER).isNotNull()).select("dataset", USER).join(F.broadcast(index), "dataset")
+    ev = ew.window_events.where(F.col(USER).isNotNull()).select("dataset", USER).join(F.broadcast(index), "dataset")
     word = (F.col("idx") / BITS_PER_WORD).cast("int")
     bit = F.expr(f"shiftleft(CAST(1 AS BIGINT), idx % {BITS_PER_WORD})")
     per_user = ev.groupBy(USER).agg(

@@ -21,9 +21,10 @@ USER = "user_pseudo_id"
 class EventWindow:
     """The events of enabled sites inside one report window.
 
-    `events` keeps the raw export columns plus `period` (label of event_date);
-    rows whose event_date is not a valid date have no period and are left out
-    (`event_quarantine` reports them). Rows are restricted to datasets that
+    `window_events` keeps the raw export columns plus `period` (label of
+    event_date); `events` drops the rows whose event_date is not a valid date
+    and so belong to no period (`event_quarantine` reports them). Per-user
+    picks and event listings use every window row. Rows are restricted to datasets that
     have an enabled registry entry with a broadcast semi-join, so disabled and
     unregistered exports are dropped before any shuffle.
     """
@@ -72,11 +73,16 @@ class EventWindow:
         return F.broadcast(df) if self.entries_fit_broadcast else df
 
     @cached_property
-    def events(self) -> DataFrame:
+    def window_events(self) -> DataFrame:
+        """Every window row of an enabled dataset; period is NULL when event_date is not a date."""
         rows = window_rows(self.raw_events, self.window)
         rows = rows.join(self.enabled_datasets, "dataset", "left_semi")
-        rows = with_period(rows, self.window.period, self.window.start, self.window.end)
-        return rows.where(F.col("period").isNotNull())
+        return with_period(rows, self.window.period, self.window.start, self.window.end)
+
+    @cached_property
+    def events(self) -> DataFrame:
+        """Window rows that belong to a period: the input of every per-period metric."""
+        return self.window_events.where(F.col("period").isNotNull())
 
     def tag(self, df: DataFrame) -> DataFrame:
         """Attach the registry entry to rows keyed by dataset; entry columns come first."""
@@ -117,14 +123,14 @@ def multi_dataset_scan(ew: EventWindow) -> DataFrame:
 
     An event appears once per enabled entry naming its dataset.
     """
-    ev = ew.events.select(*EVENT_COLUMNS)
+    ev = ew.window_events.select(*EVENT_COLUMNS)
     out = ev.join(ew.entries, "dataset")
     return out.select(*ENTRY_COLUMNS, *EVENT_COLUMNS)
 
 
 def event_param_flatten(ew: EventWindow) -> DataFrame:
     """One row per event parameter, in list order; events without parameters vanish."""
-    ev = ew.events.select(
+    ev = ew.window_events.select(
         "dataset",
         "period",
         "event_timestamp",
@@ -148,7 +154,7 @@ def event_param_flatten(ew: EventWindow) -> DataFrame:
 
 def event_param_values(ew: EventWindow) -> DataFrame:
     """Per window event: the first value of each parameter the reports read."""
-    ev = ew.events.select(
+    ev = ew.window_events.select(
         "dataset",
         "event_timestamp",
         "event_name",
@@ -165,7 +171,7 @@ def funnel_event_filter(ew: EventWindow) -> DataFrame:
     for number, _, names in ew.config.funnel_stages:
         cond = name.isin(*names)
         stage = F.when(cond, F.lit(number)) if stage is None else stage.when(cond, F.lit(number))
-    ev = ew.events.where(name.isin(*ew.config.funnel_names)).select(
+    ev = ew.window_events.where(name.isin(*ew.config.funnel_names)).select(
         "dataset", "period", "event_timestamp", "event_name", USER, stage.cast("int").alias("stage")
     )
     return ew.tag(ev)
