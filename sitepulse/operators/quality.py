@@ -19,20 +19,14 @@ USER = "user_pseudo_id"
 
 
 def row_fingerprint(columns: list[str]) -> F.Column:
-    """160-bit fingerprint of a row: equal rows (NULL equal to NULL) give equal fingerprints.
+    """SHA-256 of a row's JSON form: equal rows (NULL equal to NULL) give equal fingerprints.
 
-    Two xxhash64 values (the second over the row prefixed with a constant) and
-    a murmur3 hash, all computed natively over nested columns. Grouping by
-    these 20 bytes instead of by every column shuffles a fraction of the
-    bytes; distinct rows collide with probability about n^2 / 2^161, which
-    keeps duplicate counts exact in practice at any export size.
+    The JSON form keeps the structure of NULLs: a NULL list and an empty one,
+    or a NULL struct and one whose fields are all NULL, serialise differently
+    (native row hashes skip NULLs and would confuse them). Grouping by these 32
+    bytes instead of by every column shuffles a fraction of the bytes.
     """
-    cols = [F.col(c) for c in columns]
-    return F.struct(
-        F.xxhash64(*cols).alias("h1"),
-        F.xxhash64(F.lit("sitepulse"), *cols).alias("h2"),
-        F.hash(*cols).alias("h3"),
-    )
+    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in columns])), 256)
 
 
 def suffix_classes(raw: DataFrame) -> DataFrame:

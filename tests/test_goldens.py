@@ -180,3 +180,15 @@ def test_profile_takes_greatest_value_of_a_repeated_key(spark):
     )
     got = {r.user_pseudo_id: r.age for r in demographics.user_profile(w).collect()}
     assert got == {"u1": "45-54", "u2": "45-54", "u3": "18-24"}
+
+
+def test_duplicates_tell_null_lists_and_structs_from_empty_ones(spark):
+    from sitepulse.operators.quality import event_quality_report
+
+    base = E("A", "20240105", "u1", "page_view", 1, None, "mobile")
+    empty = E("A", "20240105", "u1", "page_view", 1, [], "mobile")
+    nulled = base[:7] + ((None, None, None),) + base[8:]
+    rows = [base, base, empty, nulled]
+    report = event_quality_report(events_df(spark, rows), registry_df(spark, REGISTRY[:1])).first()
+    assert report.total_rows == 4 and report.duplicate_rows == 1
+    assert report.null_params_rows == 3 and report.empty_params_rows == 1
