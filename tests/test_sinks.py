@@ -80,3 +80,13 @@ def test_coverage_fails_without_site_rows(spark, sf001):
     except scan.NoSiteDataError:
         return
     raise AssertionError("expected NoSiteDataError")
+
+
+def test_command_line_monthly_run_writes_the_eight_outputs(spark, data_root, scratch_dir):
+    from sitepulse.plans import cli
+
+    tables_dir = os.path.join(data_root, "sf0.001")
+    cli.main(["monthly", "--tables", tables_dir, "--out", scratch_dir, "--as-of", "2025-03-15"])
+    for name in jobs.PERIODIC_OUTPUTS:
+        assert sinks.read_output(spark, scratch_dir, name).count() >= 0
+    assert sinks.read_output(spark, scratch_dir, "宿泊施設一覧").count() == 24
