@@ -30,9 +30,9 @@ from sitepulse.llm import textarrays as ta
 ANCHOR = 20  # bytes of an anchor
 ANCHOR_BITS = 48
 RUN = 32  # windows in one run at most
-OWNERS_PER_BLOCK = 8  # so that a transform covers a fraction of a block
+BUCKETS = 32  # an owner builds one transform for each share of its anchors, small enough for a processor cache
 
-MESSAGE = "owner int, block int, text binary, sizes binary, docs binary, rows binary, starts binary, seen binary"
+MESSAGE = "owner int, block int, text binary, sizes binary, buckets binary, docs binary, rows binary, starts binary, seen binary"
 REPLY = "block int, rows binary, starts binary, marks binary"
 CLEANED = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
 
@@ -99,7 +99,7 @@ def _packed(arrays: dict[str, list], kinds: dict[str, pa.DataType]) -> pa.Table:
 
 def _run_sender(owners: int, length: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
     """Send the runs whose anchor occurs in more than one document, one message per owner."""
-    names = ("owner", "block", "text", "sizes", "docs", "rows", "starts", "seen")
+    names = ("owner", "block", "text", "sizes", "buckets", "docs", "rows", "starts", "seen")
     kinds = dict.fromkeys(names, pa.binary()) | {"owner": pa.int32(), "block": pa.int32()}
 
     def send(table: pa.Table, replies: pa.Table) -> pa.Table:
@@ -114,11 +114,11 @@ def _run_sender(owners: int, length: int) -> Callable[[pa.Table, pa.Table], pa.T
         chosen = (fp.repeated_elsewhere(distinct, replies) | (low < high))[which]
         row, starts, counts, anchors = row[chosen], starts[chosen], counts[chosen], anchors[chosen]
         sizes = counts + length - 1
-        owner = (ta.mix64(anchors) % np.uint64(owners)).astype(np.int64)
+        bucket, owner = np.divmod(ta.mix64(anchors) % np.uint64(owners * BUCKETS), np.uint64(owners))
         # Of equal runs only the earliest document's travels with its text; later ones are known to repeat it.
         text_hash = ta.mix64(ta.span_hashes(data, starts, starts + sizes) + sizes.astype(np.uint64)) if len(starts) else anchors
         order = np.lexsort((starts, docs[row], text_hash, owner))
-        row, starts, counts, sizes, owner, text_hash = (x[order] for x in (row, starts, counts, sizes, owner, text_hash))
+        row, starts, counts, sizes, owner, bucket, text_hash = (x[order] for x in (row, starts, counts, sizes, owner.astype(np.int64), bucket, text_hash))
         new = np.ones(len(row), dtype=bool)
         new[1:] = (text_hash[1:] != text_hash[:-1]) | (owner[1:] != owner[:-1])
         group = np.cumsum(new) - 1
@@ -129,7 +129,7 @@ def _run_sender(owners: int, length: int) -> Callable[[pa.Table, pa.Table], pa.T
             part = slice(a, b)
             own = ~seen[part]
             text = data[_spread(starts[part][own], sizes[part][own])].tobytes()
-            values = (sizes[part][own].astype("<u1"), docs[row[part]].astype("<i8"), row[part].astype("<i4"), (starts - offsets[row])[part].astype("<i4"), (seen[part] * counts[part]).astype("<u1"))
+            values = (sizes[part][own].astype("<u1"), bucket[part][own].astype("<u1"), docs[row[part]].astype("<i8"), row[part].astype("<i4"), (starts - offsets[row])[part].astype("<i4"), (seen[part] * counts[part]).astype("<u1"))
             for name, value in zip(names, (int(owner[a]), block, pa.compress(text, "zstd", asbytes=True), *(v.tobytes() for v in values)), strict=True):
                 out[name].append(value)
         return _packed(out, kinds)
@@ -143,24 +143,38 @@ def _spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + sizes, sizes)
 
 
+def _sorted_places(key: np.ndarray, key_bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places in ascending order of key, later ones first where keys are equal, and where a new key begins."""
+    n, bits = len(key), len(key).bit_length()
+    back = np.arange(n - 1, -1, -1, dtype=np.uint64)
+    new = np.ones(n, dtype=bool)
+    if key_bits + bits > 64:
+        order = np.lexsort((back, key))
+        new[1:] = key[order[1:]] != key[order[:-1]]
+        return order, new
+    packed = np.sort((key << np.uint64(bits)) | back)  # several times faster than sorting places by key
+    ranked = packed >> np.uint64(bits)
+    new[1:] = ranked[1:] != ranked[:-1]
+    return n - 1 - (packed & np.uint64((1 << bits) - 1)).astype(np.int64), new
+
+
 def suffix_order(text: np.ndarray, depth: int) -> np.ndarray:
     """Start positions in the order of the first `depth` bytes from each on, later ones first where these are equal."""
-    padded = np.concatenate([text, np.zeros(8, np.uint8)])
-    key = np.zeros(len(text), np.uint64)
-    for i in range(8):
-        key = (key << np.uint64(8)) | padded[i : i + len(text)]
-    known = 8
-    while True:
-        order = len(text) - 1 - np.argsort(key[::-1], kind="stable")
-        ranked = key[order]
-        rank = np.empty(len(text), np.uint64)
-        rank[order] = np.cumsum(np.concatenate([[0], ranked[1:] != ranked[:-1]])).astype(np.uint64)
-        if known >= depth or rank[order[-1]] == len(text) - 1:
-            return order
-        later = np.zeros(len(text), np.uint64)
-        later[: len(text) - known] = rank[known:] + np.uint64(1)
-        key = (rank << np.uint64(32)) | later
+    n, bits = len(text), len(text).bit_length()
+    padded = np.concatenate([text, np.zeros(4, np.uint8)])
+    key = np.zeros(n, np.uint64)
+    for i in range(4):
+        key = (key << np.uint64(8)) | padded[i : i + n]
+    order, new = _sorted_places(key, 32)
+    known = 4
+    while known < depth and not new.all():
+        rank = np.empty(n, np.uint64)
+        rank[order] = np.cumsum(new, dtype=np.uint64)
+        key = rank << np.uint64(bits)
+        key[: max(0, n - known)] |= rank[known:]
+        order, new = _sorted_places(key, 2 * bits)
         known *= 2
+    return order
 
 
 def equal_windows(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -175,21 +189,37 @@ def equal_windows(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray
     order = np.concatenate([[len(text)], suffix_order(text, length)])
     ended = np.append(text.astype(np.uint16) + np.uint16(1), np.uint16(0))  # a symbol of its own ends the text
     transform = ended[order - 1]  # the symbol before each suffix
-    follows = np.argsort(transform, kind="stable")  # row of the suffix one byte later
+    follows = np.argsort(transform, kind="stable").astype(np.int32)  # row of the suffix one byte later
     first = np.sort(transform)
     boundary = np.ones(len(first), dtype=bool)
     boundary[1:] = first[1:] != first[:-1]
-    together = np.flatnonzero(~boundary)
+    together = np.flatnonzero(~boundary).astype(np.int32)
+    mine, above = follows[together], follows[together - 1]
     for _ in range(1, length):
         if not len(together):
             break
         interval = np.cumsum(boundary, dtype=np.int32)
-        parted = interval[follows[together]] != interval[follows[together - 1]]
+        parted = interval[mine] != interval[above]
         boundary[together[parted]] = True
-        together = together[~parted]
+        together, mine, above = together[~parted], mine[~parted], above[~parted]
     return order, np.cumsum(boundary) - 1
 
 
+def _later_windows(text: np.ndarray, size: np.ndarray, docs: np.ndarray, length: int) -> np.ndarray:
+    """For each run in a text of runs, a bit per window that also stands in a run of a smaller document."""
+    counts, begins = size - length + 1, np.cumsum(size) - size
+    windows, docs = _spread(begins, counts), np.repeat(docs, counts)
+    earliest = np.full(len(text) + 1, np.iinfo(np.int64).max)
+    earliest[windows] = docs
+    order, group = equal_windows(text, length)
+    least = np.minimum.reduceat(earliest[order], np.flatnonzero(np.diff(group, prepend=-1)))
+    at = np.empty(len(text) + 1, np.int64)
+    at[order] = group
+    later = least[at[windows]] < docs
+    place = windows - np.repeat(begins, counts)
+    return np.add.reduceat(later.astype(np.uint64) << place.astype(np.uint64), np.cumsum(counts) - counts)
+
+
 def _judge(length: int) -> Callable[[pa.Table], pa.Table]:
     """Mark, for all runs one owner got, the windows that stand in an earlier document too."""
 
@@ -199,20 +229,13 @@ def _judge(length: int) -> Callable[[pa.Table], pa.Table]:
         text = np.concatenate([np.frombuffer(pa.decompress(m["text"], int(s.sum()), "zstd"), np.uint8) for m, s in zip(messages, sizes, strict=True)])
         docs = [np.frombuffer(m["docs"], "<i8") for m in messages]
         seen = [np.frombuffer(m["seen"], "<u1") for m in messages]
-        size = np.concatenate(sizes)
-        counts = size - length + 1
+        size, bucket = np.concatenate(sizes), np.concatenate([np.frombuffer(m["buckets"], "<u1") for m in messages])
+        owner_doc = np.concatenate([d[s == 0] for d, s in zip(docs, seen, strict=True)])
         begins = np.cumsum(size) - size
-        windows = _spread(begins, counts)
-        earliest = np.full(len(text) + 1, np.iinfo(np.int64).max)
-        owner_doc = np.repeat(np.concatenate([d[s == 0] for d, s in zip(docs, seen, strict=True)]), counts)
-        earliest[windows] = owner_doc
-        order, group = equal_windows(text, length)
-        least = np.minimum.reduceat(earliest[order], np.flatnonzero(np.diff(group, prepend=-1)))
-        at = np.empty(len(text) + 1, np.int64)
-        at[order] = group
-        later = least[at[windows]] < owner_doc
-        place = windows - np.repeat(begins, counts)
-        masks = np.add.reduceat(later.astype(np.uint64) << place.astype(np.uint64), np.cumsum(counts) - counts)
+        masks = np.zeros(len(size), np.uint64)
+        for part in np.split(np.argsort(bucket, kind="stable"), np.cumsum(np.bincount(bucket))[:-1]):
+            if len(part):
+                masks[part] = _later_windows(text[_spread(begins[part], size[part])], size[part], owner_doc[part], length)
         out: dict[str, list] = {"block": [], "rows": [], "starts": [], "marks": []}
         used = 0
         for m, s in zip(messages, seen, strict=True):
@@ -284,6 +307,6 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     texts = docs.select(fp.block_of("doc_id", n).alias("block"), F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     blocks = texts.groupBy("block")
     repeated = fp.answers(blocks.applyInArrow(_anchor_sender(n, length), fp.SENT))
-    runs = blocks.cogroup(repeated.groupBy("block")).applyInArrow(_run_sender(n * OWNERS_PER_BLOCK, length), MESSAGE)
+    runs = blocks.cogroup(repeated.groupBy("block")).applyInArrow(_run_sender(n, length), MESSAGE)
     marks = runs.groupBy("owner").applyInArrow(_judge(length), REPLY)
     return blocks.cogroup(marks.groupBy("block")).applyInArrow(_cleaner(length), CLEANED)
