@@ -34,9 +34,10 @@ def _estimate(col: F.Column, lg_k: int) -> F.Column:
 
 def approx_active_users(ew: EventWindow, lg_k: int = SKETCH_LG_K) -> DataFrame:
     purchase = F.col("event_name") == F.lit(ew.config.purchase_event)
+    user = F.concat(F.lit("u"), F.col(USER))  # sketches skip empty text, which is a user like any other
     out = ew.events.groupBy("dataset", "period").agg(
-        _estimate(F.col(USER), lg_k).alias("active_users_estimate"),
-        _estimate(F.when(purchase, F.col(USER)), lg_k).alias("purchase_users_estimate"),
+        _estimate(user, lg_k).alias("active_users_estimate"),
+        _estimate(F.when(purchase, user), lg_k).alias("purchase_users_estimate"),
     )
     return ew.tag(out)
 

@@ -11,8 +11,10 @@ from sitepulse.config import PERIOD_MONTH
 from sitepulse.operators.conversion import cvr_by_dataset
 from sitepulse.operators.scan import USER, EventWindow
 
-# Fewer complete months than this fall back from a linear trend to the mean.
-MIN_TREND_MONTHS = 3
+# Pull of the trend towards a flat line, in squared months: short histories get a small slope, long ones nearly the fitted one.
+SLOPE_SHRINKAGE = 10.0
+# Complete months before the last one whose users train the purchase model.
+TRAINING_MONTHS = 3
 
 
 def _month_index(period: F.Column) -> F.Column:
@@ -29,75 +31,75 @@ def _complete_months(ew: EventWindow) -> tuple[str, str]:
 
 
 def conversion_forecast(ew: EventWindow) -> DataFrame:
-    """Per site: least-squares linear trend of monthly active users and purchasers, one month ahead.
+    """Per site with window rows: monthly active users and purchasers one month after the last complete month.
 
-    History is the complete calendar months of the window (partial first and
-    last months would bias the trend). The forecast month follows the last
-    complete month. Slopes and intercepts are Spark's regr_* aggregates, so
-    the fit runs where the monthly rows are; forecasts never go below 0.
+    Every month of the window counts; a month that the window cuts is scaled up
+    by the days it covers. All sites share one formula: the mean, moved along a
+    least-squares slope that is shrunk towards zero the shorter the history is.
+    Forecasts never go below 0.
     """
     if ew.window.period != PERIOD_MONTH:
         ew = ew.with_period(PERIOD_MONTH)
-    first, last = _complete_months(ew)
-    monthly = cvr_by_dataset(ew.activity).where(F.col("period").between(first, last))
-    x = _month_index(F.col("period")).cast("double")
-    fit = monthly.groupBy("dataset").agg(
-        F.count(F.lit(1)).alias("history_months"),
-        F.max(x).alias("last_x"),
-        F.regr_slope(F.col("active_users").cast("double"), x).alias("a_slope"),
-        F.regr_intercept(F.col("active_users").cast("double"), x).alias("a_icept"),
-        F.avg("active_users").alias("a_mean"),
-        F.regr_slope(F.col("purchase_users").cast("double"), x).alias("p_slope"),
-        F.regr_intercept(F.col("purchase_users").cast("double"), x).alias("p_icept"),
-        F.avg("purchase_users").alias("p_mean"),
+    last = _complete_months(ew)[1]
+    start = F.to_date(F.concat("period", F.lit("-01")))
+    covered = F.datediff(F.least(F.last_day(start), F.lit(ew.window.end)), F.greatest(start, F.lit(ew.window.start))) + 1
+    scale = F.dayofmonth(F.last_day(start)) / covered
+    monthly = cvr_by_dataset(ew.activity).withColumns({"month": _month_index(F.col("period")).cast("double"), "scale": scale})
+    target = int(last[:4]) * 12 + int(last[5:7])
+    spread = F.count("month") * F.var_pop("month")
+    keep = spread / (spread + SLOPE_SHRINKAGE)
+
+    def predict(count: str) -> F.Column:
+        value = F.col(count) * F.col("scale")
+        slope = F.coalesce(F.regr_slope(value, F.col("month")), F.lit(0.0))
+        return F.greatest(F.avg(value) + keep * slope * (F.lit(float(target)) - F.avg("month")), F.lit(0.0))
+
+    out = monthly.groupBy("dataset").agg(
+        F.count(F.lit(1)).cast("int").alias("history_months"),
+        predict("active_users").alias("active_users_forecast"),
+        predict("purchase_users").alias("purchase_users_forecast"),
     )
-    last_idx = int(last[:4]) * 12 + int(last[5:7]) - 1
-    target_x = float(last_idx + 1)
-    target = f"{(last_idx + 1) // 12:04d}-{(last_idx + 1) % 12 + 1:02d}"
-    trend = F.col("history_months") >= MIN_TREND_MONTHS
-
-    def predict(slope: str, icept: str, mean: str) -> F.Column:
-        value = F.when(trend, F.col(icept) + F.col(slope) * F.lit(target_x)).otherwise(F.col(mean))
-        return F.greatest(F.coalesce(value, F.col(mean)), F.lit(0.0))
-
-    out = fit.select(
+    out = out.select(
         "dataset",
-        F.lit(target).alias("forecast_period"),
-        F.col("history_months").cast("int").alias("history_months"),
-        predict("a_slope", "a_icept", "a_mean").alias("active_users_forecast"),
-        predict("p_slope", "p_icept", "p_mean").alias("purchase_users_forecast"),
-        F.when(trend, F.lit("linear_trend")).otherwise(F.lit("mean")).alias("method"),
-    )
-    out = out.withColumn(
-        "cvr_forecast", F.try_divide(F.col("purchase_users_forecast"), F.col("active_users_forecast"))
+        F.lit(f"{target // 12:04d}-{target % 12 + 1:02d}").alias("forecast_period"),
+        "history_months",
+        "active_users_forecast",
+        "purchase_users_forecast",
+        F.try_divide(F.col("purchase_users_forecast"), F.col("active_users_forecast")).alias("cvr_forecast"),
     )
     return ew.tag(out)
 
 
-FEATURES = ("log_events", "log_page_views", "stage_1", "stage_2", "stage_3", "stage_4", "stage_5", "has_purchase")
+FEATURES = ("log_events", "log_page_views", "stage_1", "stage_2", "stage_3", "stage_4", "stage_5", "has_purchase", "recent_checkout", "months_away")
 
 
-def user_month_features(ew: EventWindow) -> DataFrame:
-    """(dataset, period, user) features from the month's activity, users only (no NULL user)."""
-    a = ew.activity.where(F.col(USER).isNotNull())
-    return a.select(
-        "dataset",
-        "period",
-        USER,
-        F.log1p("events").alias("log_events"),
-        F.log1p("page_views").alias("log_page_views"),
-        *[F.col(f"stage_{i}").cast("double").alias(f"stage_{i}") for i in range(1, 6)],
-        F.col("has_purchase").cast("double").alias("has_purchase"),
+def user_features(ew: EventWindow, references: list[int], until_end: bool = False) -> DataFrame:
+    """What is known of each user at the end of each reference month (a month index), from all months up to it.
+
+    With `until_end`, months after the last reference count as part of it.
+    """
+    known = ew.activity.where(F.col(USER).isNotNull()).withColumn("month", _month_index(F.col("period")))
+    if until_end:
+        known = known.withColumn("month", F.least("month", F.lit(max(references))))
+    known = known.withColumn("reference", F.explode(F.filter(F.array(*map(F.lit, references)), lambda r: r >= F.col("month"))))
+    now = F.col("month") >= F.col("reference")
+    return known.groupBy("reference", "dataset", USER).agg(
+        F.log1p(F.sum("events")).alias("log_events"),
+        F.log1p(F.sum("page_views")).alias("log_page_views"),
+        *[F.max(F.col(f"stage_{i}").cast("double")).alias(f"stage_{i}") for i in range(1, 6)],
+        F.max(F.col("has_purchase").cast("double")).alias("has_purchase"),
+        F.max(F.when(now, F.greatest(*[F.col(f"stage_{i}").cast("double") for i in range(3, 6)])).otherwise(0.0)).alias("recent_checkout"),
+        (F.col("reference") - F.max("month")).cast("double").alias("months_away"),
     )
 
 
 def purchase_propensity(ew: EventWindow, reg_param: float = 0.01, max_iter: int = 50) -> DataFrame:
-    """Per site user active in the last complete month: probability of purchasing next month.
+    """Per site user of the window: probability of purchasing in the month after the last complete one.
 
-    Training rows pair a user's features in month m with whether they
-    purchased in month m+1, for every m whose next month is complete. A
-    logistic regression (Spark ML, trained with distributed gradient
-    aggregation) scores the users of the last complete month.
+    Training rows describe every user known at the end of an earlier month and
+    whether they purchased in the month after it. A logistic regression (Spark
+    ML, trained with distributed gradient aggregation) then scores all users,
+    long-absent ones too; months since the last visit are a feature.
     """
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import VectorAssembler
@@ -105,28 +107,21 @@ def purchase_propensity(ew: EventWindow, reg_param: float = 0.01, max_iter: int
 
     if ew.window.period != PERIOD_MONTH:
         ew = ew.with_period(PERIOD_MONTH)
-    first, last = _complete_months(ew)
-    feats = user_month_features(ew)
-    nxt = _month_index(F.col("period")) + 1
-    next_period = F.format_string("%04d-%02d", (nxt / 12).cast("int"), nxt % 12 + 1)
-    labelled = feats.withColumn("next_period", next_period)
+    last = _complete_months(ew)[1]
+    month = int(last[:4]) * 12 + int(last[5:7]) - 1
     bought = ew.activity.where(F.col(USER).isNotNull() & (F.col("has_purchase") == 1)).select(
-        "dataset", F.col("period").alias("next_period"), USER, F.lit(1.0).alias("label")
-    )
-    train = (
-        labelled.where((F.col("period") >= first) & (F.col("next_period") <= last))
-        .join(bought, ["dataset", "next_period", USER], "left")
-        .fillna(0.0, subset=["label"])
+        "dataset", (_month_index(F.col("period")) - 1).alias("reference"), USER, F.lit(1.0).alias("label")
     )
+    earlier = user_features(ew, [month - i for i in range(1, TRAINING_MONTHS + 1)])
+    train = earlier.join(bought, ["dataset", "reference", USER], "left").fillna(0.0, subset=["label"])
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
     model = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param, maxIter=max_iter).fit(
         assembler.transform(train)
     )
-    score = assembler.transform(feats.where(F.col("period") == last))
-    scored = model.transform(score).select(
+    scored = model.transform(assembler.transform(user_features(ew, [month], until_end=True))).select(
         "dataset",
         USER,
-        F.col("period").alias("scored_period"),
+        F.lit(last).alias("scored_period"),
         vector_to_array("probability")[1].alias("propensity"),
     )
     return ew.tag(scored)

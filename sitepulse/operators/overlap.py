@@ -21,7 +21,7 @@ def cross_site_audience_overlap(ew: EventWindow) -> DataFrame:
     mask holds both; no per-user or per-group pairs are ever produced. The
     dataset index is registry-sized and collected to build the expressions.
     """
-    datasets = sorted(r[0] for r in site_entries(ew.registry).select("dataset").distinct().collect())
+    datasets = sorted(r[0] for r in site_entries(ew.registry).where("dataset is not null").select("dataset").distinct().collect())
     n = len(datasets)
     spark = ew.raw_events.sparkSession
     if n < 2:

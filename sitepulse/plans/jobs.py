@@ -47,8 +47,8 @@ COMPARISON_OUTPUTS = (
 
 
 def default_output_root(spark: SparkSession) -> str:
-    """`sitepulse.output.dir` if set, else a fresh folder under the shared checkpoint folder."""
-    configured = spark.conf.get("sitepulse.output.dir", None)
+    """`spark.sitepulse.output.dir` if set, else a fresh folder under the shared checkpoint folder."""
+    configured = spark.conf.get("spark.sitepulse.output.dir", None)
     if configured:
         return configured
     return os.path.join(checkpoint_dir(spark), "sitepulse-output", uuid.uuid4().hex)

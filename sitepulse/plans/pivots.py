@@ -36,16 +36,16 @@ def _pivot(cells: DataFrame, keys: list[str], periods: list[str]) -> DataFrame:
 
 
 def cvr_pivot(cvr_df: DataFrame) -> DataFrame:
-    """One row per site name (sorted), one column per period, formatted CVR."""
+    """One row per entry (sorted by name, then list position), one column per period, formatted CVR."""
     periods = period_axis(cvr_df)
-    cells = cvr_df.select("dataset_name", "period", percent_zero(F.col("cvr")).alias("cell"))
-    out = _pivot(cells, ["dataset_name"], periods)
-    rn = F.row_number().over(Window.orderBy("dataset_name"))
+    cells = cvr_df.select("dataset_name", "list_position", "period", percent_zero(F.col("cvr")).alias("cell"))
+    out = _pivot(cells, ["dataset_name", "list_position"], periods)
+    rn = F.row_number().over(Window.orderBy("dataset_name", "list_position"))
     return out.select(rn.cast("int").alias("row_no"), "dataset_name", *periods)
 
 
 def funnel_pivot(funnel_df: DataFrame) -> DataFrame:
-    """(metric, site name) rows by period: visitors, overall CVR, then the four step rates."""
+    """(metric, entry) rows by period, entries sorted by name and list position: visitors, overall CVR, then the four step rates."""
     periods = period_axis(funnel_df)
     overall = F.try_divide(F.col("completion_users").cast("double"), F.col("first_visit_users").cast("double"))
     parts = []
@@ -56,10 +56,10 @@ def funnel_pivot(funnel_df: DataFrame) -> DataFrame:
             cell = percent_zero(overall if col is None else F.col(col))
         parts.append(
             funnel_df.select(
-                F.lit(i).alias("metric_no"), F.lit(label).alias("metric"), "dataset_name", "period", cell.alias("cell")
+                F.lit(i).alias("metric_no"), F.lit(label).alias("metric"), "dataset_name", "list_position", "period", cell.alias("cell")
             )
         )
     cells = reduce(DataFrame.unionByName, parts)
-    out = _pivot(cells, ["metric_no", "metric", "dataset_name"], periods)
-    rn = F.row_number().over(Window.orderBy("metric_no", "dataset_name"))
+    out = _pivot(cells, ["metric_no", "metric", "dataset_name", "list_position"], periods)
+    rn = F.row_number().over(Window.orderBy("metric_no", "dataset_name", "list_position"))
     return out.select(rn.cast("int").alias("row_no"), "metric", "dataset_name", *periods)

@@ -48,6 +48,12 @@ def _latest(log: DataFrame, keys: list[str]) -> DataFrame:
     return log.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r", "batch")
 
 
+def _read_log(spark: SparkSession, path: str, counts: list[str]) -> DataFrame:
+    """An update log of counts per dataset and period; a stream without rows leaves it empty."""
+    columns = ", ".join(f"`{c}` long" for c in counts)
+    return spark.read.schema(f"dataset string, period string, {columns}, batch long").parquet(path)
+
+
 def _start(df: DataFrame, mode: str, checkpoint: str, sink, available_now: bool, name: str) -> StreamingQuery:
     w = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(sink).queryName(name)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
@@ -81,7 +87,7 @@ def start_streaming_cvr(
 
 
 def read_streaming_cvr(spark: SparkSession, out_dir: str, registry: DataFrame) -> DataFrame:
-    df = _latest(spark.read.parquet(os.path.join(out_dir, "cvr_log")), ["dataset", "period"])
+    df = _latest(_read_log(spark, os.path.join(out_dir, "cvr_log"), ["active_users", "purchase_users"]), ["dataset", "period"])
     df = df.withColumn("cvr", F.try_divide(F.col("purchase_users").cast("double"), F.col("active_users").cast("double")))
     return attach_entries(df, registry)
 
@@ -111,8 +117,8 @@ def start_streaming_funnel(
 
 def read_streaming_funnel(spark: SparkSession, out_dir: str, registry: DataFrame, config: AnalysisConfig | None = None) -> DataFrame:
     cfg = config or AnalysisConfig()
-    df = _latest(spark.read.parquet(os.path.join(out_dir, "funnel_log")), ["dataset", "period"])
     counts = [c for _, c, _ in cfg.funnel_stages]
+    df = _latest(_read_log(spark, os.path.join(out_dir, "funnel_log"), counts), ["dataset", "period"])
     df = df.select("dataset", "period", *[F.col(c).cast("long").alias(c) for c in counts])
     for rate, (prev, cur) in zip(STEP_RATE_COLUMNS, zip(counts, counts[1:])):
         df = df.withColumn(rate, F.try_divide(F.col(cur).cast("double"), F.col(prev).cast("double")))

@@ -52,28 +52,30 @@ def test_approx_top_pages_error_bounds(spark, sf001):
                 assert path in g
 
 
-def test_forecast_matches_least_squares(spark, sf001):
-    monthly = tables.cvr(spark, sf001).where(F.col("period").between("2024-04", "2025-02")).collect()
-    hist = {}
-    for r in monthly:
-        hist.setdefault(r.list_position, []).append((int(r.period[:4]) * 12 + int(r.period[5:]) - 1, r.active_users))
-    target = 2025 * 12 + 2
-    fc = {r.list_position: r for r in tables.conversion_forecast(spark, sf001).collect()}
-    for pos, pts in hist.items():
-        r = fc[pos]
-        assert r.forecast_period == "2025-03"
-        if len(pts) >= 3:
-            xs, ys = np.array([p[0] for p in pts], float), np.array([p[1] for p in pts], float)
-            slope, icept = np.polyfit(xs, ys, 1)
-            assert r.active_users_forecast == pytest.approx(max(icept + slope * target, 0.0), rel=1e-6, abs=1e-6)
+def test_forecast_covers_every_site_by_one_formula(spark, sf001):
+    import calendar
 
+    history = {}
+    for r in tables.cvr(spark, sf001).collect():
+        year, month = int(r.period[:4]), int(r.period[5:])
+        days = calendar.monthrange(year, month)[1]
+        covered = {"2024-03": days - 14, "2025-03": 15}.get(r.period, days)
+        history.setdefault(r.list_position, []).append((year * 12 + month - 1, r.active_users * days / covered))
+    forecast = {r.list_position: r for r in tables.conversion_forecast(spark, sf001).collect()}
+    assert set(forecast) == set(history)
+    for position, points in history.items():
+        x, y = np.array(points, float).T
+        spread = ((x - x.mean()) ** 2).sum()
+        slope = ((x - x.mean()) * (y - y.mean())).sum() / spread if spread else 0.0
+        expected = y.mean() + spread / (spread + 10) * slope * (2025 * 12 + 2 - x.mean())
+        assert forecast[position].forecast_period == "2025-03"
+        assert forecast[position].active_users_forecast == pytest.approx(max(expected, 0.0))
 
-def test_propensity_scores_every_recent_user_once(spark, sf001):
-    scores = tables.purchase_propensity(spark, sf001)
-    rows = scores.collect()
+
+def test_propensity_scores_every_window_user_once(spark, sf001):
+    rows = tables.purchase_propensity(spark, sf001).collect()
     assert rows and all(0.0 <= r.propensity <= 1.0 for r in rows)
-    assert len({(r.list_position, r.user_pseudo_id) for r in rows}) == len(rows)
-    assert {r.scored_period for r in rows} == {"2025-02"}
+    assert len({(r.list_position, r.user_pseudo_id) for r in rows}) == len(rows) == tables.first_touch(spark, sf001).count()
 
 
 def test_propensity_ranks_held_out_buyers_above_others(spark):
