@@ -31,6 +31,9 @@ SHINGLE_WORDS = 5
 BANDS, BAND_ROWS = 20, 5
 # Candidate ids are broadcast to the scan of the texts up to this many (8 bytes each), and shuffled beyond it.
 CANDIDATE_ROWS = 2_000_000
+# Signatures are drawn for this many documents, or documents with this many shingles, at once.
+SIGNED_SETS, SIGNED_ITEMS = 256, 200_000
+SIGNED = ["doc_id", "set_a", "set_b", "bands"]
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -54,61 +57,84 @@ def _uniform(x: np.ndarray) -> np.ndarray:
     return ((x >> np.uint64(11)).astype(np.float64) + 0.5) / (1 << 53)
 
 
-def dart_signature(items: np.ndarray, weights: np.ndarray, size: int = BANDS * BAND_ROWS) -> np.ndarray:
-    """Earliest dart on each of `size` coordinates for a weighted set (weights > 0).
+def dart_signatures(items: np.ndarray, weights: np.ndarray, bounds: np.ndarray, size: int = BANDS * BAND_ROWS) -> np.ndarray:
+    """Earliest dart on each of `size` coordinates for several weighted sets (weights > 0), one row per set.
 
-    An item's region is cut into cells of weight 1. In each cell, darts arrive
-    one after the other with exponential gaps in rank; a dart beyond the weight
-    in the item's last cell misses. Ranks are drawn up to a limit at which all
-    coordinates are very likely hit, and the limit doubles until they are.
+    Set i holds items[bounds[i]:bounds[i + 1]]; none is empty. An item's region
+    is cut into cells of weight 1. In each cell, darts arrive one after the other
+    with exponential gaps in rank; a dart beyond the weight in the item's last
+    cell misses. Ranks are drawn up to a limit at which all coordinates of a set
+    are very likely hit, and the limit doubles for the sets where they are not.
     """
     cells = np.ceil(weights).astype(np.int64)
     of = np.repeat(np.arange(len(items)), cells)
     cell = np.arange(len(of)) - np.repeat(np.cumsum(cells) - cells, cells)
     region = ta.mix64(items[of] + cell.astype(np.uint64) * _STEP)
     reach = (weights[of] - cell).clip(0, 1)
-    limit = size * (np.log(size) + 4) / weights.sum()
-    while True:
-        live, rank, state = np.arange(len(of)), np.zeros(len(of)), region
-        darts, ranks = [], []
+    owner = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))[of]
+    limit = size * (np.log(size) + 4) / np.add.reduceat(weights, bounds[:-1])
+    signatures = np.zeros((len(limit), size), np.uint64)
+    open_sets = np.ones(len(limit), dtype=bool)
+    while open_sets.any():
+        live = np.flatnonzero(open_sets[owner])
+        rank, state = np.zeros(len(live)), region[live]
+        darts, ranks, owners = [], [], []
         while len(live):
             state = ta.mix64(state + _STEP)
             rank = rank - np.log(_uniform(state))
-            near = rank <= limit
+            near = rank <= limit[owner[live]]
             live, rank, state = live[near], rank[near], state[near]
             hit = _uniform(ta.mix64(state ^ _STEP)) < reach[live]
             darts.append(state[hit])
             ranks.append(rank[hit])
-        dart = np.concatenate(darts)
-        latest_first = np.argsort(-np.concatenate(ranks), kind="stable")
-        dart = dart[latest_first]
-        signature, found = np.zeros(size, np.uint64), np.zeros(size, dtype=bool)
-        coordinate = (ta.mix64(dart + np.uint64(1)) % np.uint64(size)).astype(np.int64)
-        signature[coordinate] = dart  # of several darts the last, so the earliest in rank, stays
-        found[coordinate] = True
-        if found.all():
-            return signature
-        limit *= 2
+            owners.append(owner[live[hit]])
+        dart, rank = np.concatenate(darts), np.concatenate(ranks)
+        place = np.concatenate(owners) * size + (ta.mix64(dart + np.uint64(1)) % np.uint64(size)).astype(np.int64)
+        earliest = np.full(signatures.size, np.inf)
+        np.minimum.at(earliest, place, rank)
+        first = rank == earliest[place]
+        signatures.reshape(-1)[place[first]] = dart[first]
+        open_sets &= ~np.isfinite(earliest.reshape(signatures.shape)).all(axis=1)
+        limit = limit * 2
+    return signatures
+
+
+def _keys(sets: list[tuple[np.ndarray, np.ndarray]], weighted: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Two fingerprints of each whole set, and its band keys."""
+    items, counts = (np.concatenate(x) for x in zip(*sets, strict=True))
+    bounds = np.cumsum([0, *(len(s[0]) for s in sets)])
+    weights = counts if weighted else np.ones(len(items), np.int64)
+    bands = np.arange(1, BANDS + 1, dtype=np.uint64) * _STEP
+    for row in np.moveaxis(dart_signatures(items, weights, bounds).reshape(-1, BANDS, BAND_ROWS), 2, 0):
+        bands = ta.mix64(bands + row)
+    one, two = (np.add.reduceat(ta.mix64(items + np.uint64(i)) * weights.astype(np.uint64), bounds[:-1]) for i in (1, 2))
+    return one.astype(np.int64), two.astype(np.int64), bands.astype(np.int64)
 
 
 def _signer(weighted: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    turn = np.arange(1, BANDS + 1, dtype=np.uint64) * _STEP
+    def signed(ids: list[int], sets: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        one, two, bands = _keys(sets, weighted)
+        listed = pa.ListArray.from_arrays(pa.array(np.arange(len(ids) + 1) * BANDS, pa.int32()), pa.array(bands.reshape(-1)))
+        return pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(one), pa.array(two), listed], SIGNED)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out: list[tuple] = []
-            for items, counts in shingles(batch.column("text")):
+            ids, sets, wordless, held = [], [], [], 0
+            for doc, (items, counts) in zip(batch.column("doc_id").to_pylist(), shingles(batch.column("text")), strict=True):
                 if not len(items):
-                    out.append((None, None, None))
+                    wordless.append(doc)
                     continue
-                weights = counts if weighted else np.ones(len(items), np.int64)
-                keys = turn.copy()
-                for column in dart_signature(items, weights).reshape(BANDS, BAND_ROWS).T:
-                    keys = ta.mix64(keys + column)
-                whole = [int((ta.mix64(items + np.uint64(i)) * weights.astype(np.uint64)).sum().astype(np.int64)) for i in (1, 2)]
-                out.append((*whole, keys.astype(np.int64)))
-            columns = [pa.array([r[i] for r in out], k) for i, k in enumerate((pa.int64(), pa.int64(), pa.list_(pa.int64())))]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], ["doc_id", "set_a", "set_b", "bands"])
+                ids.append(doc)
+                sets.append((items, counts))
+                held += len(items)
+                if len(ids) == SIGNED_SETS or held >= SIGNED_ITEMS:
+                    yield signed(ids, sets)
+                    ids, sets, held = [], [], 0
+            if ids:
+                yield signed(ids, sets)
+            if wordless:
+                empty = [pa.nulls(len(wordless), kind) for kind in (pa.int64(), pa.int64(), pa.list_(pa.int64()))]
+                yield pa.RecordBatch.from_arrays([pa.array(wordless, pa.int64()), *empty], SIGNED)
 
     return rows
 

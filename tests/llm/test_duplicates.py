@@ -8,7 +8,7 @@ import pytest
 
 from sitepulse.llm.exact_dedup import exact_duplicates
 from sitepulse.llm.fingerprints import decode_gaps, encode_gaps
-from sitepulse.llm.near_dedup import components, dart_signature, near_duplicates
+from sitepulse.llm.near_dedup import components, dart_signatures, near_duplicates
 from sitepulse.llm.repeats import remove_repeats
 
 SCHEMA = "doc_id long, text string, source string, kept int, block int, digest string"
@@ -52,10 +52,20 @@ def test_empty_tables(spark):
 def test_signature_estimates_weighted_similarity():
     items = np.arange(1, 6, dtype=np.uint64) * np.uint64(10**15)
     a, b = np.array([3.0, 1.5, 2.0, 4.0, 0.25]), np.array([1.0, 1.5, 3.0, 2.0, 0.75])
-    same = [(dart_signature(items + np.uint64(i), a) == dart_signature(items + np.uint64(i), b)).mean() for i in range(100)]
+    same = [np.equal(*dart_signatures(np.tile(items + np.uint64(i), 2), np.concatenate([a, b]), np.array([0, len(items), 2 * len(items)]))).mean() for i in range(100)]
     assert abs(np.mean(same) - np.minimum(a, b).sum() / np.maximum(a, b).sum()) < 0.03
 
 
+def test_signatures_do_not_depend_on_the_sets_drawn_with_them():
+    sizes = [1, 3, 400, 2]
+    bounds = np.cumsum([0, *sizes])
+    items = np.random.default_rng(5).integers(0, 1 << 63, bounds[-1]).astype(np.uint64)
+    weights = np.random.default_rng(6).integers(1, 4, bounds[-1])
+    together = dart_signatures(items, weights, bounds)
+    for i, (a, b) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)):
+        assert (together[i] == dart_signatures(items[a:b], weights[a:b], np.array([0, b - a]))[0]).all()
+
+
 def test_components_of_a_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(1, 9)] + [(90, 80), (7, 7)], "a long, b long")
     roots = {r.node: r.root for r in components(edges).collect()}
