@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -44,23 +42,13 @@ def user_profile(ew: EventWindow) -> DataFrame:
 
 
 def breakdown(profile: DataFrame, types: tuple[tuple[str, str], ...]) -> DataFrame:
-    """Stack the chosen attributes into (demographic_type, demographic_value) and aggregate.
+    """Turn each profile into one row per chosen attribute (demographic_type, demographic_value) and aggregate.
 
     total_users counts distinct non-null users; purchase_users sums the flag,
     the NULL user included; shares are within (dataset, period, type).
     """
-    parts = [
-        profile.select(
-            "dataset",
-            "period",
-            USER,
-            "has_purchase",
-            F.lit(t).alias("demographic_type"),
-            F.col(c).alias("demographic_value"),
-        )
-        for t, c in types
-    ]
-    stacked = reduce(DataFrame.unionByName, parts).where(F.col("demographic_value").isNotNull())
+    pairs = F.array(*[F.struct(F.lit(t).alias("demographic_type"), F.col(c).alias("demographic_value")) for t, c in types])
+    stacked = profile.select("dataset", "period", USER, "has_purchase", F.inline(pairs)).where(F.col("demographic_value").isNotNull())
     out = stacked.groupBy("dataset", "period", "demographic_type", "demographic_value").agg(
         F.count(USER).alias("total_users"),
         F.sum("has_purchase").cast("long").alias("purchase_users"),

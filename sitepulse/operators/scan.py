@@ -11,7 +11,7 @@ from sitepulse.config import AnalysisConfig, ReportWindow
 from sitepulse.functions.params import param_value
 from sitepulse.functions.periods import event_day, month_label, quarter_label, with_period
 from sitepulse.schema import ENTRY_COLUMNS, EVENT_COLUMNS
-from sitepulse.session import fits_broadcast
+from sitepulse.session import fits_broadcast, reliable_checkpoint
 from sitepulse.sources.events import read_events, window_rows
 from sitepulse.sources.registry import read_registry, site_entries
 
@@ -117,6 +117,11 @@ class EventWindow:
             aggs.append(F.max(F.when(name.isin(*names), 1).otherwise(0)).alias(f"stage_{number}"))
         return self.events.groupBy("dataset", "period", USER).agg(*aggs)
 
+    def materialise_activity(self) -> "EventWindow":
+        """Compute `activity` once for several metrics, instead of one pass over the events for each."""
+        self.activity = reliable_checkpoint(self.activity)
+        return self
+
 
 def multi_dataset_scan(ew: EventWindow) -> DataFrame:
     """Window events of every enabled entry, tagged with its name and description.

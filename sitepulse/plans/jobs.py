@@ -20,7 +20,7 @@ from sitepulse.config import PERIOD_MONTH, AnalysisConfig, trailing_window
 from sitepulse.operators import conversion, demographics, funnel, traffic, trends
 from sitepulse.operators.scan import EventWindow, NoSiteDataError
 from sitepulse.plans import pivots, reports, sinks
-from sitepulse.session import checkpoint_dir, reliable_checkpoint
+from sitepulse.session import checkpoint_dir
 
 log = logging.getLogger(__name__)
 
@@ -75,10 +75,6 @@ def check_coverage(ew: EventWindow) -> None:
         raise NoSiteDataError("no enabled site has rows in the reporting window")
 
 
-def _share_user_tables(ew: EventWindow) -> None:
-    ew.activity = reliable_checkpoint(ew.activity)
-
-
 def _result(spark: SparkSession, rows: list[tuple[str, int]]) -> DataFrame:
     return spark.createDataFrame(rows, "output_name string, rows long")
 
@@ -86,7 +82,7 @@ def _result(spark: SparkSession, rows: list[tuple[str, int]]) -> DataFrame:
 def periodic_reports(ew: EventWindow, out_root: str) -> DataFrame:
     """Write the eight outputs of a monthly or quarterly run; return (output_name, rows)."""
     spark = ew.raw_events.sparkSession
-    _share_user_tables(ew)
+    ew.materialise_activity()
     check_coverage(ew)
     cvr = conversion.cvr(ew)
     no_ads = conversion.cvr_excluding_ads(ew)
@@ -108,7 +104,7 @@ def periodic_reports(ew: EventWindow, out_root: str) -> DataFrame:
 def comparison_reports(ew: EventWindow, out_root: str, per_site: bool = False) -> DataFrame:
     """Write the five cross-site comparison outputs (plus per-site outputs when asked)."""
     spark = ew.raw_events.sparkSession
-    _share_user_tables(ew)
+    ew.materialise_activity()
     check_coverage(ew)
     cvr = conversion.cvr(ew)
     no_ads = conversion.cvr_excluding_ads(ew)
@@ -129,6 +125,7 @@ def comparison_reports(ew: EventWindow, out_root: str, per_site: bool = False) -
 
 def per_dataset_sink(ew: EventWindow, out_root: str) -> DataFrame:
     """Write each site's CVR and funnel outputs, leaving sites absent from the results untouched."""
+    ew.materialise_activity()
     return sinks.write_per_site(conversion.cvr(ew), funnel.funnel(ew), out_root)
 
 

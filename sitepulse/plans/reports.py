@@ -14,19 +14,23 @@ from pyspark.sql import functions as F
 from sitepulse.config import STEP_RATE_COLUMNS
 from sitepulse.functions.format import change_text, percent_blank, percent_zero
 from sitepulse.operators.trends import rank_by_display
+from sitepulse.session import bounded_broadcast, reliable_checkpoint
 
 
 def with_row_numbers(df: DataFrame, order_within: list[Column], site: str = "list_position", span: int = 1) -> DataFrame:
     """Add `_seq` = 1-based position of each row in (site, order_within) order, times `span`.
 
     Offsets come from a per-site count (one row per site), cumulated over the
-    sites; rows are then numbered within their own site.
+    sites; rows are then numbered within their own site. The metric table is
+    read for both, so it is materialised first instead of computed twice from
+    the events.
     """
+    df = reliable_checkpoint(df)
     counts = df.groupBy(site).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy(site).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(site, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     within = F.row_number().over(Window.partitionBy(site).orderBy(*order_within))
-    out = df.join(F.broadcast(offsets), site).withColumn("_seq", (F.col("_offset") + within - F.lit(1)) * F.lit(span))
+    out = df.join(bounded_broadcast(offsets), site).withColumn("_seq", (F.col("_offset") + within - F.lit(1)) * F.lit(span))
     return out.drop("_offset")
 
 

@@ -146,7 +146,7 @@ def funnel_event_filter(spark: SparkSession, tables_dir: str, **kw) -> DataFrame
 
 
 def cvr_change(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
-    ew = event_window(spark, tables_dir, **kw)
+    ew = event_window(spark, tables_dir, **kw).materialise_activity()
     return trends.cvr_change(conversion.cvr(ew), conversion.cvr_excluding_ads(ew))
 
 
@@ -165,12 +165,12 @@ def cvr_leaderboard(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
 
 
 def comparison_summary(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
-    ew = event_window(spark, tables_dir, **kw)
+    ew = event_window(spark, tables_dir, **kw).materialise_activity()
     return trends.comparison_summary(conversion.cvr(ew), funnel.funnel(ew))
 
 
 def site_period_scorecard(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
-    ew = event_window(spark, tables_dir, **kw)
+    ew = event_window(spark, tables_dir, **kw).materialise_activity()
     return trends.site_period_scorecard(
         conversion.cvr(ew), conversion.cvr_excluding_ads(ew), funnel.funnel(ew), traffic.traffic_sources(ew)
     )
@@ -188,7 +188,7 @@ def _written(df: DataFrame, name: str, out_root: str | None) -> DataFrame:
 
 
 def report_cvr(spark: SparkSession, tables_dir: str, out_root: str | None = None, **kw) -> DataFrame:
-    ew = event_window(spark, tables_dir, **kw)
+    ew = event_window(spark, tables_dir, **kw).materialise_activity()
     c = conversion.cvr(ew)
     report = reports.report_cvr(c, trends.cvr_change(c, conversion.cvr_excluding_ads(ew)))
     return _written(report, "report_cvr", out_root)
@@ -216,7 +216,7 @@ def report_performance(spark: SparkSession, tables_dir: str, out_root: str | Non
 
 
 def report_compare_cvr(spark: SparkSession, tables_dir: str, out_root: str | None = None, **kw) -> DataFrame:
-    ew = event_window(spark, tables_dir, **kw)
+    ew = event_window(spark, tables_dir, **kw).materialise_activity()
     report = reports.report_compare_cvr(conversion.cvr(ew), conversion.cvr_excluding_ads(ew))
     return _written(report, "report_compare_cvr", out_root)
 
@@ -227,7 +227,7 @@ def report_compare_funnel(spark: SparkSession, tables_dir: str, out_root: str |
 
 
 def report_compare_summary(spark: SparkSession, tables_dir: str, out_root: str | None = None, **kw) -> DataFrame:
-    ew = event_window(spark, tables_dir, **kw)
+    ew = event_window(spark, tables_dir, **kw).materialise_activity()
     report = reports.report_compare_summary(trends.comparison_summary(conversion.cvr(ew), funnel.funnel(ew)))
     return _written(report, "report_compare_summary", out_root)
 

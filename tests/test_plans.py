@@ -75,3 +75,11 @@ def test_user_grain_aggregation_is_hash_based(spark, sf001):
 def test_registry_is_broadcast(spark, sf001):
     plan = _plan(tables.cvr(spark, sf001))
     assert "BroadcastHashJoin" in plan
+
+
+@pytest.mark.parametrize("name, scans", [("demographics_table", 1), ("cvr_change", 1), ("comparison_summary", 0), ("site_period_scorecard", 2)])
+def test_events_are_read_once_per_need(spark, sf001, name, scans):
+    """Scans left in the plan; the user activity that several metrics share is already materialised."""
+    plan = _plan(getattr(tables, name)(spark, sf001)).split("== Initial Plan ==")[0]
+    reads = [line for line in plan.splitlines() if "FileScan" in line and "ga_events" in line]
+    assert len(reads) == scans
