@@ -39,8 +39,8 @@ def output_path(root: str, name: str) -> str:
 def write_output(df: DataFrame, root: str, name: str, fmt: str = "parquet") -> int:
     """Replace output `name` under `root` with df and return its data row count.
 
-    Spark's commit protocol makes the replacement all-or-nothing per output,
-    so a stopped run followed by a rerun leaves the same content.
+    The old output is removed before the new one is committed: after a stopped
+    run the output may be missing until a rerun, which leaves the same content.
     """
     path = output_path(root, name)
     writer = df.write.mode("overwrite")
