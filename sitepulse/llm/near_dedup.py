@@ -10,16 +10,20 @@ Candidates of a band are not paired with each other. A few of them are compared
 with the rest; what turns out to be linked becomes one class, and only documents
 of different classes that no compared document has met go on to the next round.
 So no link between candidates is lost and a band of n similar documents costs
-about n comparisons.
+about n comparisons. Pairs are also left out when counts of their shingles show
+that they cannot be similar enough, which spares a large group of edits that are
+often just below the similarity from meeting each other.
 """
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitepulse.llm import textarrays as ta
@@ -33,6 +37,8 @@ BANDS, BAND_ROWS = 20, 5
 CANDIDATE_ROWS = 2_000_000
 # Signatures are drawn for this many documents, or documents with this many shingles, at once.
 SIGNED_SETS, SIGNED_ITEMS = 256, 200_000
+# Shingles are also counted in this many parts, by hash; the counts bound what two documents can share.
+PARTS = 16
 SIGNED = ["doc_id", "set_a", "set_b", "bands"]
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -139,14 +145,19 @@ def _signer(weighted: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.
     return rows
 
 
-def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each text's shingles with their counts, sorted, as 32-bit integers."""
-    for batch in batches:
-        packed = []
-        for items, counts in shingles(batch.column("text")):
-            short = (items >> np.uint64(32)).astype("<u4")  # sorted, as the hashes are
-            packed.append(np.concatenate([short, counts.astype("<u4")]).tobytes())
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(packed, pa.binary())], ["doc_id", "shingles"])
+def _packer(weighted: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Each text's shingles with their counts, sorted, as 32-bit integers, and their weight in each part."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            packed, parts = [], []
+            for items, counts in shingles(batch.column("text")):
+                short = (items >> np.uint64(32)).astype("<u4")  # sorted, as the hashes are
+                packed.append(np.concatenate([short, counts.astype("<u4")]).tobytes())
+                parts.append(np.bincount(short % PARTS, counts if weighted else None, PARTS).astype(np.int64))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(packed, pa.binary()), pa.array(parts, pa.list_(pa.int64()))], ["doc_id", "shingles", "parts"])
+
+    return rows
 
 
 def jaccard(a: bytes, b: bytes, weighted: bool) -> float:
@@ -188,20 +199,62 @@ def components(edges: DataFrame) -> DataFrame:
     return roots
 
 
+def _unpacked(weighted: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc, packed in zip(batch.column("doc").to_pylist(), batch.column("shingles").to_pylist(), strict=True):
+                items, counts = np.frombuffer(packed, "<u4").reshape(2, -1).astype(np.int64)
+                weights = counts if weighted else np.ones_like(counts)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(items), doc)), pa.array(items), pa.array(weights)], ["doc", "shingle", "weight"])
+
+    return rows
+
+
+def _total(values: Callable[[int], Column]) -> Column:
+    return reduce(operator.add, (values(i) for i in range(PARTS)))
+
+
+def _with_common(waiting: DataFrame, sets: DataFrame, weighted: bool) -> DataFrame:
+    """Count in `parts` only shingles that another waiting document holds, too."""
+    held = sets.join(waiting.select("doc").distinct(), sets.doc_id == F.col("doc"), "left_semi").withColumnRenamed("doc_id", "doc")
+    items = held.select("doc", "shingles").mapInArrow(_unpacked(weighted), "doc long, shingle long, weight long")
+    holders = items.groupBy("shingle").agg(F.min("doc").alias("doc"), F.max("doc").alias("last"), F.sum("weight").alias("weight"))
+    part = lambda i: F.sum(F.when(F.col("shingle") % PARTS == i, F.col("weight")).otherwise(0))
+    lone = holders.where("doc = last").groupBy("doc").agg(F.array(*[part(i) for i in range(PARTS)]).alias("lone"))
+    common = F.array(*[F.col("parts")[i] - F.coalesce(F.col("lone")[i], F.lit(0)) for i in range(PARTS)])
+    return waiting.drop("parts").join(held.join(lone, "doc", "left").select("doc", common.alias("parts")), "doc")
+
+
+def _may_link(similarity: float) -> Column:
+    """Whether a pair can be similar enough: in no part it shares more than the smaller count.
+
+    Where many edits of one text stay just below the similarity, this tells most pairs apart unseen.
+    """
+    needed = (F.col("size") + F.col("other_size")) * (similarity / (1 + similarity))
+    return _total(lambda i: F.least(F.col("parts")[i], F.col("other_parts")[i])) >= needed - 1e-6
+
+
 def _classes(bands: DataFrame, sets: DataFrame, similarity: float, weighted: bool) -> DataFrame:
-    """Link the documents of each band (band, doc) and return doc and class for all of them."""
-    classes = stored(bands.select("doc").distinct().withColumn("class", F.col("doc")))
-    waiting = bands.withColumn("class", F.col("doc"))
+    """Link the documents of each band (band, doc, n) and return doc and class for all of them."""
+    # The document that shares the largest bands is likely the middle of its group, and is compared first.
+    ties = bands.groupBy("doc").agg(F.sum("n").alias("ties"))
+    classes = stored(ties.select("doc", F.col("doc").alias("class")))
+    waiting = bands.select("band", "doc").join(ties, "doc").join(sets.select(F.col("doc_id").alias("doc"), "parts"), "doc")
+    waiting = waiting.withColumn("class", F.col("doc")).withColumn("size", _total(lambda i: F.col("parts")[i]))
     more = 0  # documents that are compared with their whole band in one round, besides the first
     while True:
-        facts = waiting.groupBy("band").agg(F.min("doc").alias("first"), F.count(F.lit(1)).alias("n"), F.min("class").alias("low"), F.max("class").alias("high"))
-        waiting = stored(waiting.join(facts.where("low <> high").drop("low", "high"), "band"))
+        counts = waiting.groupBy("band", "class").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct(-F.col("ties"), "doc")).alias("head"))
+        facts = counts.groupBy("band").agg(F.min("head").alias("head"), F.max(F.struct("n", "class")).alias("main"), F.sum("n").alias("n"))
+        facts = facts.where("n > main.n").select("band", F.col("head.doc").alias("first"), F.col("main.class").alias("main"), (F.col("n") - F.col("main.n")).alias("outside"))
+        waiting = stored(waiting.join(facts, "band"))
         if waiting.isEmpty():
             return classes
+        # Once all documents outside the band's largest class are compared, no pair of classes is left.
         draw = F.pmod(F.xxhash64("doc", F.lit(more)), F.lit(1 << 20)) / (1 << 20)
-        chosen = (F.col("doc") == F.col("first")) | (draw < F.lit(more) / F.col("n"))
-        others = waiting.select("band", F.col("doc").alias("b"), F.col("class").alias("other"))
-        pairs = waiting.where(chosen).join(others, "band").where("class <> other").select(F.col("doc").alias("a"), "b").distinct()
+        chosen = (F.col("doc") == F.col("first")) | ((F.col("class") != F.col("main")) & (draw < F.lit(more) / F.col("outside")))
+        others = waiting.select("band", F.col("doc").alias("b"), F.col("class").alias("other"), F.col("size").alias("other_size"), F.col("parts").alias("other_parts"))
+        met = waiting.where(chosen).join(others.withColumnRenamed("band", "in_band"), (F.col("band") == F.col("in_band")) & (F.col("class") != F.col("other")) & _may_link(similarity))
+        pairs = met.select(F.least("doc", "b").alias("a"), F.greatest("doc", "b").alias("b")).distinct()
         compared = pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left_set")), "a").join(
             sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("right_set")), "b"
         )
@@ -210,8 +263,12 @@ def _classes(bands: DataFrame, sets: DataFrame, similarity: float, weighted: boo
         joined = components(links.join(of("a", "x"), "a").join(of("b", "y"), "b").select(F.col("x").alias("a"), F.col("y").alias("b")).distinct())
         renamed = lambda rows: rows.join(joined, rows["class"] == joined.node, "left").withColumn("class", F.coalesce("root", "class")).drop("node", "root")
         classes = stored(renamed(classes))
-        waiting = renamed(waiting.where(~chosen).select("band", "doc", "class"))
-        more = 2 * more + 1
+        waiting = renamed(waiting.where(~chosen).drop("first", "main", "outside"))
+        if not more:
+            mixed = waiting.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low <> high")
+            waiting = stored(waiting.join(mixed.select("band"), "band", "left_semi"))
+            waiting = _with_common(waiting, sets, weighted).where(_total(lambda i: F.col("parts")[i]) >= similarity * F.col("size") - 1e-6)
+        more = 4 * more + 4
 
 
 def near_duplicates(docs: DataFrame, similarity: float = 0.8, weighted: bool = False) -> DataFrame:
@@ -233,10 +290,10 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, weighted: bool = F
     equal = signed.where("set_a is not null").groupBy("set_a", "set_b").agg(F.min(F.struct("doc_id", "bands")).alias("first"))
     distinct = stored(equal.select("set_a", "set_b", F.col("first.doc_id").alias("doc"), "first.bands"))
     exploded = distinct.select("doc", F.explode("bands").alias("band")).distinct()
-    shared = exploded.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band")
-    bands = stored(exploded.join(shared, "band").select("band", "doc"))
+    shared = exploded.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    bands = stored(exploded.join(shared, "band").select("band", "doc", "n"))
     candidates = bounded_broadcast(bands.select(F.col("doc").alias("doc_id")).distinct(), CANDIDATE_ROWS)
-    sets = stored(docs.join(candidates, "doc_id", "left_semi").mapInArrow(_sets, "doc_id long, shingles binary").dropDuplicates(["doc_id"]))
+    sets = stored(docs.join(candidates, "doc_id", "left_semi").mapInArrow(_packer(weighted), "doc_id long, shingles binary, parts array<long>").dropDuplicates(["doc_id"]))
     classes = _classes(bands, sets, similarity, weighted)
     placed = signed.select("doc_id", "set_a", "set_b").join(distinct.select("set_a", "set_b", "doc"), ["set_a", "set_b"], "left").join(classes, "doc", "left")
     placed = placed.select("doc_id", F.coalesce("class", "doc", "doc_id").alias("class_id"))

@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -72,6 +73,35 @@ def test_components_of_a_chain(spark):
     assert all(roots[i] == 1 for i in range(1, 10)) and roots[90] == roots[80] == 80
 
 
+@pytest.mark.parametrize("weighted", [False, True])
+def test_many_edits_of_one_text_lose_no_link(spark, weighted):
+    """Most pairs of these edits are just below the similarity, and some edits have no partner."""
+    rng = random.Random(11)
+    base = prose(rng, 120).split() + ["again and again and again and again"]
+    texts = []
+    for _ in range(90):
+        words = list(base)
+        for place in rng.sample(range(120), rng.choice([1, 2, 2, 3, 3, 4])):
+            words[place] = rng.choice(["new", "other", "changed", prose(rng, 1)])
+        texts.append(" ".join(words))
+
+    def bag(text):
+        words = text.split()
+        grams = Counter(tuple(words[i : i + 5]) for i in range(len(words) - 4))
+        return grams if weighted else Counter(set(grams))
+
+    bags = [bag(t) for t in texts]
+    root = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            if (bags[i] & bags[j]).total() >= 0.8 * (bags[i] | bags[j]).total() and root[i] != root[j]:
+                low, high = sorted((root[i], root[j]))
+                root = [low if r == high else r for r in root]
+    got = {r.doc_id: r.class_id for r in near_duplicates(frame(spark, list(enumerate(texts))), weighted=weighted).collect()}
+    assert 1 < len(set(root)) < len(root)
+    assert [got[i] for i in range(len(texts))] == root
+
+
 def test_near_classes_match_all_pairs(spark):
     rng = random.Random(5)
     rows = []
