@@ -1,8 +1,8 @@
 """SentencePiece encoding with seeded merge-dropout, and lossless decoding.
 
 Byte-pair merges are taken from an agenda, best score first. A keyed hash of the
-seed, the document, the word and the candidate skips a share of the candidates,
-so words are cut differently from document to document while every run gives the
+seed, the document, the word's place in it and the candidate skips a share of the
+candidates, so a word is cut anew wherever it stands while every run gives the
 same ids. Decoding gives the original text back whatever was skipped.
 """
 
@@ -20,8 +20,6 @@ from pyspark.sql import functions as F
 from sitepulse.llm import textarrays as ta
 
 SPACE = "▁"  # stands for a blank inside pieces
-# A document follows one of so many dropout patterns, so that a frequent word is cut once per pattern and batch.
-PATTERNS = 4
 # Texts are encoded together up to this many characters; a longer text is encoded alone.
 GROUP_CHARACTERS = 4_000_000
 # Words longer than this are merged one by one instead of together with all others.
@@ -68,22 +66,28 @@ class PieceCodec:
         self.pairs = np.array(sorted(merges))
         self.merged = np.array([merges[c] for c in self.pairs.tolist()], np.int32)
 
-    def _offers(self, left: np.ndarray, right: np.ndarray, place: np.ndarray, key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Piece that each pair of symbols would give and its order; no order if there is none or its draw skips it."""
+    def _skips(self, key: np.ndarray, place: np.ndarray, piece: np.ndarray) -> np.ndarray:
+        """Whether the word with this key skips the merge that gives this piece at this place."""
+        return ta.mix64(key + (place.astype(np.uint64) << np.uint64(20)) + piece.astype(np.uint64)) >> np.uint64(40) < self.limit
+
+    def _offers(self, left: np.ndarray, right: np.ndarray, place: np.ndarray, key: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+        """Piece that each pair of symbols would give and its order; no order if there is none or its draw skips it.
+
+        Without a key nothing is skipped.
+        """
         code = np.where((left < self.size) & (right < self.size), left.astype(np.int64) * self.size + right, -1)
         at = np.minimum(np.searchsorted(self.pairs, code), len(self.pairs) - 1)
         piece = self.merged[at]
         open_ = self.pairs[at] == code
-        if self.limit:
-            draw = ta.mix64(key + (place.astype(np.uint64) << np.uint64(20)) + piece.astype(np.uint64)) >> np.uint64(40)
-            open_ &= draw >= self.limit
+        if key is not None:
+            open_ &= ~self._skips(key, place, piece)
         return piece, np.where(open_, self.order[piece], np.int32(_NONE))
 
-    def _merge_long(self, symbols: np.ndarray, key: np.uint64) -> np.ndarray:
+    def _merge_long(self, symbols: np.ndarray, key: np.ndarray | None) -> np.ndarray:
         """The agenda for one long word: pop the best candidate, merge it, offer its new neighbours."""
         symbols, n = symbols.copy(), len(symbols)
         after, before, span = np.arange(1, n + 1), np.arange(-1, n - 1), np.ones(n, np.int64)
-        pieces, orders = self._offers(symbols[:-1], symbols[1:], np.arange(n - 1), np.full(n - 1, key))
+        pieces, orders = self._offers(symbols[:-1], symbols[1:], np.arange(n - 1), key)
         found = np.flatnonzero(orders != _NONE)
         agenda = list(zip(orders[found].tolist(), found.tolist(), [2] * len(found), pieces[found].tolist(), strict=True))
         heapq.heapify(agenda)
@@ -96,24 +100,27 @@ class PieceCodec:
                 before[after[left]] = left
             for a, b in ((before[left], left), (left, after[left])):
                 if a >= 0 and b < n:
-                    (piece,), (order,) = self._offers(symbols[[a]], symbols[[b]], np.array([a]), np.array([key]))
+                    (piece,), (order,) = self._offers(symbols[[a]], symbols[[b]], np.array([a]), key)
                     if order != _NONE:
                         heapq.heappush(agenda, (int(order), int(a), int(span[a] + span[b]), int(piece)))
         return symbols[span > 0]
 
-    def _merge(self, symbols: np.ndarray, lengths: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Merge all words side by side, each by its own agenda; the symbols left and their number per word."""
+    def _merge(self, symbols: np.ndarray, lengths: np.ndarray, keys: np.ndarray | None, taken: list | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Merge all words side by side, each by its own agenda; the symbols left and their number per word.
+
+        The merges of words up to LONG_WORD are added to `taken` as arrays of word, place and piece.
+        """
         word = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
         place = _ragged(np.zeros(len(lengths), np.int64), lengths).astype(np.int32)
         long = np.flatnonzero(lengths > LONG_WORD)
         ends = np.cumsum(lengths)
-        done = [(np.full(len(m), w, np.int32), m) for w in long.tolist() for m in [self._merge_long(symbols[ends[w] - lengths[w] : ends[w]], keys[w])]]
+        done = [(np.full(len(m), w, np.int32), m) for w in long.tolist() for m in [self._merge_long(symbols[ends[w] - lengths[w] : ends[w]], None if keys is None else keys[w : w + 1])]]
         short = lengths[word] <= LONG_WORD
         symbols, word, place = symbols[short], word[short], place[short]
 
         def offers(at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             follows = np.minimum(at + 1, len(word) - 1)
-            pieces, orders = self._offers(symbols[at], symbols[follows], place[at], keys[word[at]])
+            pieces, orders = self._offers(symbols[at], symbols[follows], place[at], None if keys is None else keys[word[at]])
             return pieces, np.where((follows > at) & (word[follows] == word[at]), orders, np.int32(_NONE))
 
         piece, order = offers(np.arange(len(word)))
@@ -128,6 +135,8 @@ class PieceCodec:
             hits = np.flatnonzero(order == np.repeat(best, np.diff(first, append=len(word))))
             left = hits[np.flatnonzero(np.diff(word[hits], prepend=-1))]
             symbols[left] = piece[left]
+            if taken is not None:
+                taken.append((word[left], place[left], piece[left]))
             keep = np.ones(len(word), dtype=bool)
             keep[left + 1] = False
             moved = left - np.arange(len(left))
@@ -140,6 +149,20 @@ class PieceCodec:
         word, symbols = (np.concatenate(x) for x in zip(*done, strict=True))
         return symbols[np.argsort(word, kind="stable")], np.bincount(word, minlength=len(lengths))
 
+    def _departs(self, which: np.ndarray, keys: np.ndarray, taken: list[tuple[np.ndarray, np.ndarray, np.ndarray]], n: int) -> np.ndarray:
+        """Places whose draws skip a merge that their word takes without dropout; all others are cut as without it."""
+        if not taken:
+            return np.zeros(len(which), dtype=bool)
+        word, place, piece = (np.concatenate(x) for x in zip(*taken, strict=True))
+        order = np.argsort(word, kind="stable")
+        place, piece = place[order], piece[order]
+        merges = np.bincount(word, minlength=n)
+        at = _ragged((np.cumsum(merges) - merges)[which], merges[which])
+        of = np.repeat(np.arange(len(which)), merges[which])
+        departs = np.zeros(len(which), dtype=bool)
+        departs[of[self._skips(keys[of], place[at], piece[at])]] = True
+        return departs
+
     def _as_bytes(self, symbols: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Write characters without a piece as the pieces of their UTF-8 bytes."""
         odd = np.flatnonzero(symbols >= self.size)
@@ -175,11 +198,21 @@ class PieceCodec:
         starts = np.flatnonzero(begins)
         ends = np.append(starts[1:], len(text))
         of = np.searchsorted(bounds, starts, side="right") - 1
-        pattern = ta.mix64(keys.astype(np.uint64) + np.uint64(self.seed)) % np.uint64(PATTERNS) if self.limit else np.zeros(len(texts), np.uint64)
-        hashes = ta.mix64(ta.span_hashes(text, starts, ends, _CHAR_VALUES) + pattern[of] + np.uint64(self.seed << 8))
-        distinct, example, which = np.unique(hashes, return_index=True, return_inverse=True)
-        lengths = (ends - starts)[example]
-        symbols, counts = self._merge(self.characters[text[_ragged(starts[example], lengths)]], lengths, distinct)
+        merged = lambda at, *more: self._merge(self.characters[text[_ragged(starts[at], (ends - starts)[at])]], (ends - starts)[at], *more)
+        # Equal words are merged once without dropout; then every place that skips one of those merges is merged by itself.
+        shared = np.flatnonzero(ends - starts <= LONG_WORD) if self.limit else np.arange(len(starts))
+        _, example, same = np.unique(ta.span_hashes(text, starts[shared], ends[shared], _CHAR_VALUES), return_index=True, return_inverse=True)
+        taken: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+        symbols, counts = merged(shared[example], None, taken)
+        which = np.full(len(starts), -1)
+        which[shared] = same
+        if self.limit:
+            word_keys = ta.mix64(ta.mix64(ta.mix64(keys) + np.uint64(self.seed))[of] + (starts - bounds[of]).astype(np.uint64))
+            which[shared[self._departs(same, word_keys[shared], taken, len(example))]] = -1
+            own = np.flatnonzero(which < 0)
+            which[own] = len(counts) + np.arange(len(own))
+            own_symbols, own_counts = merged(own, word_keys[own])
+            symbols, counts = np.concatenate([symbols, own_symbols]), np.concatenate([counts, own_counts])
         symbols, counts = self._as_bytes(symbols, counts)
         ids = symbols.astype(np.int32)[_ragged((np.cumsum(counts) - counts)[which], counts[which])]
         return ids, np.bincount(of, weights=counts[which], minlength=len(texts)).astype(np.int64)

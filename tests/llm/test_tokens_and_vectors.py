@@ -39,6 +39,22 @@ def test_dropout_varies_repeats_and_is_lossless(model):
     assert any(len(a) != len(b) for a, b in zip(first, split(PieceCodec(model, 0.3, 2), texts), strict=True))
 
 
+def test_dropout_draws_anew_at_every_place(model):
+    codec = PieceCodec(model, 0.3, 1)
+    alone = split(codec, ["differently"] * 300)
+    assert len({i.tobytes() for i in alone}) > 8
+    (ids,) = split(codec, ["differently " * 300])
+    words = b"|".join(codec.bytes[i] for i in ids.tolist()).split(b"| d")
+    assert len(set(words)) > 8
+
+
+def test_shared_merges_equal_merging_every_place(model, monkeypatch):
+    texts = [*TEXTS, *["different documents cut the same words differently"] * 20]
+    shared = split(PieceCodec(model, 0.1, 1), texts)
+    monkeypatch.setattr(PieceCodec, "_departs", lambda self, which, *_: np.ones(len(which), dtype=bool))
+    assert [i.tolist() for i in split(PieceCodec(model, 0.1, 1), texts)] == [i.tolist() for i in shared]
+
+
 def test_encode_pieces(spark, model):
     docs = spark.createDataFrame([*enumerate([*TEXTS, None]), (None, "no id")], "doc_id long, text string").selectExpr("*", "1 as key", "2 as lossless")
     got = encode_pieces(docs, model).collect()
