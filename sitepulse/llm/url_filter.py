@@ -4,14 +4,15 @@ Policy rules name a host and a path prefix. URLs that a policy rule judges are
 the labelled data: frequent-pattern mining finds combinations of URL tokens that
 go with one verdict, rules below a support or confidence are pruned, and the
 rest judge the remaining URLs through an index from token to rules. DataFrame
-and Spark ML operations only.
+operations only.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +20,8 @@ from sitepulse.llm.stored import stored
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 VERDICTS = ("allow", "block")
+# Mined rules combine at most so many tokens.
+RULE_TOKENS = 7
 
 
 def host(url: Column) -> Column:
@@ -44,31 +47,62 @@ def policy_rule(rules: Sequence[tuple[str, str]]) -> tuple[Column, Column]:
     return rule, verdict
 
 
+def _named(kind: str, values: Column) -> Column:
+    """The values that are not empty as tokens of a kind."""
+    return F.transform(F.filter(values, lambda v: F.length(v) > 0), lambda v: F.concat(F.lit(kind + "="), v))
+
+
 def tokens() -> Column:
-    """At most seven tokens of a URL, one of each kind, so that token combinations stay bounded."""
+    """The distinct tokens of a URL: every host label, folder and query name, and what stands at telling places."""
     labels = F.split("host", r"\.")
     folders = F.split("path", "/")
     last = F.element_at(folders, -1)
+    query = F.regexp_extract("url", r"(?s)^[^?#]*\?([^#]*)", 1)
     found = {
-        "scheme": F.lower(F.regexp_extract("url", r"^([A-Za-z]+)://", 1)),
-        "top": F.element_at(labels, -1),
-        "first": F.element_at(labels, 1),
-        "folder": F.when(F.size(folders) > 2, F.get(folders, F.lit(1))),
-        "depth": F.least(F.size(folders), F.lit(9)).cast("string"),
-        "type": F.lower(F.regexp_extract(last, r"\.([A-Za-z]{1,5})$", 1)),
-        "query": F.regexp_extract("url", r"\?([^=&#]+)", 1),
+        "scheme": F.array(F.lower(F.regexp_extract("url", r"^([A-Za-z]+)://", 1))),
+        "top": F.array(F.element_at(labels, -1)),
+        "first": F.array(F.element_at(labels, 1)),
+        "label": labels,
+        "folder": F.array(F.when(F.size(folders) > 2, F.get(folders, F.lit(1)))),
+        "within": F.slice(folders, 1, F.size(folders) - 1),
+        "depth": F.array(F.least(F.size(folders), F.lit(9)).cast("string")),
+        "type": F.array(F.lower(F.regexp_extract(last, r"\.([A-Za-z]{1,5})$", 1))),
+        "query": F.transform(F.split(query, "[&;]"), lambda q: F.substring_index(q, "=", 1)),
     }
-    return F.filter(F.array(*[F.when(F.length(v) > 0, F.concat(F.lit(k + "="), v)) for k, v in found.items()]), lambda t: t.isNotNull())
+    return F.array_distinct(F.concat(*[_named(k, v) for k, v in found.items()]))
+
+
+def _among(known: Iterable[str]) -> Column:
+    """The URL's tokens that are known, in order."""
+    return F.array_sort(F.array_intersect("tokens", F.array(*map(F.lit, sorted(known))).cast("array<string>")))
 
 
 def mine(labelled: DataFrame, min_support: float, min_confidence: float) -> DataFrame:
-    """Association rules from rows of tokens and verdict: tokens (array), verdict, confidence, support."""
-    items = labelled.select(F.concat("tokens", F.array(F.concat(F.lit("verdict="), F.col("verdict")))).alias("items"))
-    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(items)
-    says = F.col("consequent")[0]
-    return model.associationRules.where(says.isin([f"verdict={v}" for v in VERDICTS])).select(
-        F.col("antecedent").alias("tokens"), F.substring_index(says, "=", -1).alias("verdict"), "confidence", "support"
-    )
+    """Association rules from rows of tokens and verdict: tokens (array), verdict, confidence, support.
+
+    Combinations grow by one token at a time. One that is too rare, that always
+    has one verdict, or that its last token does not narrow is not grown: no
+    longer combination would be more confident than those that are found.
+    """
+    total = labelled.count()
+    least = max(1, math.ceil(min_support * total))
+    # A URL with n tokens adds n / total to the sum of all shares, so few tokens are frequent whatever the number of pages.
+    frequent = [r.token for r in labelled.select(F.explode("tokens").alias("token")).groupBy("token").count().where(F.col("count") >= least).collect()]
+    sets = stored(labelled.groupBy(_among(frequent).alias("seen"), "verdict").count())
+    grown = sets.select("*", F.array().cast("array<string>").alias("tokens"), F.lit(total + 1).alias("before"))
+    votes = [F.sum(F.when(F.col("verdict") == v, F.col("count")).otherwise(0)).alias(v) for v in VERDICTS]
+    rules = []
+    for _ in range(RULE_TOKENS):
+        later = F.filter("seen", lambda t: t > F.coalesce(F.try_element_at("tokens", F.lit(-1)), F.lit("")))
+        grown = grown.select("seen", "verdict", "count", "before", "tokens", F.explode(later).alias("token")).withColumn("tokens", F.concat("tokens", F.array("token")))
+        counted = grown.groupBy("tokens").agg(F.sum("count").alias("all"), F.max("before").alias("before"), *votes)
+        found = stored(counted.where((F.greatest(*VERDICTS) >= least) & (F.col("all") < F.col("before"))))
+        rules += [found.where(F.col(v) >= least).select("tokens", F.lit(v).alias("verdict"), (F.col(v) / F.col("all")).alias("confidence"), (F.col(v) / total).alias("support")) for v in VERDICTS]
+        open_ = found.where(F.greatest(*VERDICTS) < F.col("all")).select("tokens", F.col("all").alias("before"))
+        if open_.isEmpty():
+            break
+        grown = grown.drop("before", "token").join(open_, "tokens")
+    return reduce(DataFrame.unionAll, rules).where(F.col("confidence") >= min_confidence)
 
 
 def judge_urls(
@@ -88,9 +122,8 @@ def judge_urls(
     judged = parts.withColumns({"rule": rule, "verdict": verdict, "tokens": tokens()})
     mined = stored(mine(judged.where("verdict is not null"), min_support, min_confidence))
     index = mined.select(F.explode("tokens").alias("token"), "tokens", "confidence", "verdict")
-    # At most seven tokens for each 1 / min_support can be frequent, whatever the number of pages.
     known = [r.token for r in index.select("token").distinct().collect()]
-    judged = judged.withColumn("seen", F.array_sort(F.array_intersect("tokens", F.array(*map(F.lit, known)).cast("array<string>"))))
+    judged = judged.withColumn("seen", _among(known))
     # Few distinct token sets are left, so rules are matched once per set.
     sets = judged.where("verdict is null").select("seen").distinct()
     matched = (

@@ -77,6 +77,15 @@ def test_url_rules_are_learned(spark):
     assert judge_urls(spark.createDataFrame([], "page_id long, url string"), URL_RULES).count() == 0
 
 
+def test_url_rules_use_every_label_folder_and_parameter(spark):
+    long = "/".join(f"d{i}" for i in range(30))
+    rows = [(i, f"http://www.pills.s{i}.net/es/{long}/casino/{i}?id=1&bonus=2") for i in range(100)]
+    rows += [(i, f"http://www.shop.s{i}.com/es/{long}/news/{i}?id=1&page=2") for i in range(100, 200)]
+    rows += [(1000 + i, f"http://www.{u}") for i, u in enumerate(["pills.new.org/es/a/1?id=1", "new.org/es/a/casino/1?id=1", "new.org/es/a/1?id=1&bonus=3", "new.org/es/a/1?id=1"])]
+    got = judge_urls(spark.createDataFrame(rows, "page_id long, url string"), URL_RULES).where("page_id >= 1000").orderBy("page_id").collect()
+    assert [(r.verdict, r.learned) for r in got] == [("block", True)] * 3 + [("allow", False)]
+
+
 def test_contained_detections_are_suppressed():
     assert resolve([(0, 10, 60, "a"), (0, 20, 80, "b"), (5, 8, 80, "c"), (15, 30, 60, "d"), (0, 20, 80, "b")]) == [(0, 20, 80, "b"), (15, 30, 60, "d")]
     assert len(signature_rules()) > 200
