@@ -50,11 +50,12 @@ FAMILIES = {
 }
 
 # Label, keyword, expression and priority of licences and notices without versions.
+# A keyword has no gap and stands in every wording of its expression.
 NOTICES = (
-    ("mit", "permission is hereby", "permission is hereby granted free of charge to any person obtaining a copy", 90),
-    ("mit", "mit", "(?:the )?(?:mit|expat|x11) licen[sc]e", 60),
-    ("isc", "permission to use", "permission to use copy modify and or distribute this software", 90),
-    ("isc", "isc licen", "isc licen[sc]e", 60),
+    ("mit", "hereby", "permission is hereby granted free of charge to any person obtaining a copy", 90),
+    ("mit", "licen", "(?:the )?(?:mit|expat|x11) licen[sc]e", 60),
+    ("isc", "permission", "permission to use copy modify and or distribute this software", 90),
+    ("isc", "licen", "isc licen[sc]e", 60),
     ("bsd", "redistribution", "redistribution and use in source and binary forms", 90),
     ("bsd-2-clause", "bsd", "(?:simplified|2 clause|two clause) bsd licen[sc]e", 70),
     ("bsd-3-clause", "bsd", "(?:modified|new|revised|3 clause|three clause) bsd licen[sc]e", 70),
@@ -63,8 +64,8 @@ NOTICES = (
     ("unlicense", "unencumbered", "this is free and unencumbered software released into the public domain", 90),
     ("wtfpl", "wtfpl", "wtfpl", 60),
     ("cc0", "cc0", "cc0(?: 1 0)?(?: universal)?", 70),
-    ("public-domain", "public domain", "(?:released|dedicated|placed)? ?(?:in|into|to)? ?the public domain", 40),
-    ("all-rights-reserved", "all rights", "all rights reserved", 50),
+    ("public-domain", "domain", "(?:released|dedicated|placed)? ?(?:in|into|to)? ?the public domain", 40),
+    ("all-rights-reserved", "reserved", "all rights reserved", 50),
     ("proprietary", "proprietary", "proprietary (?:and confidential|software|licen[sc]e)", 50),
 )
 

@@ -1,11 +1,12 @@
 """Source mixing, URL rules, licence rules and the quality classifier. All texts and addresses are made up."""
 
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
-from sitepulse.llm.licenses import detect_licenses, resolve, signature_rules
+from sitepulse.llm.licenses import FAMILIES, NOTICES, detect_licenses, resolve, signature_rules
 from sitepulse.llm.mixing import fill, mixed, taken
 from sitepulse.llm.quality import score_quality
 from sitepulse.llm.queries import URL_RULES
@@ -91,6 +92,25 @@ def test_contained_detections_are_suppressed():
     assert len(signature_rules()) > 200
 
 
+def wordings(expression):
+    """Every text that an expression over words stands for."""
+    part = re.search(r"\(\?:([^()]*)\)(\??)|\[(\w+)\]|( )\?", expression)
+    if not part:
+        return [expression]
+    group, optional, letters, blank = part.groups()
+    options = [*(letters or blank or ""), *([] if group is None else group.split("|")), *([""] if optional or blank else [])]
+    return [w for o in options for w in wordings(expression[: part.start()] + o + expression[part.end() :])]
+
+
+def test_keywords_stand_in_every_wording_of_wrapped_text():
+    rules = signature_rules()
+    for expression in [n[2] for n in NOTICES] + [f[0] for f in FAMILIES.values()]:
+        for words in wordings(expression):
+            text = "\n * ".join(words.split()).encode()
+            fitting = [r for r in rules if r.pattern.search(text)]
+            assert fitting and all(r.keyword in text for r in fitting), text
+
+
 def test_licence_detection(spark):
     texts = [
         "Under the GNU  General-Public LICENSE, version 3. GNU General Public License",
@@ -101,6 +121,8 @@ def test_licence_detection(spark):
         "",
         "été gnu general public\nlicense",
         "w " * 100_000 + "mit license",
+        "Under the X11 License",
+        "in the public\ndomain",
     ]
     rows = detect_licenses(spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, phrases int"), PHRASES).collect()
     got = {r.doc_id: (r.n_words, [(p.label, p.word) for p in r.phrases], {d.label for d in r.detections}) for r in rows}
@@ -109,6 +131,7 @@ def test_licence_detection(spark):
     assert got[2][2] == {"apache-2.0"} and got[3][1:] == ([("cc-by", 0)], {"cc-by-nc-4.0"})
     assert got[4] == got[5] == (0, [], set())
     assert got[6][:2] == (5, [("gpl", 1)]) and got[7][:2] == (100_002, [("mit", 100_000)])
+    assert got[8][2] == {"mit"} and got[9][2] == {"public-domain"}
 
 
 def test_quality_on_texts_not_learned_from(spark):
