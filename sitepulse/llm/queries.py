@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitepulse.llm import exact_dedup, licenses, mixing, near_dedup, pieces, quality, repeats, token_files, url_filter, vector_search
+from sitepulse.llm import decontamination, exact_dedup, filter_audit, licenses, mixing, near_dedup, pieces, quality, repeats, token_files, url_filter, vector_search
 
 LICENSE_PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
 URL_RULES = (("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"), ("block", "net/es/"), ("block", "net/fr/"))
@@ -103,3 +103,15 @@ def repeats_removed(spark: SparkSession, folder: str) -> DataFrame:
     cleaned = repeats.remove_repeats(_table(spark, folder, "documents"), 50)
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
     return cleaned.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document is benchmark text, in runs of ten words or whole shorter items, and of which items."""
+    found = decontamination.decontaminate(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), window=10)
+    items = F.sha2(F.array_join(F.array_sort("item_ids"), ","), 256)
+    return found.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"), items.alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five corpus filters remove from each source in every order."""
+    return filter_audit.audit_filters(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
