@@ -30,8 +30,7 @@ FILTERS = "ABCDE"
 MIN_WORDS = 50
 MIN_DISTINCT_PERCENT = 65
 MAX_CAPITAL_PERCENT = 5
-MARKS = "#$%&*|"
-CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+MARKS = "[#$%&*|]"
 
 REPORT = pa.schema(
     [("part", pa.string()), ("filter_order", pa.string()), ("step", pa.int32())]
@@ -39,10 +38,6 @@ REPORT = pa.schema(
 )
 
 
-def _without(text: F.Column, letters: str) -> F.Column:
-    return F.length(text) - F.length(F.translate(text, letters, ""))
-
-
 def failed_filters(docs: DataFrame) -> DataFrame:
     """(doc_id, part, failed) per document; `failed` has bit 0 for filter A to bit 4 for E."""
     texts = docs.select(
@@ -55,10 +50,10 @@ def failed_filters(docs: DataFrame) -> DataFrame:
         "part",
         "text",
         F.unhex(F.sha2("text", 256)).alias("digest"),
-        (_without(F.col("text"), CAPITALS) * 100 > F.length("text") * MAX_CAPITAL_PERCENT).alias("c"),
-        (_without(F.col("text"), MARKS) > 0).alias("d"),
+        (F.length(F.regexp_replace("text", "[^A-Z]+", "")) * 100 > F.length("text") * MAX_CAPITAL_PERCENT).alias("c"),
+        F.col("text").rlike(MARKS).alias("d"),
     )
-    rows = stored(row_totals(term_matrix(flagged)))
+    rows = stored(row_totals(term_matrix(flagged)[0]))
     # Joined by id as well as text: a text that a third of all documents share would fill one task.
     first = rows.groupBy("digest").agg(F.min("doc_id").alias("first_id")).withColumnRenamed("digest", "first_digest")
     same = F.col("digest").eqNullSafe(F.col("first_digest")) & F.col("doc_id").eqNullSafe(F.col("first_id"))

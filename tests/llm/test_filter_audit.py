@@ -67,17 +67,13 @@ def test_matrix_holds_every_word_count(spark, monkeypatch):
     monkeypatch.setattr(matrix, "SHARD_BYTES", 500)
     plain = [Counter(re.findall(r"[^\x20\x09-\x0D]+", t or "")) for t in some_texts(30)]
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(some_texts(30))], "row long, text string, words string")
-    entries = {}
-    for shard in matrix.term_matrix(docs).collect():
+    shards, dictionary = (df.collect() for df in matrix.term_matrix(docs))
+    words = {r.term: r.word for r in dictionary}
+    assert sorted(words) == list(range(len(set().union(*plain)))) and len(dictionary) == len(words)
+    found = {}
+    for shard in shards:
         starts, terms, counts = (np.frombuffer(b, k).tolist() for b, k in ((shard.starts, "<u4"), (shard.terms, "<i8"), (shard.counts, "<u4")))
         for i, row in enumerate(shard.rows):
-            entries.update({(term, row.row): n for term, n in zip(terms[starts[i] : starts[i + 1]], counts[starts[i] : starts[i + 1]], strict=True)})
-    # The numbers are arbitrary, so compare each number's counts in all documents with those of a word.
-    numbered = sorted(sorted((row, n) for (t, row), n in entries.items() if t == term) for term in {t for t, _ in entries})
-    assert numbered == sorted([(row, c[word]) for row, c in enumerate(plain) if word in c] for word in set().union(*plain))
-
-
-def test_dictionary_numbers_words_without_gaps(spark):
-    words = spark.createDataFrame([(w,) for w in "a b c a é E e".split()], "word string")
-    known = {r.word: r.term for r in matrix.dictionary(words).collect()}
-    assert set(known) == {"a", "b", "c", "é", "E", "e"} and sorted(known.values()) == list(range(6))
+            entries = slice(starts[i], starts[i + 1])
+            found[row.row] = {words[t]: n for t, n in zip(terms[entries], counts[entries], strict=True)}
+    assert found == dict(enumerate(map(dict, plain)))
