@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from sitepulse.llm.stored import stored
 
 # Text in one shard; a longer document has a shard of its own.
-SHARD_BYTES = 32 << 20
+SHARD_BYTES = 16 << 20
 
 
 def _messages(words: dict[bytes, int], owners: int) -> tuple[list[tuple[int, bytes]], np.ndarray]:
