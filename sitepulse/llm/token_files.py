@@ -18,7 +18,7 @@ import os
 import uuid
 import zlib
 from collections.abc import Callable, Iterator
-from functools import partial
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +32,56 @@ from sitepulse.session import checkpoint_dir
 
 SHARD = "shard int, file string, docs binary, lengths binary, n_tokens long"
 
+# Encoded chunks that a Python worker remembers, over all its tasks: some 200 MB.
+REMEMBERED_CHUNKS = 1_000_000
+
+
+class ChunkEncoder:
+    """Token ids of whole texts from those of their chunks between white space, each encoded once.
+
+    The tokenizer must treat white space only as a border between words, as those do
+    that drop it; then a text's ids are its chunks' ids one after another.
+    """
+
+    def __init__(self, tokenizer_file: str, width: str) -> None:
+        from tokenizers import Tokenizer
+
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.width = width
+        self.known: dict[bytes, bytes] = {}
+
+    def _learn(self, chunks: list[bytes]) -> None:
+        encoded = self.tokenizer.encode_batch_fast([c.decode("utf-8", "replace") for c in chunks], add_special_tokens=False)
+        self.known.update((c, np.array(e.ids, dtype=self.width).tobytes()) for c, e in zip(chunks, encoded, strict=True))
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """Each text's ids as flat bytes; null is empty."""
+        if len(self.known) > REMEMBERED_CHUNKS:
+            self.known.clear()
+        split = [(t or "").encode("utf-8", "replace").split() for t in texts]
+        fresh = set().union(*split).difference(self.known)
+        # A comma or full stop after a letter is a word of its own, so the chunk before it will do.
+        ended = {c for c in fresh if c[-1:] in (b",", b".") and _ends_in_letter(c[:-1])}
+        self._learn(list((fresh - ended).union({c[:-1] for c in ended}, (b",", b".")).difference(self.known)))
+        for chunk in ended:
+            self.known[chunk] = self.known[chunk[:-1]] + self.known[chunk[-1:]]
+        return [b"".join(map(self.known.__getitem__, chunks)) for chunks in split]
+
+
+def _ends_in_letter(chunk: bytes) -> bool:
+    """Whether the last character is a letter of the Latin blocks, on which all Unicode versions agree."""
+    if chunk[-1:] < b"\x80":
+        return chunk[-1:].isalpha()
+    last = chunk[-2:].decode("utf-8", "ignore")
+    return len(last) == len(last.lower()) == 1 and last < "\u0250" and last.isalpha()
+
+
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_file: str, width: str) -> ChunkEncoder:
+    """The worker's encoder, kept from task to task with what it remembers."""
+    return ChunkEncoder(tokenizer_file, width)
+
 
 def _open(folder: str) -> tuple[fs.FileSystem, str]:
     """The file system of a folder and its path there; 'file:/x' and '/x' are local."""
@@ -58,11 +108,8 @@ def _write(folder: str, name: str, content: bytes) -> None:
 
 def _encoded(batches: Iterator[pa.RecordBatch], folder: str, tokenizer_file: str, end_id: int, width: str) -> Iterator[pa.RecordBatch]:
     """Write one shard's ids as they are encoded, then report the shard."""
-    from tokenizers import Tokenizer
-
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    tokenizer = Tokenizer.from_file(tokenizer_file)
-    tokenizer.encode_special_tokens = True
+    encoder = _encoder(tokenizer_file, width)
+    end = np.array([end_id], dtype=width).tobytes()
     files, root = _open(folder)
     shard, name = TaskContext.get().partitionId(), uuid.uuid4().hex
     docs, lengths = [], []
@@ -71,9 +118,9 @@ def _encoded(batches: Iterator[pa.RecordBatch], folder: str, tokenizer_file: str
             texts = batch.column("text").to_pylist()
             docs.append(np.asarray(batch.column("doc_id"), dtype="<i8"))
             for first in range(0, len(texts), 256):
-                part = [np.array([*e.ids, end_id], dtype=width) for e in tokenizer.encode_batch_fast([t or "" for t in texts[first : first + 256]], add_special_tokens=False)]
-                lengths += map(len, part)
-                sink.write(np.concatenate(part).tobytes())
+                part = [ids + end for ids in encoder.encode(texts[first : first + 256])]
+                lengths += [len(ids) // len(end) for ids in part]
+                sink.write(b"".join(part))
     if lengths:
         row = [shard, name, np.concatenate(docs).tobytes(), np.array(lengths, "<i8").tobytes(), int(sum(lengths))]
         kinds = [pa.int32(), pa.string(), pa.binary(), pa.binary(), pa.int64()]
@@ -97,7 +144,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
 
     `docs` needs doc_id (integer) and text. Each document ends with `end_id`.
     Returns the shards in order: shard, file, base (tokens in all shards before
-    it) and n_tokens. A null text is encoded as empty. Rows with a null doc_id
+    it) and n_tokens. The tokenizer must drop white space (see ChunkEncoder). A null
+    text is encoded as empty. Rows with a null doc_id
     cannot be addressed and are left out. Rows of one doc_id stand next to each
     other. An empty table writes no file.
     """

@@ -1,6 +1,7 @@
 """Token files, pieces and vector search against the libraries and brute force. All texts are made up."""
 
 import os
+import random
 import zlib
 
 import numpy as np
@@ -62,6 +63,20 @@ def test_encode_pieces(spark, model):
     assert encode_pieces(docs.limit(0), model).count() == 0
 
 
+def test_remembered_chunks_change_no_id(monkeypatch):
+    from sitepulse.llm import token_files
+
+    encoder = token_files.ChunkEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), "<u2")
+    rng = random.Random(1)
+    odd = [*"abXY é,.,.#'-12\t\n\x0b\x0c\r\x1c\x1f\x85\xa0\u2028\u3000\u0327\u0301Σσİß…日½", "<|endoftext|>", "'re", " don't, "]
+    texts = ["".join(rng.choice(odd) for _ in range(rng.randint(0, 60))) for _ in range(5000)]
+    texts += ["".join(chr(rng.choice([rng.randrange(32, 0x250), rng.randrange(0x250, 0xD7FF)])) for _ in range(30)) + "." for _ in range(5000)]
+    plain = [np.array(e.ids, "<u2").tobytes() for e in encoder.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    assert encoder.encode(texts) == plain
+    monkeypatch.setattr(token_files, "REMEMBERED_CHUNKS", 50)
+    assert [encoder.encode([t])[0] for t in texts] == plain
+
+
 def test_token_files_round_trip(spark):
     from tokenizers import Tokenizer
 
