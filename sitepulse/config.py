@@ -34,17 +34,17 @@ PERIOD_QUARTER = "quarter"
 class AnalysisConfig:
     """Metric definitions shared by every analysis.
 
-    purchase_event: the only event name that makes a user a purchaser in CVR.
+    purchase_events: the event names that make a user a purchaser in CVR.
     acquisition_events: events whose medium decides whether a user is an ad user.
-    ad_medium_marker: case-sensitive substring of a medium that marks display ads.
+    ad_media: case-sensitive substrings of a medium, any of which marks ads.
     high_cvr / low_cvr: strict thresholds of the performance tiers.
     """
 
     funnel_stages: tuple[tuple[int, str, tuple[str, ...]], ...] = DEFAULT_FUNNEL_STAGES
-    purchase_event: str = "purchase"
+    purchase_events: tuple[str, ...] = ("purchase",)
     page_view_event: str = "page_view"
     acquisition_events: tuple[str, ...] = ("first_visit", "first_open")
-    ad_medium_marker: str = "cpm"
+    ad_media: tuple[str, ...] = ("cpm",)
     high_cvr: float = 0.05
     low_cvr: float = 0.02
     top_pages: int = 20

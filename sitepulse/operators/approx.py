@@ -33,7 +33,7 @@ def _estimate(col: F.Column, lg_k: int) -> F.Column:
 
 
 def approx_active_users(ew: EventWindow, lg_k: int = SKETCH_LG_K) -> DataFrame:
-    purchase = F.col("event_name") == F.lit(ew.config.purchase_event)
+    purchase = F.col("event_name").isin(*ew.config.purchase_events)
     user = F.concat(F.lit("u"), F.col(USER))  # sketches skip empty text, which is a user like any other
     out = ew.events.groupBy("dataset", "period").agg(
         _estimate(user, lg_k).alias("active_users_estimate"),

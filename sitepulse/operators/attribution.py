@@ -2,26 +2,35 @@
 
 Both pick one event per (dataset, user): the earliest by event_timestamp, ties
 broken by the smallest (source, medium) with NULLs first. `min` over a struct
-whose first field is the timestamp expresses exactly that, and aggregates with
-a map-side partial step, so a user with millions of events (a crawler) is
-reduced before the shuffle instead of landing whole in one task.
+whose first field is the timestamp expresses exactly that. Events are first hashed
+down to one row per user and source, with a map-side partial step, so a user with
+millions of events (a crawler) is reduced before the shuffle.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sitepulse.config import AnalysisConfig
 from sitepulse.functions.params import param_value
 from sitepulse.operators.scan import USER, EventWindow
 
 
+def event_source() -> tuple[F.Column, F.Column]:
+    """`source` and `medium` of an event: its parameters, else the user-level traffic source."""
+    return tuple(F.coalesce(param_value(c), F.col(f"traffic_source.{c}")).alias(c) for c in ("source", "medium"))
+
+
 def first_touch_by_dataset(events: DataFrame) -> DataFrame:
     """(dataset, user, first_event_timestamp, first_source, first_medium)."""
-    src = F.coalesce(param_value("source"), F.col("traffic_source.source"))
-    med = F.coalesce(param_value("medium"), F.col("traffic_source.medium"))
-    touch = F.min(F.struct(F.col("event_timestamp").alias("t"), src.alias("s"), med.alias("m"))).alias("touch")
-    out = events.where(F.col(USER).isNotNull()).groupBy("dataset", USER).agg(touch)
+    # The texts are grouping keys and the aggregate is a number, so Spark hashes the events instead of sorting them.
+    sources = events.where(F.col(USER).isNotNull()).groupBy("dataset", USER, *event_source()).agg(F.min("event_timestamp").alias("first_at"))
+    touch = F.min(F.struct(F.col("first_at").alias("t"), F.col("source").alias("s"), F.col("medium").alias("m"))).alias("touch")
+    out = sources.groupBy("dataset", USER).agg(touch)
     return out.select(
         "dataset",
         USER,
@@ -54,9 +63,13 @@ def first_acquisition_medium(ew: EventWindow) -> DataFrame:
     return ew.tag(first_acquisition_by_dataset(ew))
 
 
+def is_ad_medium(medium: F.Column, config: AnalysisConfig) -> F.Column:
+    """Whether a medium contains one of the configured ad markers; NULL for a NULL medium."""
+    return reduce(or_, [medium.contains(m) for m in config.ad_media], F.lit(False))
+
+
 def _ad_rows(ew: EventWindow) -> DataFrame:
-    marker = ew.config.ad_medium_marker
-    return first_acquisition_by_dataset(ew).where(F.col("first_medium").contains(marker))
+    return first_acquisition_by_dataset(ew).where(is_ad_medium(F.col("first_medium"), ew.config))
 
 
 def ad_user_keys(ew: EventWindow) -> DataFrame:
@@ -65,5 +78,5 @@ def ad_user_keys(ew: EventWindow) -> DataFrame:
 
 
 def ad_users(ew: EventWindow) -> DataFrame:
-    """Per entry: users whose first acquisition medium contains the ad marker ('cpm')."""
+    """Per entry: users whose first acquisition medium contains an ad marker ('cpm' by default)."""
     return ew.tag(_ad_rows(ew).select("dataset", USER, "first_medium", "first_acquisition_timestamp"))

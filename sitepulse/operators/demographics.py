@@ -26,7 +26,7 @@ def profile_by_dataset(ew: EventWindow) -> DataFrame:
         param_values_max("gender").alias("gender"),
         F.col("geo.city").alias("city"),
         F.col("device.category").alias("device_category"),
-        F.when(F.col("event_name") == F.lit(ew.config.purchase_event), 1).otherwise(0).alias("p"),
+        F.when(F.col("event_name").isin(*ew.config.purchase_events), 1).otherwise(0).alias("p"),
     )
     return ev.groupBy("dataset", "period", USER).agg(
         F.max("age").alias("age"),

@@ -100,7 +100,7 @@ def run_request_cvr(raw: DataFrame, registry: DataFrame, runs: DataFrame, config
     enabled = site_entries(registry).select("dataset").distinct()
     ev = ev.join(F.broadcast(enabled) if small else enabled, "dataset", "left_semi")
     daily_users = ev.groupBy("dataset", "shard_date", "event_date", USER).agg(
-        F.max(F.when(F.col("event_name") == F.lit(cfg.purchase_event), 1).otherwise(0)).alias("p")
+        F.max(F.when(F.col("event_name").isin(*cfg.purchase_events), 1).otherwise(0)).alias("p")
     )
     cal = F.broadcast(calendar(spark, bounds[0], bounds[1]))
     labelled = daily_users.join(cal, "event_date", "left")

@@ -109,7 +109,7 @@ class EventWindow:
         cfg = self.config
         name = F.col("event_name")
         aggs = [
-            F.max(F.when(name == F.lit(cfg.purchase_event), 1).otherwise(0)).alias("has_purchase"),
+            F.max(F.when(name.isin(*cfg.purchase_events), 1).otherwise(0)).alias("has_purchase"),
             F.sum(F.when(name == F.lit(cfg.page_view_event), 1).otherwise(0)).cast("long").alias("page_views"),
             F.count(F.lit(1)).alias("events"),
         ]

@@ -17,9 +17,11 @@ from sitepulse.operators import (
     approx,
     attribution,
     conversion,
+    daily_sketches,
     demographics,
     forecast,
     funnel,
+    journeys,
     overlap,
     pages,
     quality,
@@ -29,7 +31,7 @@ from sitepulse.operators import (
     trends,
 )
 from sitepulse.operators.scan import EventWindow
-from sitepulse.plans import jobs, pivots, reports, sinks
+from sitepulse.plans import jobs, pivots, reports, sinks, store_run
 from sitepulse.sources.events import event_scan as scan_shards
 from sitepulse.sources.events import read_events
 from sitepulse.sources.landing import event_quarantine as quarantine_rows
@@ -389,3 +391,36 @@ def conversion_forecast(spark: SparkSession, tables_dir: str, **kw) -> DataFrame
 
 def purchase_propensity(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
     return forecast.purchase_propensity(event_window(spark, tables_dir, **kw))
+
+
+def booking_attribution(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
+    return journeys.booking_attribution(event_window(spark, tables_dir, **kw))
+
+
+def visitor_cohorts(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
+    return journeys.visitor_cohorts(event_window(spark, tables_dir, **kw))
+
+
+def daily_user_sketches(
+    spark: SparkSession, tables_dir: str, table: str | None = None, as_of: str = DEFAULT_AS_OF, months: int = DEFAULT_MONTHS
+) -> DataFrame:
+    """Bring the sketch table (default: a fresh one) up to date, then estimate users from it."""
+    table = table or os.path.join(jobs.default_output_root(spark), "day_sketches")
+    window = trailing_window(as_of, months)
+    daily_sketches.update_day_sketches(_raw(spark, tables_dir), table, window.start, window.end)
+    return daily_sketches.estimated_users(daily_sketches.read_day_sketches(spark, table, window), _registry(spark, tables_dir))
+
+
+def scheduled_store_run(
+    spark: SparkSession,
+    tables_dir: str,
+    store: str | None = None,
+    out_root: str | None = None,
+    as_of: str = DEFAULT_AS_OF,
+    months: int = DEFAULT_MONTHS,
+    period: str = PERIOD_MONTH,
+) -> DataFrame:
+    """Land the export in `store` and write the reports from it (both default to fresh folders)."""
+    root = out_root or jobs.default_output_root(spark)
+    window = trailing_window(as_of, months, period)
+    return store_run.scheduled_store_run(_raw(spark, tables_dir), _registry(spark, tables_dir), window, store or os.path.join(root, "store"), root)

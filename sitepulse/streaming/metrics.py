@@ -64,7 +64,7 @@ def cvr_stream(stream: DataFrame, registry: DataFrame, config: AnalysisConfig |
     """Streaming (dataset, period, active_users, purchase_users) aggregate."""
     cfg = config or AnalysisConfig()
     rows = with_dataset_period(daily_stream_of_enabled(stream, registry))
-    purchase = F.col("event_name") == F.lit(cfg.purchase_event)
+    purchase = F.col("event_name").isin(*cfg.purchase_events)
     facts = rows.select(
         "dataset",
         "period",
