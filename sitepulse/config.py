@@ -7,7 +7,8 @@ used, because operators edit them per deployment.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from collections.abc import Iterable
+from dataclasses import dataclass, replace
 
 # Booking funnel stages: (stage number, count column, event names that reach it).
 DEFAULT_FUNNEL_STAGES: tuple[tuple[int, str, tuple[str, ...]], ...] = (
@@ -49,6 +50,22 @@ class AnalysisConfig:
     low_cvr: float = 0.02
     top_pages: int = 20
 
+    def with_events(
+        self,
+        purchase_events: Iterable[str] = (),
+        completion_events: Iterable[str] = (),
+        ad_media: Iterable[str] = (),
+    ) -> AnalysisConfig:
+        """These definitions with a site operator's own event names or ad media; an empty argument changes nothing."""
+        number, column, names = self.funnel_stages[-1]
+        last = (number, column, tuple(completion_events) or names)
+        return replace(
+            self,
+            funnel_stages=(*self.funnel_stages[:-1], last),
+            purchase_events=tuple(purchase_events) or self.purchase_events,
+            ad_media=tuple(ad_media) or self.ad_media,
+        )
+
     @property
     def funnel_names(self) -> tuple[str, ...]:
         return tuple(n for _, _, names in self.funnel_stages for n in names)

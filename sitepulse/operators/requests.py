@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitepulse.config import AnalysisConfig
@@ -14,9 +17,9 @@ from sitepulse.functions.dates import (
     utc_date,
     window_start_for,
 )
-from sitepulse.functions.periods import calendar, period_label
+from sitepulse.functions.periods import period_label
 from sitepulse.schema import ENTRY_COLUMNS
-from sitepulse.session import fits_broadcast
+from sitepulse.session import bounded_broadcast, reliable_checkpoint
 from sitepulse.sources.events import event_scan
 from sitepulse.sources.registry import site_entries
 
@@ -63,58 +66,82 @@ def calendar_period_filter(runs: DataFrame) -> DataFrame:
     )
 
 
-def run_request_cvr(raw: DataFrame, registry: DataFrame, runs: DataFrame, config: AnalysisConfig | None = None) -> DataFrame:
-    """Replay every accepted request: the CVR rows its own window and period type give.
-
-    Requests with equal (window, period type) share one computation. Events
-    are first reduced to (dataset, shard day, event_date, user) grain; each
-    distinct request window is expanded to its days (at most a year each, a
-    bounded table) and equi-joined on the shard day, which replaces a range
-    join with a broadcast hash join. Users are then counted per window and
-    period, so distinct counts are exact for each request's own window.
+@dataclass(frozen=True)
+class RequestFigures:
+    """What accepted requests report, with equal figures worked out once.
+
+    A run counts a period's users over the shard days in its window. Most windows cover
+    all shard days that hold rows of the period, and share one count; only periods that
+    a window cuts have counts of their own. `run_periods` says which shard days
+    (`first_day` to `last_day`) of each period a run covers, `counts` gives the users
+    per dataset, period and such stretch.
     """
+
+    run_periods: DataFrame
+    counts: DataFrame
+
+
+STRETCH = ["period", "first_day", "last_day"]
+
+
+def request_figures(raw: DataFrame, registry: DataFrame, runs: DataFrame, config: AnalysisConfig | None = None) -> RequestFigures:
+    """Count the users of every distinct stretch of shard days that the accepted requests need."""
     cfg = config or AnalysisConfig()
-    spark = raw.sparkSession
     windows = run_request_windows(runs).where(F.col("status") == "ok")
-    spec_key = F.concat_ws("|", "window_start", "window_end", "period_type")
-    run_specs = windows.select("run_id", spec_key.alias("spec"), "window_start", "window_end", "period_type")
-    # The request log is small (a few firings a month); beyond the broadcast
-    # bound the same joins run as shuffle joins instead.
-    few = fits_broadcast(run_specs)
-    run_specs = F.broadcast(run_specs) if few else run_specs
-    specs = run_specs.select("spec", "window_start", "window_end", "period_type").distinct()
-    spec_days = specs.select(
-        "spec", "period_type", F.explode(F.sequence("window_start", "window_end")).alias("shard_date")
-    )
-    spec_days = F.broadcast(spec_days) if few and fits_broadcast(spec_days) else spec_days
-    bounds = specs.agg(F.min("window_start"), F.max("window_end")).first()
-    if bounds[0] is None:
-        return spark.createDataFrame(
-            [],
-            "run_id long, list_position int, dataset_name string, dataset_description string, "
-            "period string, active_users long, purchase_users long, cvr double",
-        )
-    ev = event_scan(raw, bounds[0], bounds[1])
-    small = fits_broadcast(site_entries(registry))
-    entries = F.broadcast(site_entries(registry)) if small else site_entries(registry)
+    first, last = windows.agg(F.min("window_start"), F.max("window_end")).first()
+    if first is None:  # no accepted request: an empty scan keeps the columns
+        first = last = dt.date(1970, 1, 1)
     enabled = site_entries(registry).select("dataset").distinct()
-    ev = ev.join(F.broadcast(enabled) if small else enabled, "dataset", "left_semi")
-    daily_users = ev.groupBy("dataset", "shard_date", "event_date", USER).agg(
-        F.max(F.when(F.col("event_name").isin(*cfg.purchase_events), 1).otherwise(0)).alias("p")
-    )
-    cal = F.broadcast(calendar(spark, bounds[0], bounds[1]))
-    labelled = daily_users.join(cal, "event_date", "left")
-    month = F.coalesce(F.col("cal_month"), period_label("month"))
-    quarter = F.coalesce(F.col("cal_quarter"), period_label("quarter"))
-    per_spec = labelled.join(spec_days, "shard_date")
-    per_spec = per_spec.withColumn("period", F.when(F.col("period_type") == "month", month).otherwise(quarter))
-    per_spec = per_spec.where(F.col("period").isNotNull())
-    users = per_spec.groupBy("spec", "dataset", "period", USER).agg(F.max("p").alias("p"))
-    counts = users.groupBy("spec", "dataset", "period").agg(
+    events = event_scan(raw, first, last).join(bounded_broadcast(enabled), "dataset", "left_semi")
+    labels = F.array(*[F.struct(F.lit(p).alias("period_type"), period_label(p).alias("period")) for p in ("month", "quarter")])
+    extents = events.groupBy("event_date").agg(F.min("shard_date").alias("lo"), F.max("shard_date").alias("hi"))
+    extents = extents.select("lo", "hi", F.inline(labels)).where("period is not null")
+    periods = bounded_broadcast(reliable_checkpoint(extents.groupBy("period_type", "period").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"))))
+    covered = windows.join(periods, "period_type").where("window_start <= hi and window_end >= lo")
+    run_periods = covered.select("run_id", "period_type", "period", F.greatest("window_start", "lo").alias("first_day"), F.least("window_end", "hi").alias("last_day"))
+    stretches = run_periods.select("period_type", *STRETCH).distinct()
+    days = stretches.withColumn("shard_date", F.explode(F.sequence("first_day", "last_day")))
+    user_days = events.groupBy("dataset", "shard_date", "event_date", USER).agg(F.max(F.when(F.col("event_name").isin(*cfg.purchase_events), 1).otherwise(0)).alias("p"))
+    labelled = user_days.select("dataset", "shard_date", USER, "p", F.inline(labels))
+    users = labelled.join(bounded_broadcast(days), ["period_type", "period", "shard_date"]).groupBy("dataset", *STRETCH, USER).agg(F.max("p").alias("p"))
+    counts = users.groupBy("dataset", *STRETCH).agg(
         F.count(USER).alias("active_users"), F.count(F.when(F.col("p") == 1, F.col(USER))).alias("purchase_users")
     )
-    counts = counts.withColumn(
-        "cvr", F.try_divide(F.col("purchase_users").cast("double"), F.col("active_users").cast("double"))
+    return RequestFigures(run_periods, counts)
+
+
+def run_request_cvr(raw: DataFrame, registry: DataFrame, runs: DataFrame, config: AnalysisConfig | None = None) -> DataFrame:
+    """Replay every accepted request: the CVR rows its own window and period type give."""
+    figures = request_figures(raw, registry, runs, config)
+    out = figures.run_periods.join(figures.counts, STRETCH).join(bounded_broadcast(site_entries(registry)), "dataset")
+    rate = F.try_divide(F.col("purchase_users").cast("double"), F.col("active_users").cast("double")).alias("cvr")
+    return out.select("run_id", *ENTRY_COLUMNS, "period", "active_users", "purchase_users", rate)
+
+
+def report_restatements(raw: DataFrame, registry: DataFrame, runs: DataFrame, config: AnalysisConfig | None = None) -> DataFrame:
+    """Site figures that a run reports differently from the run before it of the same period type.
+
+    Only periods of which the two runs cover other shard days can differ, so all others
+    are dropped before any count is looked up.
+    """
+    figures = request_figures(raw, registry, runs, config)
+    counts = reliable_checkpoint(figures.counts)
+    accepted = run_request_windows(runs).where(F.col("status") == "ok").select("run_id", "period_type").join(runs.select("run_id", "fired_at"), "run_id")
+    earlier = F.lag("run_id").over(Window.partitionBy("period_type").orderBy("fired_at", "run_id"))
+    pairs = accepted.select("run_id", earlier.alias("previous_run_id"))
+    now = figures.run_periods.select("run_id", *STRETCH)
+    before = now.select(F.col("run_id").alias("previous_run_id"), "period", F.col("first_day").alias("first_before"), F.col("last_day").alias("last_before"))
+    moved = pairs.join(now, "run_id").join(before, ["previous_run_id", "period"]).where("first_day <> first_before or last_day <> last_before")
+    figures_before = counts.select(
+        "dataset",
+        "period",
+        F.col("first_day").alias("first_before"),
+        F.col("last_day").alias("last_before"),
+        F.col("active_users").alias("previous_active_users"),
+        F.col("purchase_users").alias("previous_purchase_users"),
+    )
+    both = moved.join(counts, STRETCH).join(figures_before, ["dataset", "period", "first_before", "last_before"])
+    changed = both.where("active_users <> previous_active_users or purchase_users <> previous_purchase_users")
+    return changed.join(bounded_broadcast(site_entries(registry)), "dataset").select(
+        "run_id", "previous_run_id", *ENTRY_COLUMNS, "period", "previous_active_users", "active_users", "previous_purchase_users", "purchase_users"
     )
-    out = counts.join(run_specs.select("run_id", "spec"), "spec").join(entries, "dataset")
-    return out.select("run_id", *ENTRY_COLUMNS, "period", "active_users", "purchase_users", "cvr")

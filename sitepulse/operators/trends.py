@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sitepulse.config import AnalysisConfig
+from sitepulse.config import STEP_RATE_COLUMNS, AnalysisConfig
 from sitepulse.functions.format import change_text, displayed_percent, percent_zero
 from sitepulse.schema import ENTRY_COLUMNS
 
@@ -151,3 +151,41 @@ def site_period_scorecard(
         "top_source_medium",
         "top_source_users",
     )
+
+
+# What to do about the step of the booking funnel that loses most users.
+STEP_ADVICE = {
+    "hp_to_plan_rate": "トップページからプラン選択への導線を見直し、おすすめプランを目立たせてください。",
+    "plan_to_booking_rate": "プランの料金・写真・空室状況を分かりやすくし、予約ボタンを見つけやすくしてください。",
+    "booking_to_personal_rate": "予約内容の入力項目を減らし、合計金額を早めに表示してください。",
+    "personal_to_completion_rate": "個人情報と支払いの入力を簡単にし、入力エラーの有無を確認してください。",
+}
+NO_FUNNEL_ADVICE = "予約ファネルのデータがありません。計測タグの設定を確認してください。"
+
+
+def analysis_summary(cvr_df: DataFrame, funnel_df: DataFrame, config: AnalysisConfig | None = None) -> DataFrame:
+    """Per entry: tier, direction of the latest CVR, the weakest booking step of the latest funnel and advice on it.
+
+    The weakest step has the lowest rate that can be computed, the earlier one of equals.
+    """
+    previous = F.lag("cvr").over(Window.partitionBy("list_position").orderBy("period"))
+    trend = F.when(F.col("cvr") > previous, "up").when(F.col("cvr") < previous, "down").when(F.col("cvr") == previous, "flat")
+    trends = latest_rows(cvr_df.withColumn("cvr_trend", trend)).select("list_position", "cvr_trend")
+    steps = F.array(*[F.struct(F.col(c).alias("rate"), F.lit(i).alias("step"), F.lit(c).alias("name")) for i, c in enumerate(STEP_RATE_COLUMNS)])
+    weakest = F.array_min(F.filter(steps, lambda s: s["rate"].isNotNull()))
+    funnels = latest_rows(funnel_df).select("list_position", F.col("period").alias("funnel_period"), weakest.alias("weakest"))
+    advice = F.lit(NO_FUNNEL_ADVICE)
+    for step, text in STEP_ADVICE.items():
+        advice = F.when(F.col("weakest.name") == step, text).otherwise(advice)
+    out = performance_tier(cvr_df, config).join(trends, "list_position").join(funnels, "list_position", "left")
+    return out.select(
+        *ENTRY_COLUMNS,
+        "latest_period",
+        "latest_cvr",
+        "performance_rank",
+        "cvr_trend",
+        "funnel_period",
+        F.col("weakest.name").alias("weakest_step"),
+        F.col("weakest.rate").alias("weakest_step_rate"),
+        advice.alias("recommendation"),
+    )

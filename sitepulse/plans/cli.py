@@ -13,6 +13,7 @@ import datetime as dt
 
 from pyspark.sql import SparkSession
 
+from sitepulse.config import AnalysisConfig
 from sitepulse.plans import tables
 
 
@@ -24,13 +25,21 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--as-of", default=dt.datetime.now(dt.timezone.utc).date().isoformat())
     p.add_argument("--months", type=int, default=12)
     p.add_argument("--per-site", action="store_true")
+    p.add_argument("--site-list", help="JSON file of sites to report by instead of the registry table")
+    p.add_argument("--purchase-event", action="append", default=[], help="event name that marks a purchaser; may be repeated")
+    p.add_argument("--completion-event", action="append", default=[], help="event name of the last booking stage; may be repeated")
+    p.add_argument("--ad-medium", action="append", default=[], help="text in a medium that marks ads; may be repeated")
+    p.add_argument("--csv", action="store_true", help="write the monthly reports as labelled CSV files")
     args = p.parse_args(argv)
     spark = SparkSession.builder.appName(f"sitepulse-{args.command}").getOrCreate()
-    kw = {"as_of": args.as_of, "months": args.months}
+    config = AnalysisConfig().with_events(args.purchase_event, args.completion_event, args.ad_medium)
+    kw = {"as_of": args.as_of, "months": args.months, "site_list": args.site_list, "config": config}
     if args.command == "compare":
         result = tables.comparison_reports(spark, args.tables, out_root=args.out, per_site=args.per_site, **kw)
     elif args.command == "quarterly":
         result = tables.periodic_reports_quarterly(spark, args.tables, out_root=args.out, **kw)
+    elif args.csv:
+        result = tables.labelled_report_export(spark, args.tables, out_root=args.out, **kw)
     else:
         result = tables.periodic_reports_monthly(spark, args.tables, out_root=args.out, **kw)
     result.show(truncate=False)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from sitepulse.config import PERIOD_MONTH, AnalysisConfig, trailing_window
 from sitepulse.operators import conversion, demographics, funnel, traffic, trends
 from sitepulse.operators.scan import EventWindow, NoSiteDataError
-from sitepulse.plans import pivots, reports, sinks
+from sitepulse.plans import labelled, pivots, reports, sinks
 from sitepulse.session import checkpoint_dir
 
 log = logging.getLogger(__name__)
@@ -79,26 +79,38 @@ def _result(spark: SparkSession, rows: list[tuple[str, int]]) -> DataFrame:
     return spark.createDataFrame(rows, "output_name string, rows long")
 
 
-def periodic_reports(ew: EventWindow, out_root: str) -> DataFrame:
-    """Write the eight outputs of a monthly or quarterly run; return (output_name, rows)."""
-    spark = ew.raw_events.sparkSession
+def periodic_outputs(ew: EventWindow) -> dict[str, DataFrame]:
+    """The eight reports of a monthly or quarterly run by output name, in write order."""
     ew.materialise_activity()
     check_coverage(ew)
     cvr = conversion.cvr(ew)
-    no_ads = conversion.cvr_excluding_ads(ew)
     fun = funnel.funnel(ew)
-    outputs = {
-        "宿泊施設CVR分析": reports.report_cvr(cvr, trends.cvr_change(cvr, no_ads)),
-        "予約ファネル分析": reports.report_funnel(fun),
-        "流入元分析": reports.report_traffic(traffic.traffic_sources(ew)),
-        "ユーザー属性分析": reports.report_demographics(demographics.demographics(ew)),
-        "CVRピボットテーブル": pivots.cvr_pivot(cvr),
-        "ファネルピボットテーブル": pivots.funnel_pivot(fun),
-        "宿泊施設一覧": reports.report_datasets(ew.registry),
-        "宿泊施設パフォーマンスサマリー": reports.report_performance(trends.performance_tier(cvr, ew.config)),
-    }
-    rows = [(name, sinks.write_output(outputs[name], out_root, name)) for name in PERIODIC_OUTPUTS]
-    return _result(spark, rows)
+    tables = (
+        reports.report_cvr(cvr, trends.cvr_change(cvr, conversion.cvr_excluding_ads(ew))),
+        reports.report_funnel(fun),
+        reports.report_traffic(traffic.traffic_sources(ew)),
+        reports.report_demographics(demographics.demographics(ew)),
+        pivots.cvr_pivot(cvr),
+        pivots.funnel_pivot(fun),
+        reports.report_datasets(ew.registry),
+        reports.report_performance(trends.performance_tier(cvr, ew.config)),
+    )
+    return dict(zip(PERIODIC_OUTPUTS, tables, strict=True))
+
+
+def periodic_reports(ew: EventWindow, out_root: str) -> DataFrame:
+    """Write the eight outputs of a monthly or quarterly run; return (output_name, rows)."""
+    rows = [(name, sinks.write_output(report, out_root, name)) for name, report in periodic_outputs(ew).items()]
+    return _result(ew.raw_events.sparkSession, rows)
+
+
+def labelled_reports(ew: EventWindow, out_root: str) -> DataFrame:
+    """Write the reports of a periodic run as CSV files with readable labels; return (output_name, header, rows)."""
+    rows = []
+    for name, report in periodic_outputs(ew).items():
+        labels = labelled.column_labels(name, report)
+        rows.append((name, ",".join(labels), labelled.write_labelled(report, labels, out_root, name)))
+    return ew.raw_events.sparkSession.createDataFrame(rows, "output_name string, header string, rows long")
 
 
 def comparison_reports(ew: EventWindow, out_root: str, per_site: bool = False) -> DataFrame:

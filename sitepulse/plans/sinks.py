@@ -8,9 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sitepulse.config import DEFAULT_FUNNEL_STAGES, STEP_RATE_COLUMNS
+
 PER_SITE_TABLE = "per_site"
 
-# Layout of the per-site table; the site partition is always text, never inferred.
+# Columns of an entry's two outputs.
+OUTPUT_COLUMNS = {
+    "CVR": ("period", "active_users", "purchase_users", "cvr"),
+    "ファネル": ("period", *(column for _, column, _ in DEFAULT_FUNNEL_STAGES), *STEP_RATE_COLUMNS),
+}
+
+# Layout of the per-site table.
 PER_SITE_SCHEMA = T.StructType(
     [
         T.StructField("kind", T.StringType()),
@@ -28,6 +36,7 @@ PER_SITE_SCHEMA = T.StructType(
         T.StructField("booking_to_personal_rate", T.DoubleType()),
         T.StructField("personal_to_completion_rate", T.DoubleType()),
         T.StructField("site", T.StringType()),
+        T.StructField("entry", T.IntegerType()),
     ]
 )
 
@@ -58,75 +67,36 @@ def read_output(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def write_per_site(cvr_df: DataFrame, funnel_df: DataFrame, root: str) -> DataFrame:
-    """Write '<site>_CVR' and '<site>_ファネル' outputs, replacing only sites present in cvr_df.
-
-    Both outputs of a site live in one partition (`site=<dataset_name>`) of a
-    table partitioned by site, written with dynamic partition overwrite: a site
-    with CVR rows always has a partition, so both of its outputs are replaced
-    whole (a site without funnel rows gets an empty funnel output), and sites
-    absent from the new results keep their earlier partitions untouched.
-    Returns (output_name, rows) per output written.
+    """Write '<site>_CVR' and '<site>_ファネル' outputs, replacing only entries present in cvr_df.
+
+    Both outputs of an entry live in one partition (`entry=<list_position>`), written with
+    dynamic partition overwrite: an entry with CVR rows always has a partition, so both of
+    its outputs are replaced whole (without funnel rows it gets an empty funnel output),
+    and entries absent from the new results keep theirs. The name is a column, so entries
+    of one name, or without one, keep their own outputs. Returns (output_name, rows) per
+    output written.
     """
-    cvr_rows = cvr_df.select(
-        F.col("dataset_name").alias("site"),
-        F.lit("CVR").alias("kind"),
-        "period",
-        "active_users",
-        "purchase_users",
-        "cvr",
-    )
-    sites = cvr_df.select(F.col("dataset_name").alias("site")).distinct()
-    fun = funnel_df.withColumnRenamed("dataset_name", "site").join(sites, "site", "left_semi")
-    funnel_rows = fun.select(
-        "site",
-        F.lit("ファネル").alias("kind"),
-        "period",
-        "first_visit_users",
-        "plan_selection_users",
-        "booking_input_users",
-        "personal_info_users",
-        "completion_users",
-        "hp_to_plan_rate",
-        "plan_to_booking_rate",
-        "booking_to_personal_rate",
-        "personal_to_completion_rate",
-    )
-    rows = cvr_rows.unionByName(funnel_rows, allowMissingColumns=True).hint("rebalance", "site")
+    cvr_df = cvr_df.withColumnsRenamed({"list_position": "entry", "dataset_name": "site"})
+    entries = cvr_df.select("entry", "site").distinct()
+    funnels = funnel_df.withColumnsRenamed({"list_position": "entry", "dataset_name": "site"}).join(entries, "entry", "left_semi")
+    rows = [df.select("entry", "site", F.lit(kind).alias("kind"), *OUTPUT_COLUMNS[kind]) for kind, df in (("CVR", cvr_df), ("ファネル", funnels))]
     path = output_path(root, PER_SITE_TABLE)
     (
-        rows.write.mode("overwrite")
+        rows[0].unionByName(rows[1], allowMissingColumns=True)
+        .hint("rebalance", "entry")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("site")
+        .partitionBy("entry")
         .parquet(path)
     )
-    spark = cvr_df.sparkSession
-    written = spark.read.schema(PER_SITE_SCHEMA).parquet(path).join(sites, "site", "left_semi")
-    counts = written.groupBy("site", "kind").agg(F.count(F.lit(1)).alias("rows"))
-    kinds = sites.select("site", F.explode(F.array(F.lit("CVR"), F.lit("ファネル"))).alias("kind"))
-    out = kinds.join(counts, ["site", "kind"], "left")
-    return out.select(
-        F.concat(F.col("site"), F.lit("_"), F.col("kind")).alias("output_name"),
-        F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("rows"),
-    )
+    written = cvr_df.sparkSession.read.schema(PER_SITE_SCHEMA).parquet(path)
+    counts = written.groupBy("entry", "kind").agg(F.count(F.lit(1)).alias("rows"))
+    outputs = entries.select("entry", "site", F.explode(F.array(*map(F.lit, OUTPUT_COLUMNS))).alias("kind")).join(counts, ["entry", "kind"], "left")
+    name = F.concat(F.coalesce("site", F.lit("")), F.lit("_"), F.col("kind"))
+    return outputs.select(name.alias("output_name"), F.coalesce("rows", F.lit(0)).alias("rows"))
 
 
-def read_site_output(spark: SparkSession, root: str, output_name: str) -> DataFrame:
-    """One per-site output by name, with exactly the columns of its kind."""
-    site, _, kind = output_name.rpartition("_")
-    df = spark.read.schema(PER_SITE_SCHEMA).parquet(output_path(root, PER_SITE_TABLE)).where((F.col("site") == site) & (F.col("kind") == kind))
-    if kind == "CVR":
-        cols = ["period", "active_users", "purchase_users", "cvr"]
-    else:
-        cols = [
-            "period",
-            "first_visit_users",
-            "plan_selection_users",
-            "booking_input_users",
-            "personal_info_users",
-            "completion_users",
-            "hp_to_plan_rate",
-            "plan_to_booking_rate",
-            "booking_to_personal_rate",
-            "personal_to_completion_rate",
-        ]
-    return df.select(*cols)
+def read_site_output(spark: SparkSession, root: str, entry: int, kind: str) -> DataFrame:
+    """An entry's output of kind 'CVR' or 'ファネル', with exactly the columns of its kind."""
+    rows = spark.read.schema(PER_SITE_SCHEMA).parquet(output_path(root, PER_SITE_TABLE))
+    return rows.where((F.col("entry") == entry) & (F.col("kind") == kind)).select(*OUTPUT_COLUMNS[kind])

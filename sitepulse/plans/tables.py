@@ -12,7 +12,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sitepulse.config import PERIOD_MONTH, PERIOD_QUARTER, trailing_window
+from sitepulse.config import PERIOD_MONTH, PERIOD_QUARTER, AnalysisConfig, trailing_window
 from sitepulse.operators import (
     approx,
     attribution,
@@ -56,13 +56,16 @@ def event_window(
     as_of: str = DEFAULT_AS_OF,
     months: int = DEFAULT_MONTHS,
     period: str = PERIOD_MONTH,
+    site_list: str | None = None,
+    config: AnalysisConfig | None = None,
 ) -> EventWindow:
-    return EventWindow.load(
-        spark,
-        table_path(tables_dir, "ga_events"),
-        table_path(tables_dir, "site_registry"),
-        trailing_window(as_of, months, period),
-    )
+    """The folder's events in a trailing window; every reporting query passes its keyword arguments on to here.
+
+    `site_list` names a JSON file to report by instead of the folder's registry;
+    `config` holds other metric definitions than the default ones.
+    """
+    registry = site_list or table_path(tables_dir, "site_registry")
+    return EventWindow.load(spark, table_path(tables_dir, "ga_events"), registry, trailing_window(as_of, months, period), config)
 
 
 def cvr(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
@@ -325,8 +328,9 @@ def run_request_cvr(spark: SparkSession, tables_dir: str) -> DataFrame:
     return requests.run_request_cvr(_raw(spark, tables_dir), _registry(spark, tables_dir), _runs(spark, tables_dir))
 
 
-def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
-    root = os.path.join(jobs.default_output_root(spark), "streams", name)
+def _stream_dirs(spark: SparkSession, name: str, out_root: str | None) -> tuple[str, str]:
+    """Output and checkpoint of a stream; a later call with the same out_root goes on where this one ends."""
+    root = os.path.join(out_root or jobs.default_output_root(spark), "streams", name)
     return os.path.join(root, "out"), os.path.join(root, "checkpoint")
 
 
@@ -334,36 +338,36 @@ def _export_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_event_stream(spark, os.path.join(tables_dir, "ga_events*.parquet"), base_path=tables_dir)
 
 
-def streaming_cvr(spark: SparkSession, tables_dir: str) -> DataFrame:
+def streaming_cvr(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
     """Run the streaming CVR over everything available, then return its result table."""
-    out, ckpt = _stream_dirs(spark, "cvr")
+    out, ckpt = _stream_dirs(spark, "cvr", out_root)
     reg = _registry(spark, tables_dir)
     metrics.start_streaming_cvr(_export_stream(spark, tables_dir), reg, out, ckpt).awaitTermination()
     return metrics.read_streaming_cvr(spark, out, reg)
 
 
-def streaming_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out, ckpt = _stream_dirs(spark, "funnel")
+def streaming_funnel(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    out, ckpt = _stream_dirs(spark, "funnel", out_root)
     reg = _registry(spark, tables_dir)
     metrics.start_streaming_funnel(_export_stream(spark, tables_dir), reg, out, ckpt).awaitTermination()
     return metrics.read_streaming_funnel(spark, out, reg)
 
 
-def streaming_first_touch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out, ckpt = _stream_dirs(spark, "first_touch")
+def streaming_first_touch(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    out, ckpt = _stream_dirs(spark, "first_touch", out_root)
     reg = _registry(spark, tables_dir)
     metrics.start_streaming_first_touch(_export_stream(spark, tables_dir), reg, out, ckpt).awaitTermination()
     return metrics.read_streaming_first_touch(spark, out, reg)
 
 
-def streaming_dedup_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out, ckpt = _stream_dirs(spark, "dedup")
+def streaming_dedup_events(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    out, ckpt = _stream_dirs(spark, "dedup", out_root)
     dedup.start_streaming_dedup(_export_stream(spark, tables_dir), out, ckpt).awaitTermination()
     return dedup.read_streaming_dedup(spark, out)
 
 
-def streaming_event_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out, ckpt = _stream_dirs(spark, "landing")
+def streaming_event_landing(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    out, ckpt = _stream_dirs(spark, "landing", out_root)
     store = os.path.join(out, "store")
     landing.start_streaming_landing(_export_stream(spark, tables_dir), store, ckpt).awaitTermination()
     return landing.stream_store_summary(spark, store)
@@ -424,3 +428,31 @@ def scheduled_store_run(
     root = out_root or jobs.default_output_root(spark)
     window = trailing_window(as_of, months, period)
     return store_run.scheduled_store_run(_raw(spark, tables_dir), _registry(spark, tables_dir), window, store or os.path.join(root, "store"), root)
+
+
+def report_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return requests.report_restatements(_raw(spark, tables_dir), _registry(spark, tables_dir), _runs(spark, tables_dir))
+
+
+def labelled_report_export(spark: SparkSession, tables_dir: str, out_root: str | None = None, **kw) -> DataFrame:
+    """The monthly reports as labelled CSV files under out_root."""
+    return jobs.labelled_reports(event_window(spark, tables_dir, **kw), out_root or jobs.default_output_root(spark))
+
+
+def analysis_summary(spark: SparkSession, tables_dir: str, out_root: str | None = None, **kw) -> DataFrame:
+    """The summary dashboard, written as output '分析サマリー'."""
+    ew = event_window(spark, tables_dir, **kw).materialise_activity()
+    return _written(trends.analysis_summary(conversion.cvr(ew), funnel.funnel(ew), ew.config), "分析サマリー", out_root)
+
+
+# Names that some booking engines send for a finished booking, blanks and capitals included, and both kinds of paid media.
+WIDE_DEFINITIONS = AnalysisConfig().with_events(
+    purchase_events=("purchase", "Purchase", "purchase ", "予約完了", "予約完了 "),
+    completion_events=("purchase", "Purchase", "purchase ", "予約完了", "予約完了 "),
+    ad_media=("cpm", "cpc"),
+)
+
+
+def custom_definition_run(spark: SparkSession, tables_dir: str, config: AnalysisConfig = WIDE_DEFINITIONS, **kw) -> DataFrame:
+    """Conversion and completion under a user's own definitions next to the default ones."""
+    return conversion.definition_comparison(event_window(spark, tables_dir, config=config, **kw))

@@ -49,12 +49,12 @@ def test_no_site_with_rows_fails(spark, sf001, scratch_dir):
 
 def test_per_site_outputs_leave_absent_sites_untouched(spark, sf001, scratch_dir):
     jobs.per_dataset_sink(_ew(spark, sf001), scratch_dir)
-    before = sinks.read_site_output(spark, scratch_dir, "KB-001_湖畔ロッジ_CVR").count()
+    before = sinks.read_site_output(spark, scratch_dir, 0, "CVR").count()
     reg = read_registry(spark, os.path.join(sf001, "site_registry.parquet"))
     only_one = reg.withColumn("enabled", F.col("list_position") == 1)
     written = {r.output_name: r.rows for r in jobs.per_dataset_sink(_ew(spark, sf001, only_one), scratch_dir).collect()}
     assert set(written) == {"Forest Cabin 北杜 (KB-002)_CVR", "Forest Cabin 北杜 (KB-002)_ファネル"}
-    assert sinks.read_site_output(spark, scratch_dir, "KB-001_湖畔ロッジ_CVR").count() == before
+    assert sinks.read_site_output(spark, scratch_dir, 0, "CVR").count() == before
 
 
 def test_landing_rerun_never_doubles(spark, sf001, scratch_dir):
@@ -88,5 +88,5 @@ def test_command_line_monthly_run_writes_the_eight_outputs(spark, data_root, scr
     tables_dir = os.path.join(data_root, "sf0.001")
     cli.main(["monthly", "--tables", tables_dir, "--out", scratch_dir, "--as-of", "2025-03-15"])
     for name in jobs.PERIODIC_OUTPUTS:
-        assert sinks.read_output(spark, scratch_dir, name).count() >= 0
+        assert "row_no" in sinks.read_output(spark, scratch_dir, name).columns
     assert sinks.read_output(spark, scratch_dir, "宿泊施設一覧").count() == 24

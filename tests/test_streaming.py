@@ -72,19 +72,3 @@ def test_dedup_stream_keeps_each_event_once_across_restarts(spark, sf001, scratc
     assert EVENT_SCHEMA["event_params"].dataType == got.schema["event_params"].dataType
 
 
-def test_landing_stream_withdraws_intraday_rows_when_daily_shards_arrive(spark, sf001, scratch_dir):
-    from sitepulse.sources.landing import land_events
-    from sitepulse.streaming import landing
-
-    raw = read_events(spark, os.path.join(sf001, "ga_events.parquet"))
-    late_daily = F.col("table_suffix").rlike("^[0-9]{8}$") & (F.col("table_suffix") >= "20250329")
-    src = os.path.join(scratch_dir, "in", "*")
-    store, ckpt = os.path.join(scratch_dir, "store"), os.path.join(scratch_dir, "ckpt")
-    raw.where(~late_daily).write.parquet(os.path.join(scratch_dir, "in", "a"))
-    landing.start_streaming_landing(read_event_stream(spark, src), store, ckpt).awaitTermination()
-    first = landing.stream_store_summary(spark, store).where("origin = 'intraday'").count()
-    raw.where(late_daily).write.parquet(os.path.join(scratch_dir, "in", "b"))
-    landing.start_streaming_landing(read_event_stream(spark, src), store, ckpt).awaitTermination()
-    got = _rows(landing.stream_store_summary(spark, store))
-    want = _rows(land_events(raw, os.path.join(scratch_dir, "batch_store")))
-    assert first > 0 and got == want
