@@ -10,11 +10,11 @@ from sitepulse.operators.scan import USER, EventWindow
 
 
 def page_path(location: F.Column) -> F.Column:
-    """Path of a URL: from the first '/' after '://' up to the first '?' or '#'; '/' when empty.
+    """Path of a URL: from the end of its host up to the first '?' or '#'; '/' when empty.
 
     NULL when the location is NULL or has no '://'.
     """
-    path = F.regexp_extract(location, r"://[^/]*(/[^?#]*)?", 1)
+    path = F.regexp_extract(location, r"://[^/?#]*(/[^?#]*)?", 1)
     return F.when(location.contains("://"), F.when(path == "", F.lit("/")).otherwise(path))
 
 

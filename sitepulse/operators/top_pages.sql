@@ -15,8 +15,8 @@ pv AS (
 ),
 pp AS (
     SELECT dataset, period, user_pseudo_id,
-           CASE WHEN coalesce(regexp_extract(loc, '://[^/]*(/[^?#]*)', 1), '') = '' THEN '/'
-                ELSE regexp_extract(loc, '://[^/]*(/[^?#]*)', 1) END AS page_path
+           CASE WHEN coalesce(regexp_extract(loc, '://[^/?#]*(/[^?#]*)?', 1), '') = '' THEN '/'
+                ELSE regexp_extract(loc, '://[^/?#]*(/[^?#]*)?', 1) END AS page_path
     FROM pv WHERE strpos(loc, '://') > 0
 ),
 agg AS (

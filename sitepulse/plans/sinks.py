@@ -100,3 +100,20 @@ def read_site_output(spark: SparkSession, root: str, entry: int, kind: str) -> D
     """An entry's output of kind 'CVR' or 'ファネル', with exactly the columns of its kind."""
     rows = spark.read.schema(PER_SITE_SCHEMA).parquet(output_path(root, PER_SITE_TABLE))
     return rows.where((F.col("entry") == entry) & (F.col("kind") == kind)).select(*OUTPUT_COLUMNS[kind])
+
+
+def write_lists(rows: DataFrame, entries: DataFrame, key: str, root: str, name: str) -> DataFrame:
+    """Replace the list of every entry in `entries` under output `name`; return the lists just written.
+
+    Lists are partitions by list_position. Each also gets a row without `key`, so that an
+    entry with nothing to list replaces its earlier list too; readers skip these rows.
+    """
+    path = output_path(root, name)
+    marked = rows.unionByName(entries.select("list_position"), allowMissingColumns=True).hint("rebalance", "list_position")
+    marked.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("list_position").parquet(path)
+    return read_lists(rows, key, root, name).join(entries.select("list_position"), "list_position", "left_semi").select(*rows.columns)
+
+
+def read_lists(like: DataFrame, key: str, root: str, name: str) -> DataFrame:
+    """Every entry's list under output `name`, with the columns of `like`."""
+    return like.sparkSession.read.schema(like.schema).parquet(output_path(root, name)).where(F.col(key).isNotNull())

@@ -29,6 +29,7 @@ from sitepulse.operators import (
     scan,
     traffic,
     trends,
+    visits,
 )
 from sitepulse.operators.scan import EventWindow
 from sitepulse.plans import jobs, pivots, reports, sinks, store_run
@@ -456,3 +457,20 @@ WIDE_DEFINITIONS = AnalysisConfig().with_events(
 def custom_definition_run(spark: SparkSession, tables_dir: str, config: AnalysisConfig = WIDE_DEFINITIONS, **kw) -> DataFrame:
     """Conversion and completion under a user's own definitions next to the default ones."""
     return conversion.definition_comparison(event_window(spark, tables_dir, config=config, **kw))
+
+
+def visit_sessions(spark: SparkSession, tables_dir: str, out_root: str | None = None, **kw) -> DataFrame:
+    """Write the table of visits as output 'visits' and summarise it by entry page."""
+    ew = event_window(spark, tables_dir, **kw)
+    return visits.entry_page_results(ew, _written(visits.visits(ew), "visits", out_root))
+
+
+def abandoned_bookings(spark: SparkSession, tables_dir: str, out_root: str | None = None, **kw) -> DataFrame:
+    """Replace each site's list of unfinished bookings under output 'abandoned_bookings'."""
+    ew = event_window(spark, tables_dir, **kw)
+    root = out_root or jobs.default_output_root(spark)
+    return sinks.write_lists(visits.abandoned_bookings(ew), ew.entries, "user_pseudo_id", root, "abandoned_bookings")
+
+
+def tracking_gaps(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
+    return visits.tracking_gaps(event_window(spark, tables_dir, **kw))
