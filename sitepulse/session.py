@@ -55,3 +55,12 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     """Materialise `df` into the shared checkpoint folder and cut its lineage."""
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def path_exists(spark: SparkSession, pattern: str) -> bool:
+    """Whether a file or folder matches `pattern`, on whatever file system it names."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(pattern)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.globStatus(path)
+    return found is not None and len(found) > 0

@@ -67,5 +67,5 @@ def land_events(raw: DataFrame, store: str, quarantine: str | None = None) -> Da
 
 def store_summary(spark: SparkSession, store: str) -> DataFrame:
     """Rows per (dataset, shard_date, origin) in a landed store."""
-    df = spark.read.schema(LANDED_SCHEMA).option("basePath", store).parquet(store)
+    df = spark.read.schema(LANDED_SCHEMA).parquet(store).where("origin is not null")
     return df.groupBy("dataset", "shard_date", "origin").agg(F.count(F.lit(1)).alias("rows"))

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sitepulse.schema import EVENT_COLUMNS, EVENT_SCHEMA
+from sitepulse.session import path_exists
 from sitepulse.sources.registry import enabled_entries
 
 log = logging.getLogger(__name__)
@@ -28,14 +29,6 @@ DEFAULT_TABLE_PREFIX = "events_"
 SHARD_SCHEMA = T.StructType([f for f in EVENT_SCHEMA.fields if f.name not in ("dataset", "table_suffix")])
 
 
-def _glob_exists(spark: SparkSession, pattern: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(pattern)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found = fs.globStatus(path)
-    return found is not None and len(found) > 0
-
-
 def read_sharded_export(spark: SparkSession, root: str, registry: DataFrame) -> DataFrame:
     """Union of the shard tables of every enabled dataset, tagged with dataset and table_suffix."""
     sources = {
@@ -46,7 +39,7 @@ def read_sharded_export(spark: SparkSession, root: str, registry: DataFrame) ->
     parts = []
     for dataset, prefix in sorted(sources):
         pattern = f"{root.rstrip('/')}/{dataset}/{prefix}*"
-        if not _glob_exists(spark, pattern):
+        if not path_exists(spark, pattern):
             log.warning("dataset %s has no %s* shard tables under %s; skipped", dataset, prefix, root)
             continue
         suffix = F.regexp_extract(
