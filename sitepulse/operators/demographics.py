@@ -28,13 +28,10 @@ def profile_by_dataset(ew: EventWindow) -> DataFrame:
         F.col("device.category").alias("device_category"),
         F.when(F.col("event_name").isin(*ew.config.purchase_events), 1).otherwise(0).alias("p"),
     )
-    return ev.groupBy("dataset", "period", USER).agg(
-        F.max("age").alias("age"),
-        F.max("gender").alias("gender"),
-        F.max("city").alias("city"),
-        F.max("device_category").alias("device_category"),
-        F.max("p").cast("int").alias("has_purchase"),
-    )
+    # Spark sorts its input to find greatest texts, so events are first hashed down to a user's distinct values.
+    values = ["age", "gender", "city", "device_category"]
+    distinct = ev.groupBy("dataset", "period", USER, *values).agg(F.max("p").alias("p"))
+    return distinct.groupBy("dataset", "period", USER).agg(*[F.max(v).alias(v) for v in values], F.max("p").cast("int").alias("has_purchase"))
 
 
 def user_profile(ew: EventWindow) -> DataFrame:

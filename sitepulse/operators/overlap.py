@@ -6,61 +6,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitepulse.operators.scan import USER, EventWindow
-from sitepulse.sources.registry import site_entries
-
-BITS_PER_WORD = 63
 
 
 def cross_site_audience_overlap(ew: EventWindow) -> DataFrame:
     """Shared distinct users per pair of enabled entries with different datasets.
 
-    Each user gets a bitmask of the datasets it appears in (a map-side
-    partially aggregated bit_or, so a crawler cookie seen everywhere is one
-    small row per task). Users with equal masks are counted together. For
-    every dataset a, one aggregate sums, per other dataset b, the users whose
-    mask holds both; no per-user or per-group pairs are ever produced. The
-    dataset index is registry-sized and collected to build the expressions.
+    Users are reduced to the set of datasets that they appear in, and users with equal
+    sets are counted together. Pairs are formed only from these few distinct sets, so
+    the work after the first aggregate grows with the sites and not with the users.
     """
-    datasets = sorted(r[0] for r in site_entries(ew.registry).where("dataset is not null").select("dataset").distinct().collect())
-    n = len(datasets)
-    spark = ew.raw_events.sparkSession
-    if n < 2:
-        return spark.createDataFrame(
-            [], "list_position_a int, list_position_b int, dataset_name_a string, dataset_name_b string, shared_users long"
-        )
-    words = (n + BITS_PER_WORD - 1) // BITS_PER_WORD
-    index = spark.createDataFrame(list(enumerate(datasets)), "idx int, dataset string")
-    ev = ew.window_events.where(F.col(USER).isNotNull()).select("dataset", USER).join(F.broadcast(index), "dataset")
-    word = (F.col("idx") / BITS_PER_WORD).cast("int")
-    bit = F.expr(f"shiftleft(CAST(1 AS BIGINT), idx % {BITS_PER_WORD})")
-    per_user = ev.groupBy(USER).agg(
-        *[F.bit_or(F.when(word == w, bit).otherwise(F.lit(0).cast("long"))).alias(f"w{w}") for w in range(words)]
-    )
-    masks = per_user.groupBy(*[f"w{w}" for w in range(words)]).agg(F.count(F.lit(1)).alias("users"))
-
-    def has(i: int) -> F.Column:
-        return (F.col(f"w{i // BITS_PER_WORD}").bitwiseAND(F.lit(1 << (i % BITS_PER_WORD)).cast("long"))) != 0
-
-    members = masks.select(
-        "*", F.explode(F.array_compact(F.array(*[F.when(has(i), F.lit(i)) for i in range(n)]))).alias("a")
-    )
-    rows = members.groupBy("a").agg(*[F.sum(F.when(has(b), F.col("users"))).alias(f"s{b}") for b in range(n)])
-    pairs = rows.select(
-        "a",
-        F.explode(F.array(*[F.struct(F.lit(b).alias("b"), F.col(f"s{b}").alias("shared")) for b in range(n)])).alias("p"),
-    ).select("a", "p.b", "p.shared")
-    pairs = pairs.where((F.col("a") != F.col("b")) & (F.col("shared") > 0))
-    named = (
-        pairs.join(F.broadcast(index.withColumnRenamed("idx", "a").withColumnRenamed("dataset", "ds_a")), "a")
-        .join(F.broadcast(index.withColumnRenamed("idx", "b").withColumnRenamed("dataset", "ds_b")), "b")
-    )
-    ea = ew.entries.select(
-        F.col("dataset").alias("ds_a"), F.col("list_position").alias("list_position_a"), F.col("dataset_name").alias("dataset_name_a")
-    )
-    eb = ew.entries.select(
-        F.col("dataset").alias("ds_b"), F.col("list_position").alias("list_position_b"), F.col("dataset_name").alias("dataset_name_b")
-    )
-    out = named.join(ea, "ds_a").join(eb, "ds_b").where(F.col("list_position_a") < F.col("list_position_b"))
-    return out.select(
-        "list_position_a", "list_position_b", "dataset_name_a", "dataset_name_b", F.col("shared").cast("long").alias("shared_users")
-    )
+    seen = ew.window_events.where(F.col(USER).isNotNull()).select("dataset", USER).distinct()
+    sets = seen.groupBy(USER).agg(F.sort_array(F.collect_set("dataset")).alias("datasets")).where("size(datasets) > 1")
+    members = sets.groupBy("datasets").agg(F.count(F.lit(1)).alias("users")).select("users", "datasets", F.explode("datasets").alias("a"))
+    pairs = members.select("users", "a", F.explode("datasets").alias("b")).where("a <> b").groupBy("a", "b").agg(F.sum("users").alias("shared_users"))
+    for side in ("a", "b"):
+        names = {"list_position": f"list_position_{side}", "dataset_name": f"dataset_name_{side}"}
+        pairs = pairs.join(ew.entries.select("dataset", *names).withColumnsRenamed({"dataset": side, **names}), side)
+    ordered = pairs.where("list_position_a < list_position_b")
+    return ordered.select("list_position_a", "list_position_b", "dataset_name_a", "dataset_name_b", "shared_users")

@@ -26,7 +26,7 @@ def row_fingerprint(columns: list[str]) -> F.Column:
     (native row hashes skip NULLs and would confuse them). Grouping by these 32
     bytes instead of by every column shuffles a fraction of the bytes.
     """
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in columns])), 256)
+    return F.unhex(F.sha2(F.to_json(F.struct(*[F.col(c) for c in columns])), 256))
 
 
 def suffix_classes(raw: DataFrame) -> DataFrame:
@@ -103,7 +103,7 @@ def canonical_form(name: str | None) -> str | None:
     """NFC-normalised, blank-trimmed, lower-cased event name."""
     if name is None:
         return None
-    return unicodedata.normalize("NFC", name).strip().lower()
+    return unicodedata.normalize("NFC", name).strip(" ").lower()
 
 
 def funnel_name_variants(raw: DataFrame, window: ReportWindow, config: AnalysisConfig | None = None) -> DataFrame:

@@ -189,9 +189,8 @@ def dataset_coverage(ew: EventWindow) -> DataFrame:
     uses it to skip empty sites visibly and to fail when no site has rows.
     """
     rows = window_rows(ew.raw_events, ew.window)
-    per_user = rows.groupBy("dataset", USER).agg(
-        F.count(F.lit(1)).alias("n"), F.min("event_date").alias("lo"), F.max("event_date").alias("hi")
-    )
+    user_days = rows.groupBy("dataset", USER, "event_date").agg(F.count(F.lit(1)).alias("n"))
+    per_user = user_days.groupBy("dataset", USER).agg(F.sum("n").alias("n"), F.min("event_date").alias("lo"), F.max("event_date").alias("hi"))
     per_ds = per_user.groupBy("dataset").agg(
         F.sum("n").alias("window_rows"),
         F.count(USER).alias("users"),

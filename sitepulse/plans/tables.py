@@ -33,6 +33,7 @@ from sitepulse.operators import (
 )
 from sitepulse.operators.scan import EventWindow
 from sitepulse.plans import jobs, pivots, reports, sinks, store_run
+from sitepulse.session import reliable_checkpoint
 from sitepulse.sources.events import event_scan as scan_shards
 from sitepulse.sources.events import read_events
 from sitepulse.sources.landing import event_quarantine as quarantine_rows
@@ -136,7 +137,7 @@ def multi_dataset_scan(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
 def dataset_coverage(spark: SparkSession, tables_dir: str, require_rows: bool = True, **kw) -> DataFrame:
     """Coverage per registry entry; by default fails when no enabled entry has window rows."""
     cov = scan.dataset_coverage(event_window(spark, tables_dir, **kw))
-    return scan.require_site_rows(cov) if require_rows else cov
+    return scan.require_site_rows(reliable_checkpoint(cov)) if require_rows else cov
 
 
 def event_param_flatten(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
