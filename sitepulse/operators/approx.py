@@ -5,18 +5,14 @@ Distinct users come from HyperLogLog sketches (Apache DataSketches, through
 is shuffled: each task ships one small sketch per (site, period). These
 sketches hold exact coupon lists while a group is small, so small sites are
 counted exactly, and they merge, so daily sketches can be unioned into months. Top
-pages come from mergeable frequent-item summaries: each input partition keeps
-at most `counters` paths per (site, period) using the Misra-Gries rule, the
-summaries are added up per (site, period) and reduced again, which bounds the
-under-count of any path by N / (counters + 1), N being the period's views.
+pages come from frequent-item sketches (`approx_top_k`), which each task fills for its
+own rows and Spark merges: while a site has no more paths than a sketch tracks, the
+counts are exact, and beyond that they are off by a small share of the period's views.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitepulse.operators.pages import page_views
@@ -24,8 +20,8 @@ from sitepulse.operators.scan import USER, EventWindow
 
 # log2 of the sketch size: 2^14 buckets, about 0.8% relative standard error.
 SKETCH_LG_K = 14
-# Counters kept per (site, period) by the top-pages summaries: error <= N / 501.
-TOP_PAGE_COUNTERS = 500
+# Paths tracked per (site, period): counts are off by at most 3.5 / 4096 of the period's views.
+TRACKED_PAGES = 4096
 
 
 def _estimate(col: F.Column, lg_k: int) -> F.Column:
@@ -49,49 +45,8 @@ def approx_cvr(ew: EventWindow, lg_k: int = SKETCH_LG_K) -> DataFrame:
     )
 
 
-def _partition_summaries(counters: int):
-    """Per-partition summariser; self-contained so it ships to Python workers by value."""
-
-    def reduce_counters(counts: pd.DataFrame) -> pd.DataFrame:
-        # Misra-Gries reduction per (dataset, period): subtract the (counters+1)-th count, keep positives.
-        out = []
-        for _, g in counts.groupby(["dataset", "period"], sort=False):
-            if len(g) > counters:
-                g = g.sort_values("n", ascending=False)
-                cut = g["n"].iloc[counters]
-                g = g.iloc[:counters].assign(n=lambda x: x["n"] - cut)
-                g = g[g["n"] > 0]
-            out.append(g)
-        return pd.concat(out, ignore_index=True) if out else counts.iloc[0:0]
-
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        keys = ["dataset", "period", "page_path"]
-        acc = None
-        for pdf in batches:
-            c = pdf.groupby(keys, sort=False).size().rename("n").reset_index()
-            acc = c if acc is None else pd.concat([acc, c]).groupby(keys, sort=False)["n"].sum().reset_index()
-            if len(acc) > 4 * counters:
-                acc = reduce_counters(acc)
-        if acc is not None and len(acc):
-            yield reduce_counters(acc).astype({"n": "int64"})
-
-    return summarise
-
-
-def approx_top_pages(ew: EventWindow, counters: int = TOP_PAGE_COUNTERS) -> DataFrame:
-    """Up to `top_pages` paths per (site, period) with estimated views (never over-counted)."""
-    pv = page_views(ew).select("dataset", "period", "page_path")
-    summaries = pv.mapInPandas(_partition_summaries(counters), "dataset string, period string, page_path string, n long")
-    merged = summaries.groupBy("dataset", "period", "page_path").agg(F.sum("n").alias("n"))
-    by_count = Window.partitionBy("dataset", "period").orderBy(F.col("n").desc())
-    ranked = merged.withColumn("_r", F.row_number().over(by_count))
-    cut = ranked.where(F.col("_r") == counters + 1).select("dataset", "period", F.col("n").alias("_cut"))
-    reduced = (
-        ranked.where(F.col("_r") <= counters)
-        .join(cut, ["dataset", "period"], "left")
-        .withColumn("est", F.col("n") - F.coalesce(F.col("_cut"), F.lit(0)))
-        .where(F.col("est") > 0)
-    )
-    w = Window.partitionBy("dataset", "period").orderBy(F.col("est").desc(), F.col("page_path").asc())
-    top = reduced.withColumn("_k", F.row_number().over(w)).where(F.col("_k") <= ew.config.top_pages)
-    return ew.tag(top.select("dataset", "period", "page_path", F.col("est").cast("double").alias("page_views_estimate")))
+def approx_top_pages(ew: EventWindow, tracked: int = TRACKED_PAGES) -> DataFrame:
+    """Up to `top_pages` paths per (site, period) with estimated views."""
+    top = F.call_function("approx_top_k", F.col("page_path"), F.lit(ew.config.top_pages), F.lit(tracked))
+    found = page_views(ew).groupBy("dataset", "period").agg(top.alias("top")).select("dataset", "period", F.inline("top"))
+    return ew.tag(found.select("dataset", "period", F.col("item").alias("page_path"), F.col("count").cast("double").alias("page_views_estimate")))

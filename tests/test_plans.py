@@ -37,6 +37,7 @@ LAZY = CORE + [
     "run_request_cvr",
     "approx_active_users",
     "approx_cvr",
+    "approx_top_pages",
     "cross_site_audience_overlap",
     "conversion_forecast",
 ]

@@ -1,13 +1,15 @@
 """Metrics, reports, pivots and both report runs, cell by cell, against loops over the window rows."""
 
 import os
+import unicodedata
 from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 
 from sitepulse.plans import jobs, sinks, tables
+from sitepulse.sources.events import read_events
 from sitepulse.sources.registry import read_registry
-from tests.brute import STAGES, SiteMetrics, close, first_value, is_day, ratio, window_by_entry
+from tests.brute import END, STAGES, START, SiteMetrics, close, first_value, is_day, ratio, window_by_entry
 from tests.test_visits import path_of
 
 STEPS = ("HP→プラン選択率", "プラン選択→予約内容率", "予約内容→個人情報率", "個人情報→完了率")
@@ -106,6 +108,44 @@ def test_scans_and_coverage(spark, where, sites):
     same(tables.dataset_registry(spark, where), [r[:5] for r in listed if r[5]])
 
 
+def test_trend_and_scorecard(spark, where, sites):
+    def change(now, before):
+        return now / before if now and before else None
+
+    trend, card = [], []
+    for e, s, _ in sites:
+        for label in {k[1] for k in s.traffic}:
+            before = (None, None)
+            for m in sorted(k[0] for k in s.traffic if k[1] == label):
+                users, buyers = s.traffic[m, label]
+                now = (users, ratio(buyers, users))
+                trend.append((*e, m, label, users, change(users, before[0]), now[1], change(now[1], before[1])))
+                before = now
+        for m, v in s.cvr.items():
+            top = min((-n[0], k[1]) for k, n in s.traffic.items() if k[0] == m)
+            ends = s.funnel.get(m, (0,) * 5)
+            card.append((*e, m, *v, s.no_ads.get(m, (0, 0, None))[2], ends[0], ends[4], top[1], -top[0]))
+    same(tables.traffic_source_trend(spark, where), trend)
+    same(tables.site_period_scorecard(spark, where), card)
+
+
+def test_rows_set_aside_and_name_variants(spark, where):
+    rows = read_events(spark, f"{where}/ga_events.parquet").collect()
+    aside, variants = [], {}
+    named = {n for names in STAGES for n in names}
+    for r in rows:
+        day = r.table_suffix.removeprefix("intraday_")
+        checks = (("bad_suffix", not is_day(day)), ("bad_event_date", not is_day(r.event_date)), ("date_after_shard", r.event_date > day), ("null_event_name", r.event_name is None))
+        reason = next((name for name, bad in checks if bad), None)
+        if reason:
+            aside.append((r.dataset, r.table_suffix, r.event_date, r.event_timestamp, r.event_name, r.user_pseudo_id, reason))
+        plain = unicodedata.normalize("NFC", r.event_name or "").strip(" ").lower()
+        if is_day(r.table_suffix) and START <= r.table_suffix <= END and plain in named and r.event_name not in named:
+            variants.setdefault((r.dataset, r.event_name, plain), []).append(r.user_pseudo_id)
+    assert close([tuple(r) for r in tables.event_quarantine(spark, where).collect()], aside)
+    same(tables.funnel_name_variants(spark, where), [(*k, len(u), len(set(u) - {None})) for k, u in variants.items()])
+
+
 def numbered(rows):
     return [(i, *r) for i, r in enumerate(rows, 1)]
 
