@@ -41,6 +41,7 @@ from sitepulse.sources.landing import land_events
 from sitepulse.sources.registry import dataset_registry as enabled_registry
 from sitepulse.sources.registry import read_registry
 from sitepulse.sources.runs import read_runs
+from sitepulse.sources.sharded import read_sharded_export
 from sitepulse.streaming import dedup, landing, metrics
 from sitepulse.streaming.source import read_event_stream
 
@@ -422,14 +423,22 @@ def scheduled_store_run(
     tables_dir: str,
     store: str | None = None,
     out_root: str | None = None,
+    shards: str | None = None,
     as_of: str = DEFAULT_AS_OF,
     months: int = DEFAULT_MONTHS,
     period: str = PERIOD_MONTH,
+    site_list: str | None = None,
+    config: AnalysisConfig | None = None,
 ) -> DataFrame:
-    """Land the export in `store` and write the reports from it (both default to fresh folders)."""
+    """Land the export in `store` and write the reports from it (both default to fresh folders).
+
+    The export is the folder's event table, or `shards`: one folder per dataset with a
+    table per shard, named by each site's table prefix.
+    """
     root = out_root or jobs.default_output_root(spark)
-    window = trailing_window(as_of, months, period)
-    return store_run.scheduled_store_run(_raw(spark, tables_dir), _registry(spark, tables_dir), window, store or os.path.join(root, "store"), root)
+    registry = read_registry(spark, site_list or table_path(tables_dir, "site_registry"))
+    raw = read_sharded_export(spark, shards, registry) if shards else _raw(spark, tables_dir)
+    return store_run.scheduled_store_run(raw, registry, trailing_window(as_of, months, period), store or os.path.join(root, "store"), root, config)
 
 
 def report_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sitepulse.config import trailing_window
 from sitepulse.operators.scan import EventWindow
-from sitepulse.plans import jobs, sinks, tables
+from sitepulse.plans import cli, jobs, sinks, tables
 from sitepulse.plans.store_run import scheduled_store_run, unlanded_rows
 from sitepulse.sources.events import read_events, read_landed_events, window_rows
 from sitepulse.sources.registry import read_registry
@@ -51,3 +51,7 @@ def test_run_from_one_folder_per_dataset_and_shard(spark, scratch_dir):
     assert (got["landed"], got["superseded"], got["set_aside"], got["宿泊施設CVR分析"]) == (3, 0, 0, 3)
     days = {r.shard_date for r in spark.read.parquet(f"{scratch_dir}/store").where(F.col("dataset") == "A").collect()}
     assert days == {dt.date(2024, 4, 1), dt.date(2024, 5, 1)}
+    registry.write.parquet(f"{scratch_dir}/tables/site_registry.parquet")
+    where = ["--tables", f"{scratch_dir}/tables", "--shards", f"{scratch_dir}/export", "--store", f"{scratch_dir}/store2", "--out", f"{scratch_dir}/out2"]
+    cli.main(["quarterly", *where, "--as-of", "2025-03-15"])
+    assert {r.period for r in sinks.read_output(spark, f"{scratch_dir}/out2", "宿泊施設CVR分析").collect()} == {"2024-Q2"}
