@@ -10,18 +10,18 @@ operations only.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
-from functools import reduce
+from collections.abc import Sequence
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitepulse.llm.stored import stored
+from sitepulse.session import bounded_broadcast
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-VERDICTS = ("allow", "block")
-# Mined rules combine at most so many tokens.
-RULE_TOKENS = 7
+# Marks a basket's verdict among its tokens.
+VERDICT = "verdict="
 
 
 def host(url: Column) -> Column:
@@ -72,37 +72,38 @@ def tokens() -> Column:
     return F.array_distinct(F.concat(*[_named(k, v) for k, v in found.items()]))
 
 
-def _among(known: Iterable[str]) -> Column:
-    """The URL's tokens that are known, in order."""
-    return F.array_sort(F.array_intersect("tokens", F.array(*map(F.lit, sorted(known))).cast("array<string>")))
+def shared_items(labelled: DataFrame, least: int) -> dict[str, str]:
+    """The tokens that at least `least` URLs have, each with the item that stands for it.
+
+    Tokens of exactly the same URLs, such as a host's name and its first label, are one
+    item, or mining would find every combination of them. They are told by their number
+    of URLs and the sum of these URLs' random marks. A URL with n tokens adds n to the sum
+    of all counts, so few tokens are frequent whatever the number of pages.
+    """
+    marked = labelled.withColumn("mark", F.xxhash64(F.monotonically_increasing_id()).cast("decimal(38,0)"))
+    counted = marked.select("mark", F.explode("tokens").alias("token")).groupBy("token").agg(F.count(F.lit(1)).alias("n"), F.sum("mark").alias("marks"))
+    same = counted.where(F.col("n") >= least).groupBy("n", "marks").agg(F.sort_array(F.collect_list("token")).alias("tokens")).collect()
+    return {token: r.tokens[0] for r in same for token in r.tokens}
+
+
+def _items(items: dict[str, str]) -> Column:
+    """The items of the URL's tokens, in order."""
+    if not items:
+        return F.array().cast("array<string>")
+    named = F.create_map(*[F.lit(x) for pair in items.items() for x in pair])
+    known = F.array_intersect("tokens", F.array(*map(F.lit, items)))
+    return F.array_sort(F.array_distinct(F.transform(known, lambda t: named[t])))
 
 
-def mine(labelled: DataFrame, min_support: float, min_confidence: float) -> DataFrame:
-    """Association rules from rows of tokens and verdict: tokens (array), verdict, confidence, support.
+def mine(labelled: DataFrame, items: dict[str, str], min_support: float, min_confidence: float) -> DataFrame:
+    """Association rules from rows of tokens and verdict: tokens (items), verdict, confidence, support.
 
-    Combinations grow by one token at a time. One that is too rare, that always
-    has one verdict, or that its last token does not narrow is not grown: no
-    longer combination would be more confident than those that are found.
+    Spark's FP-growth finds the combinations of items and verdicts that are frequent.
     """
-    total = labelled.count()
-    least = max(1, math.ceil(min_support * total))
-    # A URL with n tokens adds n / total to the sum of all shares, so few tokens are frequent whatever the number of pages.
-    frequent = [r.token for r in labelled.select(F.explode("tokens").alias("token")).groupBy("token").count().where(F.col("count") >= least).collect()]
-    sets = stored(labelled.groupBy(_among(frequent).alias("seen"), "verdict").count())
-    grown = sets.select("*", F.array().cast("array<string>").alias("tokens"), F.lit(total + 1).alias("before"))
-    votes = [F.sum(F.when(F.col("verdict") == v, F.col("count")).otherwise(0)).alias(v) for v in VERDICTS]
-    rules = []
-    for _ in range(RULE_TOKENS):
-        later = F.filter("seen", lambda t: t > F.coalesce(F.try_element_at("tokens", F.lit(-1)), F.lit("")))
-        grown = grown.select("seen", "verdict", "count", "before", "tokens", F.explode(later).alias("token")).withColumn("tokens", F.concat("tokens", F.array("token")))
-        counted = grown.groupBy("tokens").agg(F.sum("count").alias("all"), F.max("before").alias("before"), *votes)
-        found = stored(counted.where((F.greatest(*VERDICTS) >= least) & (F.col("all") < F.col("before"))))
-        rules += [found.where(F.col(v) >= least).select("tokens", F.lit(v).alias("verdict"), (F.col(v) / F.col("all")).alias("confidence"), (F.col(v) / total).alias("support")) for v in VERDICTS]
-        open_ = found.where(F.greatest(*VERDICTS) < F.col("all")).select("tokens", F.col("all").alias("before"))
-        if open_.isEmpty():
-            break
-        grown = grown.drop("before", "token").join(open_, "tokens")
-    return reduce(DataFrame.unionAll, rules).where(F.col("confidence") >= min_confidence)
+    baskets = labelled.select(F.concat(_items(items), F.array(F.concat(F.lit(VERDICT), "verdict"))).alias("items"))
+    rules = FPGrowth(minSupport=min_support, minConfidence=min_confidence).fit(baskets).associationRules
+    said = F.col("consequent")[0]
+    return rules.where(said.startswith(VERDICT)).select(F.col("antecedent").alias("tokens"), F.substring(said, len(VERDICT) + 1, 99).alias("verdict"), "confidence", "support")
 
 
 def judge_urls(
@@ -120,10 +121,12 @@ def judge_urls(
     parts = pages.select("page_id", F.coalesce(url, F.lit("")).alias("url"), host(url).alias("host"), path(url).alias("path"))
     rule, verdict = policy_rule(rules)
     judged = parts.withColumns({"rule": rule, "verdict": verdict, "tokens": tokens()})
-    mined = stored(mine(judged.where("verdict is not null"), min_support, min_confidence))
+    labelled = stored(judged.where("verdict is not null").select("tokens", "verdict"))
+    items = shared_items(labelled, max(1, math.ceil(min_support * labelled.count())))
+    mined = stored(mine(labelled, items, min_support, min_confidence))
     index = mined.select(F.explode("tokens").alias("token"), "tokens", "confidence", "verdict")
-    known = [r.token for r in index.select("token").distinct().collect()]
-    judged = judged.withColumn("seen", _among(known))
+    known = {r.token for r in index.select("token").distinct().collect()}
+    judged = judged.withColumn("seen", _items({token: item for token, item in items.items() if item in known}))
     # Few distinct token sets are left, so rules are matched once per set.
     sets = judged.where("verdict is null").select("seen").distinct()
     matched = (
@@ -135,7 +138,7 @@ def judge_urls(
         .groupBy("seen")
         .agg(F.max(F.struct("confidence", F.size("tokens"), "verdict"))["verdict"].alias("mined"))
     )
-    return judged.join(matched, "seen", "left").select(
+    return judged.join(bounded_broadcast(stored(matched)), "seen", "left").select(
         "page_id",
         "host",
         "path",

@@ -1,11 +1,13 @@
 """Source mixing, URL rules, licence rules and the quality classifier. All texts and addresses are made up."""
 
+import itertools
 import random
 import re
 
 import pytest
 from pyspark.sql import functions as F
 
+from sitepulse.llm import url_filter
 from sitepulse.llm.licenses import FAMILIES, NOTICES, detect_licenses, resolve, signature_rules
 from sitepulse.llm.mixing import fill, mixed, taken
 from sitepulse.llm.quality import score_quality
@@ -78,6 +80,23 @@ def test_url_rules_are_learned(spark):
     assert judge_urls(spark.createDataFrame([], "page_id long, url string"), URL_RULES).count() == 0
 
 
+def test_mined_rules_are_all_frequent_combinations(spark):
+    rng = random.Random(2)
+    rows = [(sorted({"a", "b", *rng.sample("cdefghij", rng.randint(0, 5))}), rng.choice(["block", "block", "allow"])) for _ in range(120)]
+    labelled = spark.createDataFrame(rows, "tokens array<string>, verdict string")
+    items = url_filter.shared_items(labelled, 12)
+    assert items == {t: "a" if t == "b" else t for t in items}
+    want = {}
+    for n in range(1, 8):
+        for tokens in itertools.combinations(sorted(set(items.values())), n):
+            fit = [v for have, v in rows if set(tokens) <= set(have)]
+            for verdict in {"block", "allow"}:
+                if fit.count(verdict) >= 12 and fit.count(verdict) >= 0.6 * len(fit):
+                    want[tokens, verdict] = (round(fit.count(verdict) / len(fit), 9), round(fit.count(verdict) / 120, 9))
+    got = {(tuple(sorted(r.tokens)), r.verdict): (round(r.confidence, 9), round(r.support, 9)) for r in url_filter.mine(labelled, items, 0.1, 0.6).collect()}
+    assert want and got == want
+
+
 def test_url_rules_use_every_label_folder_and_parameter(spark):
     long = "/".join(f"d{i}" for i in range(30))
     rows = [(i, f"http://www.pills.s{i}.net/es/{long}/casino/{i}?id=1&bonus=2") for i in range(100)]
