@@ -71,7 +71,8 @@ def plan(sized: DataFrame, weights: Sequence[float], share: float, max_epochs: f
     reached = by_slot.withColumn("middle", F.sum("slot_size").over(so_far) - F.col("slot_size") / 2)
     renamed = targets.withColumnRenamed("source", "of")
     chosen = reached.join(renamed, F.col("source").eqNullSafe(F.col("of"))).groupBy("of", *[c for c in renamed.columns if c != "of"])
-    slots = F.max(F.when(F.col("middle") <= F.col("rest"), F.col("slot") + 1))
+    # With less than half a word to take nothing is, or empty texts could exceed the epochs.
+    slots = F.max(F.when((F.col("middle") <= F.col("rest")) & (F.col("rest") >= 0.5), F.col("slot") + 1))
     return chosen.agg(F.coalesce(slots, F.lit(0)).alias("slots")).drop("rest").withColumnRenamed("of", "source")
 
 

@@ -222,12 +222,20 @@ class PieceCodec:
         return b"".join(map(self.bytes.__getitem__, ids.tolist())).decode()[1:]
 
 
+def _copy_keys(keys: np.ndarray) -> np.ndarray:
+    """Different keys for copies of a document that follow one another; the first copy keeps its key."""
+    place = np.arange(len(keys))
+    fresh = np.append(True, keys[1:] != keys[:-1])[: len(keys)]
+    copy = place - np.maximum.accumulate(np.where(fresh, place, 0))
+    return np.where(copy > 0, ta.mix64(keys + copy.astype(np.uint64)), keys)
+
+
 def _coded(model_file: str, dropout: float, seed: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = PieceCodec(model_file, dropout, seed)
         for batch in batches:
             texts = [t or "" for t in batch.column("text").to_pylist()]
-            keys = np.asarray(batch.column("key")).astype(np.uint64)
+            keys = _copy_keys(np.asarray(batch.column("key")).astype(np.uint64))
             room = np.concatenate([[0], np.cumsum([len(t) for t in texts])])
             for first, end, _, _ in ta.blocks(room, room, GROUP_CHARACTERS):
                 ids, counts = codec.encode(texts[first:end], keys[first:end])
@@ -245,7 +253,8 @@ def encode_pieces(docs: DataFrame, model_file: str, dropout: float = 0.1, seed:
     `docs` needs doc_id and text; executors read `model_file` from the same
     path. Returns per input row doc_id, piece_ids (array of int) and lossless
     (whether decoding the ids gives the text). A null or empty text has no
-    pieces; repeated rows are cut alike; a null doc_id is a key like any other.
+    pieces; a null doc_id is a key like any other. Rows of one doc_id that follow one
+    another, as a mix makes them, are each cut anew.
     With dropout 0 the ids are those of the sentencepiece library.
     """
     kind = dict(docs.dtypes)["doc_id"]
