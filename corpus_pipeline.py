@@ -12,6 +12,7 @@ copy, so the deduplication stages leave them in.
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,8 @@ from pyspark.sql import functions as F
 from sitepulse.llm import exact_dedup, mixing, near_dedup, pieces, quality, queries
 from sitepulse.session import bounded_broadcast, checkpoint_dir
 
+log = logging.getLogger(__name__)
+
 # Ids of dropped documents are broadcast up to this many (8 bytes each) and shuffled beyond it.
 DROPPED_IDS = 2_000_000
 
@@ -31,9 +34,14 @@ def _without(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that the quality classifier rejects."""
-    scored = quality.score_quality(docs, queries.quality_labels(spark, folder))
-    return scored.where(F.col("score") >= queries.QUALITY_THRESHOLD).select(*docs.columns)
+    """Drop documents that the quality classifier rejects; without labels to learn from, none is."""
+    labels = queries.quality_labels(spark, folder)
+    if labels.where("label is not null").isEmpty():
+        log.warning("no quality labels: every document is kept")
+        return docs
+    own = {c: f"own {c}" for c in docs.columns if c == "score"}
+    scored = quality.score_quality(docs.withColumnsRenamed(own), labels).where(F.col("score") >= queries.QUALITY_THRESHOLD)
+    return scored.drop("score").withColumnsRenamed({new: old for old, new in own.items()})
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
