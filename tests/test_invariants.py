@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from sitepulse.config import trailing_window
-from sitepulse.operators import conversion, demographics, funnel, scan, traffic
+from sitepulse.operators import conversion, demographics, funnel, journeys, scan, traffic, visits
 from sitepulse.sources.events import read_events
 from sitepulse.sources.registry import read_registry
+from tests.brute import close
 
 
 @pytest.fixture(scope="module")
@@ -73,6 +74,18 @@ def test_adding_a_dataset_changes_no_other(odd):
     assert _rows(base) == _rows(more)
 
 
-def test_funnel_stages_may_grow_between_steps(odd):
-    rates = funnel.funnel(_window(*odd)).select("plan_to_booking_rate").where("plan_to_booking_rate > 1").count()
-    assert rates >= 0
+def test_repeated_events_change_no_journey_visit_or_gap(odd):
+    events, registry = odd
+    doubled = events.unionByName(events).repartition(7)
+    a, b = _window(events, registry), _window(doubled, registry)
+    for f in (journeys.booking_attribution, journeys.visitor_cohorts, visits.visits, visits.abandoned_bookings, visits.tracking_gaps):
+        assert close([tuple(r) for r in f(a).collect()], [tuple(r) for r in f(b).collect()]), f
+
+
+def test_credits_add_up_to_the_bookers_of_a_site(odd):
+    ew = _window(*odd)
+    bought = ew.window_events.where("event_name = 'purchase' and user_pseudo_id is not null").groupBy("dataset").agg(F.count_distinct("user_pseudo_id").alias("bookers"))
+    want = {r.list_position: r.bookers for r in ew.tag(bought).collect()}
+    sums = journeys.booking_attribution(ew).groupBy("list_position").agg(F.sum("credited_bookings").alias("credit"), F.sum("credit_share").alias("share"))
+    assert {r.list_position: round(r.credit, 6) for r in sums.collect()} == want
+    assert all(r.share == pytest.approx(1.0) for r in sums.collect())
