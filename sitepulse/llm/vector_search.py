@@ -81,7 +81,9 @@ def search(tree: dict[str, np.ndarray], query: np.ndarray, own_id: int, k: int)
     base = q @ q + float(tree["square"])
     point = np.append(q, 0.0)
     slack = _SLACK * np.sqrt(base + 1)
-    scores, ids = np.zeros(0), np.zeros(0, np.int64)
+    # Doubles add up integers exactly below 2^53; beyond that, scores are integers throughout.
+    kind = np.float64 if np.sqrt(float(tree["square"])) * np.sqrt(q @ q) < 2.0**53 else np.int64
+    scores, ids, factors = np.zeros(0, kind), np.zeros(0, np.int64), query.astype(kind)
     reach = np.inf  # distance of the k-th best so far
 
     def distance(node: int) -> float:
@@ -95,7 +97,7 @@ def search(tree: dict[str, np.ndarray], query: np.ndarray, own_id: int, k: int)
         first, last = int(tree["first"][node]), int(tree["last"][node])
         if tree["leaf"][node]:
             possible = first + np.flatnonzero(np.abs(tree["to_parent"][first:last] - away) <= reach)
-            found = tree["rows"][possible] @ q
+            found = tree["rows"][possible].astype(kind, copy=False) @ factors
             named = tree["ids"][possible]
             other = named != own_id
             scores, ids = np.append(scores, found[other]), np.append(ids, named[other])
@@ -103,7 +105,7 @@ def search(tree: dict[str, np.ndarray], query: np.ndarray, own_id: int, k: int)
                 best = np.lexsort((ids, -scores))[:k]
                 scores, ids = scores[best], ids[best]
             if len(ids) == k:
-                reach = np.sqrt(max(0.0, base - 2 * scores.min())) + slack
+                reach = np.sqrt(max(0.0, base - 2 * float(scores.min()))) + slack
         else:
             bounds = np.abs(tree["up"][first:last] - away) - tree["radius"][first:last]
             for child in first + np.flatnonzero(bounds <= reach):
@@ -127,7 +129,7 @@ def _tree(table: pa.Table) -> pa.Table:
 
 
 def _block(table: pa.Table) -> pa.Table:
-    vectors = _matrix(table["vector"]).astype("<i4")
+    vectors = _matrix(table["vector"]).astype("<i8")
     ids = np.asarray(table["vec_id"]).astype("<i8")
     row = {"block": table["block"].slice(0, 1), "query_ids": pa.array([ids.tobytes()], pa.binary()), "queries": pa.array([vectors.tobytes()], pa.binary())}
     return pa.table(row)
@@ -140,7 +142,7 @@ def _searcher(k: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Record
                 with np.load(io.BytesIO(row["tree"])) as packed:
                     tree = dict(packed)
                 ids = np.frombuffer(row["query_ids"], "<i8")
-                found = [(int(i), o, s) for i, q in zip(ids, np.frombuffer(row["queries"], "<i4").reshape(len(ids), -1), strict=True) for s, o in search(tree, q, int(i), k)]
+                found = [(int(i), o, s) for i, q in zip(ids, np.frombuffer(row["queries"], "<i8").reshape(len(ids), -1), strict=True) for s, o in search(tree, q, int(i), k)]
                 columns = [pa.array([f[i] for f in found], pa.int64()) for i in range(3)]
                 yield pa.RecordBatch.from_arrays(columns, ["query_id", "vec_id", "score"])
 
@@ -148,8 +150,8 @@ def _searcher(k: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Record
 
 
 def quantised(rows: DataFrame, scale: int = 256) -> DataFrame:
-    """vec_id and the vector as integers floor(scale * x); rows without an id or with a null, missing or non-finite component drop out."""
-    wide = F.transform("embedding", lambda x: F.floor(F.lit(float(scale)) * x.cast("double")).cast("int"))
+    """vec_id and the vector as integers floor(scale * x); rows without an id or with a null, missing or non-finite component drop out. Scores must fit a long."""
+    wide = F.transform("embedding", lambda x: F.floor(F.lit(float(scale)) * x.cast("double")))
     fit = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x.cast("double")) & (F.abs(x.cast("double")) < float("inf")))
     return rows.where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & (F.size("embedding") > 0) & fit).select(F.col("vec_id").cast("long").alias("vec_id"), wide.alias("vector"))
 

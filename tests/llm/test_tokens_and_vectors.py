@@ -121,3 +121,12 @@ def test_top_products_over_odd_vectors(spark):
     got = [tuple(r) for r in top_products(vectors, vectors, 5).orderBy("query_id", "rank").collect()]
     assert got == [(1, 1, 2, 32768), (1, 2, 3, 32640), (2, 1, 1, 32768), (2, 2, 3, 32640), (3, 1, 1, 32640), (3, 2, 2, 32640)]
     assert top_products(vectors.limit(0), vectors.limit(0), 5).count() == 0
+
+
+def test_large_components_are_scored_exactly(spark):
+    rows = [(i, [x, 1.0]) for i, x in enumerate([1e7, -1e7, 0.5, 9_999_999.75, 0.25, 1e6])]
+    found = top_products(*[quantised(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))] * 2, 2)
+    whole = {i: (int(x * 256), 256) for i, (x, _) in rows}
+    for i, (a, b) in whole.items():
+        best = sorted(((-(a * c + b * d), j) for j, (c, d) in whole.items() if j != i))[:2]
+        assert [(-r.score, r.vec_id) for r in found.where(f"query_id = {i}").orderBy("rank").collect()] == best
