@@ -1,6 +1,6 @@
 """License detection with ordered signature rules.
 
-A rule is a regular expression with a label, a keyword that must stand in the
+A rule is a regular expression with a label, keywords that must all stand in the
 text before the expression is tried, and a priority. Detections are resolved in
 order: one that lies inside another of at least its priority is suppressed.
 Plain phrases are reported besides, wherever their words stand consecutively.
@@ -9,6 +9,7 @@ Plain phrases are reported besides, wherever their words stand consecutively.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Mapping
 from functools import partial
 from typing import NamedTuple
@@ -18,11 +19,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from sitepulse.llm import textarrays as ta
+from sitepulse.llm.license_signatures import RANKED
 
 # Words are digits, a-z and non-ASCII characters; anything else parts them.
 _WORD = np.zeros(256, dtype=bool)
 _WORD[48:58] = _WORD[97:123] = _WORD[128:] = True
 _GAP = rb"[\x00-\x2f\x3a-\x60\x7b-\x7f]+"
+_ANY_WORDS = rb"(?:[0-9a-z\x80-\xff]+" + _GAP + rb"){0,12}?"
 _NOT_AFTER, _NOT_BEFORE = rb"(?<![0-9a-z\x80-\xff])", rb"(?![0-9a-z\x80-\xff])"
 
 # Label: the licence's name, its short name, and the versions in use.
@@ -49,109 +52,107 @@ FAMILIES = {
     "cc-by-nc-nd": ("creative commons attribution non ?commercial no ?deriv(?:ative)?s", "cc by nc nd", "1.0 2.0 2.5 3.0 4.0"),
 }
 
-# Label, keyword, expression and priority of licences and notices without versions.
-# A keyword has no gap and stands in every wording of its expression.
-NOTICES = (
-    ("mit", "hereby", "permission is hereby granted free of charge to any person obtaining a copy", 90),
-    ("mit", "licen", "(?:the )?(?:mit|expat|x11) licen[sc]e", 60),
-    ("isc", "permission", "permission to use copy modify and or distribute this software", 90),
-    ("isc", "licen", "isc licen[sc]e", 60),
-    ("bsd", "redistribution", "redistribution and use in source and binary forms", 90),
-    ("bsd-2-clause", "bsd", "(?:simplified|2 clause|two clause) bsd licen[sc]e", 70),
-    ("bsd-3-clause", "bsd", "(?:modified|new|revised|3 clause|three clause) bsd licen[sc]e", 70),
-    ("bsd", "bsd", "bsd (?:style )?licen[sc]e", 60),
-    ("zlib", "zlib", "zlib (?:libpng )?licen[sc]e", 60),
-    ("unlicense", "unencumbered", "this is free and unencumbered software released into the public domain", 90),
-    ("wtfpl", "wtfpl", "wtfpl", 60),
-    ("cc0", "cc0", "cc0(?: 1 0)?(?: universal)?", 70),
-    ("public-domain", "domain", "(?:released|dedicated|placed)? ?(?:in|into|to)? ?the public domain", 40),
-    ("all-rights-reserved", "reserved", "all rights reserved", 50),
-    ("proprietary", "proprietary", "proprietary (?:and confidential|software|licen[sc]e)", 50),
-)
-
 
 class Rule(NamedTuple):
-    """A signature: its label, the bytes that must occur, the expression and its priority (0 to 100)."""
+    """A signature: its label, words that must all occur, the expression and its priority (0 to 100)."""
 
     label: str
-    keyword: bytes
+    keywords: frozenset[bytes]
     pattern: re.Pattern
     priority: int
 
 
 def _compiled(words: str) -> re.Pattern:
-    """An expression over words: a blank stands for any gap between words, an optional one for a gap or none."""
-    source = words.encode().replace(b" ?", b"\x01").replace(b" ", _GAP).replace(b"\x01", b"(?:" + _GAP + b")?")
-    return re.compile(_NOT_AFTER + b"(?:" + source + b")" + _NOT_BEFORE)
+    """An expression over words: a blank stands for any gap between words, ` ?` for a gap or none, `*` for any few words."""
+    source = words.encode().replace(b" ?", b"\x01").replace(b" * ", b" \x02").replace(b" ", _GAP)
+    return re.compile(_NOT_AFTER + b"(?:" + source.replace(b"\x01", b"(?:" + _GAP + b")?").replace(b"\x02", _ANY_WORDS) + b")" + _NOT_BEFORE)
+
+
+def keywords(words: str) -> frozenset[bytes]:
+    """Whole words that stand in every wording of an expression: those of five letters or more, or else the longest."""
+    group = re.compile(r"\(\?:([^()]*)\)[?*]?")
+    words = words.replace(" ?", "?")
+    while group.search(words):
+        words = group.sub(lambda g: " " if g[1].startswith(" ") or g[1].endswith(" ") else "?", words)
+    plain = [w for w in words.split() if not re.search(r"[?*|\[]", w)]
+    return frozenset(w.encode() for w in plain if len(w) >= 5) or frozenset({max(plain, key=len).encode()})
+
+
+def rule(label: str, words: str, priority: int) -> Rule:
+    return Rule(label, keywords(words), _compiled(words), priority)
 
 
 def signature_rules() -> list[Rule]:
-    """The rules in order of priority: versioned names, identifiers and addresses per family, then notices."""
-    rules = []
+    """The rules in order of priority: the written signatures, and names, identifiers and addresses of versioned families."""
+    rules = [rule(label, words, priority) for priority, kind in RANKED for label, signatures in kind.items() for words in signatures]
     for label, (name, short, versions) in FAMILIES.items():
-        plain = re.sub(r"\(\?:.*?\)\??|\?", "", name).split()
-        keyword = max(plain, key=len).encode()
-        rules.append(Rule(label, keyword, _compiled(name), 60))
-        rules.append(Rule(label, b"spdx", _compiled(f"spdx license identifier {short}"), 90))
+        rules += [rule(label, name, 60), rule(label, f"spdx license identifier {short}", 90)]
         for version in versions.split():
             major, minor = version.split(".")
             number = f"{major} {minor}" if minor != "0" else f"{major}(?: 0)?"
-            exact = f"{label}-{version}"
-            rules.append(Rule(exact, keyword, _compiled(f"{name}(?: (?:international|unported|licen[sc]e|the))*(?: version| v)? v?{number}"), 80))
-            rules.append(Rule(exact, short.split()[0].encode(), _compiled(f"{short} ?v?{number}(?: (?:or later|only|international))?"), 75))
-            rules.append(Rule(exact, b"spdx", _compiled(f"spdx license identifier {short} {number}"), 95))
-            rules.append(Rule(exact, b"licenses", _compiled(f"licenses {short.removeprefix('cc ')} {number}"), 85))
-    rules += [Rule(label, keyword.encode(), _compiled(pattern), priority) for label, keyword, pattern, priority in NOTICES]
+            exact, later = f"{label}-{version}", "(?: (?:or later|only|international))?"
+            rules += [
+                rule(exact, f"{name}(?: (?:international|unported|licen[sc]e|the))*(?: version| v)? v?{number}", 80),
+                *(rule(exact, f"{short}{mark}{number}{later}", 75) for mark in (" v?", "v", "")),
+                rule(exact, f"spdx license identifier {short} {number}", 95),
+                rule(exact, f"licenses {short.removeprefix('cc ')} {number}", 85),
+            ]
     return sorted(rules, key=lambda r: -r.priority)
 
 
 def resolve(found: list[tuple[int, int, int, str]]) -> list[tuple[int, int, int, str]]:
     """Drop detections (start, end, priority, label) that lie inside one of at least their priority."""
     kept: list[tuple[int, int, int, str]] = []
+    starts: list[int] = []  # kept spans that no other kept span contains: starts and ends both ascend
+    ends: list[int] = []
     for start, end, priority, label in sorted(set(found), key=lambda d: (-d[2], d[0] - d[1], d[0], d[3])):
-        if not any(s <= start and end <= e for s, e, _, _ in kept):
-            kept.append((start, end, priority, label))
+        before = bisect_right(starts, start)
+        if before and ends[before - 1] >= end:
+            continue
+        kept.append((start, end, priority, label))
+        first, last = bisect_left(starts, start), bisect_right(ends, end)
+        starts[first:last], ends[first:last] = [start], [end]
     return sorted(kept)
 
 
-def _rows_with(text: bytes, keyword: bytes, bounds: np.ndarray) -> set[int]:
-    """Texts of a buffer that hold the keyword, found in one search over the buffer."""
-    rows, at = set(), text.find(keyword)
-    while at >= 0:
-        row = int(np.searchsorted(bounds, at, side="right")) - 1
-        if at + len(keyword) <= bounds[row + 1]:
-            rows.add(row)
-            at = text.find(keyword, int(bounds[row + 1]))
-        else:
-            at = text.find(keyword, at + 1)
-    return rows
+def _words_held(hashes: np.ndarray, word_bounds: np.ndarray, known: dict[int, bytes]) -> list[set[bytes]]:
+    """Which of the known words (by hash) each text of a block holds."""
+    held: list[set[bytes]] = [set() for _ in range(len(word_bounds) - 1)]
+    table = np.array(sorted(known), dtype=np.uint64)
+    at = np.minimum(np.searchsorted(table, hashes), len(table) - 1)
+    hits = np.flatnonzero(table[at] == hashes)
+    rows = np.searchsorted(word_bounds, hits, side="right") - 1
+    for pair in np.unique(rows * len(table) + at[hits]).tolist():
+        held[pair // len(table)].add(known[int(table[pair % len(table)])])
+    return held
 
 
 def _detected(batches: Iterator[pa.RecordBatch], phrases: Mapping[str, str]) -> Iterator[pa.RecordBatch]:
-    base = [Rule(label, max(words.split(), key=len).encode(), _compiled(words), 50) for words, label in phrases.items()]
-    rules = signature_rules()
+    base = [rule(label, words, 50) for words, label in phrases.items()]
+    by_word: dict[bytes, list[Rule]] = {}
+    for signature in signature_rules():
+        by_word.setdefault(max(signature.keywords, key=lambda w: (len(w), w)), []).append(signature)
+    spelled = sorted({w for r in (*base, *(r for rules in by_word.values() for r in rules)) for w in r.keywords})
+    ends = np.cumsum([len(w) for w in spelled])
+    hashes = ta.span_hashes(np.frombuffer(b"".join(spelled), np.uint8), np.concatenate([[0], ends[:-1]]), ends)
+    known = dict(zip(hashes.tolist(), spelled, strict=True))
     lower = np.arange(256, dtype=np.uint8)
     lower[65:91] += 32
     for batch in batches:
         data, offsets = ta.text_buffer(batch.column("text"))
         counts, places, hits = [], [], []
-        for first, end, part, bounds in ta.blocks(data, offsets):
+        for _, _, part, bounds in ta.blocks(data, offsets):
             part = lower[part]
-            text = part.tobytes()
-            starts, _ = ta.word_spans(part, bounds, _WORD)
+            starts, stops = ta.word_spans(part, bounds, _WORD)
             word_bounds = np.searchsorted(starts, bounds)
             counts += np.diff(word_bounds).tolist()
-            holding = {k: _rows_with(text, k, bounds) for k in {r.keyword for r in (*base, *rules)}}
-            for row in range(end - first):
-                mine = lambda rule, row=row: row in holding[rule.keyword]
-                if not any(row in rows for rows in holding.values()):
-                    places.append([])
-                    hits.append([])
-                    continue
-                whole = text[bounds[row] : bounds[row + 1]]
+            for row, held in enumerate(_words_held(ta.span_hashes(part, starts, stops), word_bounds, known)):
+                named = [r for r in base if r.keywords <= held]
+                tried = [r for w in held for r in by_word.get(w, ()) if r.keywords <= held]
+                text = part[bounds[row] : bounds[row + 1]].tobytes() if named or tried else b""
                 word_at = lambda at, row=row: int(np.searchsorted(starts, bounds[row] + at) - word_bounds[row])
-                places.append([{"label": r.label, "word": word_at(m.start())} for r in base if mine(r) for m in r.pattern.finditer(whole)])
-                found = resolve([(m.start(), m.end(), r.priority, r.label) for r in rules if mine(r) for m in r.pattern.finditer(whole)])
+                places.append([{"label": r.label, "word": word_at(m.start())} for r in named for m in r.pattern.finditer(text)])
+                found = resolve([(m.start(), m.end(), r.priority, r.label) for r in tried for m in r.pattern.finditer(text)])
                 hits.append([{"label": d[3], "start": d[0], "end": d[1], "priority": d[2]} for d in found])
         place = pa.list_(pa.struct([("label", pa.string()), ("word", pa.int64())]))
         hit = pa.list_(pa.struct([("label", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("priority", pa.int32())]))

@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from sitepulse.llm import url_filter
-from sitepulse.llm.licenses import FAMILIES, NOTICES, detect_licenses, resolve, signature_rules
+from sitepulse.llm.license_signatures import RANKED
+from sitepulse.llm.licenses import FAMILIES, detect_licenses, keywords, resolve, signature_rules
 from sitepulse.llm.mixing import fill, mixed, taken
 from sitepulse.llm.quality import score_quality
 from sitepulse.llm.queries import URL_RULES
@@ -108,7 +109,14 @@ def test_url_rules_use_every_label_folder_and_parameter(spark):
 
 def test_contained_detections_are_suppressed():
     assert resolve([(0, 10, 60, "a"), (0, 20, 80, "b"), (5, 8, 80, "c"), (15, 30, 60, "d"), (0, 20, 80, "b")]) == [(0, 20, 80, "b"), (15, 30, 60, "d")]
-    assert len(signature_rules()) > 200
+    rng = random.Random(5)
+    for _ in range(200):
+        spans = {(a, a + rng.randint(1, 12), rng.choice([50, 60, 90]), rng.choice("xyz")) for a in (rng.randint(0, 30) for _ in range(25))}
+        kept = []
+        for d in sorted(spans, key=lambda d: (-d[2], d[0] - d[1], d[0], d[3])):
+            if not any(k[0] <= d[0] and d[1] <= k[1] for k in kept):
+                kept.append(d)
+        assert resolve(list(spans)) == sorted(kept)
 
 
 def wordings(expression):
@@ -121,13 +129,45 @@ def wordings(expression):
     return [w for o in options for w in wordings(expression[: part.start()] + o + expression[part.end() :])]
 
 
+WRITTEN = [(label, words) for _, kind in RANKED for label, signatures in kind.items() for words in signatures]
+
+
 def test_keywords_stand_in_every_wording_of_wrapped_text():
     rules = signature_rules()
-    for expression in [n[2] for n in NOTICES] + [f[0] for f in FAMILIES.values()]:
-        for words in wordings(expression):
+    assert len(WRITTEN) > 200
+    for expression in [words for _, words in WRITTEN] + [f[0] for f in FAMILIES.values()]:
+        pattern = next(r.pattern for r in rules if r.keywords == keywords(expression) and r.pattern.search(wordings(expression.replace("*", "the owners"))[0].encode()))
+        for words in wordings(expression.replace("*", "the owners")):
             text = "\n * ".join(words.split()).encode()
-            fitting = [r for r in rules if r.pattern.search(text)]
-            assert fitting and all(r.keyword in text for r in fitting), text
+            assert pattern.search(text) and keywords(expression) <= set(text.split()), text
+
+
+def test_prefilter_and_blocks_change_no_detection(spark):
+    """Every rule tried on every text finds the same as the keyword search over blocks of texts."""
+    rng = random.Random(4)
+    lines = [wordings(w.replace("*", "some owners"))[0] for _, w in WRITTEN] + ["GPLv2", "gpl-3.0", "LGPL v2.1 or later", "cc by-sa 4.0", "plain words", "mit", "SPDX-License-Identifier: MPL-2.0"]
+    texts = ["\n".join(rng.choice([str.upper, str.title, str])(rng.choice(lines)).replace(" ", rng.choice([" ", ", ", "\n# "])) for _ in range(rng.randint(0, 6))) for _ in range(300)]
+    rows = detect_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), PHRASES).collect()
+    rules = signature_rules()
+    fold = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
+    for row in rows:
+        text = texts[row.doc_id].encode().translate(fold)
+        want = resolve([(m.start(), m.end(), r.priority, r.label) for r in rules for m in r.pattern.finditer(text)])
+        assert [(d.start, d.end, d.priority, d.label) for d in row.detections] == want
+
+
+def test_licence_bodies_without_their_titles(spark):
+    bodies = {
+        "zlib": "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable for any damages arising from the use of this software.",
+        "bsl-1.0": "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying documentation covered by this license (the \"Software\")",
+        "bsd-3-clause": "Neither the name of Made Up Works, Inc. nor the names of its contributors may be used to endorse or promote products derived from this software without permission.",
+        "mit": "The above copyright notice and this permission notice shall be included in all\n * copies or substantial portions of the Software.",
+        "ncsa": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal with the Software without restriction",
+        "apache-2.0": "Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an \"AS IS\" BASIS",
+        "ofl": "The fonts and derivatives, however, cannot be released under any other type of license.",
+    }
+    rows = detect_licenses(spark.createDataFrame(list(bodies.items()), "doc_id string, text string"), PHRASES).collect()
+    assert {r.doc_id: {d.label for d in r.detections} for r in rows} == {label: {label} for label in bodies}
 
 
 def test_licence_detection(spark):
