@@ -1,8 +1,9 @@
 """Quality classifier: a linear support vector machine over Naive Bayes scaled n-gram indicators.
 
-Every text becomes a set of hashed n-grams: byte trigrams, n-grams of its shape
-(runs of capitals, small letters, digits, and punctuation as it is) and runs of
-a repeated word. Class log-count ratios over all labelled texts scale the
+Every text becomes a set of hashed n-grams: byte pairs, n-grams of its shape
+(runs of capitals, small letters, digits, and punctuation as it is) and which of
+four consecutive words are equal. These families did best in cross-validation on
+labelled texts. Class log-count ratios over all labelled texts scale the
 indicators; dual coordinate descent then fits a hinge-loss model on a bounded
 labelled sample, and a logistic curve turns its margin into a score.
 """
@@ -11,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import combinations
 from typing import NamedTuple
 
 import numpy as np
@@ -58,7 +60,7 @@ def text_features(column: pa.Array) -> Iterator[np.ndarray]:
     """The ascending distinct features of each text."""
     data, offsets = ta.text_buffer(column)
     for first, end, part, bounds in ta.blocks(data, offsets):
-        letters = _hashed(part, 3, 1)
+        letters = _hashed(part, 2, 1)
         shape = _SHAPE[part]
         new = np.ones(len(shape), dtype=bool)
         new[1:] = shape[1:] != shape[:-1]
@@ -67,18 +69,17 @@ def text_features(column: pa.Array) -> Iterator[np.ndarray]:
         starts, ends = ta.word_spans(part, bounds, _NOT_SPACE)
         words = ta.span_hashes(part, starts, ends)
         word_bounds = np.searchsorted(starts, bounds)
-        same = np.zeros(len(words), dtype=bool)
-        same[1:] = words[1:] == words[:-1]
-        thrice = same.copy()
-        thrice[1:] &= same[:-1]
+        places = max(0, len(words) - 3)
+        equal = np.zeros(places, dtype=np.uint16)  # one bit for each pair among the four words from a place on
+        for bit, (i, j) in enumerate(combinations(range(4), 2)):
+            equal |= (words[i : i + places] == words[j : j + places]).astype(np.uint16) << np.uint16(bit)
         for i in range(end - first):
             seen = np.zeros(FEATURES, dtype=bool)
-            seen[letters[bounds[i] : max(bounds[i], bounds[i + 1] - 2)]] = True
+            seen[letters[bounds[i] : max(bounds[i], bounds[i + 1] - 1)]] = True
             for n, grams in zip((2, 4, 6), shapes, strict=True):
                 seen[grams[run_bounds[i] : max(run_bounds[i], run_bounds[i + 1] - n + 1)]] = True
             a, b = word_bounds[i], word_bounds[i + 1]
-            seen[0] = same[a + 1 : b].any()
-            seen[1] = thrice[a + 2 : b].any()
+            seen[equal[a : max(a, b - 3)]] = True
             yield np.flatnonzero(seen)
 
 
