@@ -39,6 +39,8 @@ CANDIDATE_ROWS = 2_000_000
 SIGNED_SETS, SIGNED_ITEMS = 256, 200_000
 # Shingles are also counted in this many parts, by hash; the counts bound what two documents can share.
 PARTS = 16
+# The documents of a band are joined in cells of about this many.
+CELL_ROWS = 500
 SIGNED = ["doc_id", "set_a", "set_b", "bands"]
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -234,26 +236,34 @@ def _may_link(similarity: float) -> Column:
     return _total(lambda i: F.least(F.col("parts")[i], F.col("other_parts")[i])) >= needed - 1e-6
 
 
+def _in_cells(bands: DataFrame) -> DataFrame:
+    """A row for every cell of its band."""
+    return bands.withColumn("cell", F.explode(F.sequence(F.lit(0), F.col("cells") - 1)))
+
+
 def _classes(bands: DataFrame, sets: DataFrame, similarity: float, weighted: bool) -> DataFrame:
     """Link the documents of each band (band, doc, n) and return doc and class for all of them."""
     # The document that shares the largest bands is likely the middle of its group, and is compared first.
     ties = bands.groupBy("doc").agg(F.sum("n").alias("ties"))
     classes = stored(ties.select("doc", F.col("doc").alias("class")))
-    waiting = bands.select("band", "doc").join(ties, "doc").join(sets.select(F.col("doc_id").alias("doc"), "parts"), "doc")
+    # The documents of a large band are dealt over cells, so that joins on it spread over tasks.
+    cells = F.ceil(F.col("n") / CELL_ROWS).cast("int")
+    waiting = bands.select("band", "doc", cells.alias("cells"), F.pmod(F.xxhash64("doc"), cells).cast("int").alias("cell")).join(ties, "doc").join(sets.select(F.col("doc_id").alias("doc"), "parts"), "doc")
     waiting = waiting.withColumn("class", F.col("doc")).withColumn("size", _total(lambda i: F.col("parts")[i]))
     more = 0  # documents that are compared with their whole band in one round, besides the first
     while True:
-        counts = waiting.groupBy("band", "class").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct(-F.col("ties"), "doc")).alias("head"))
-        facts = counts.groupBy("band").agg(F.min("head").alias("head"), F.max(F.struct("n", "class")).alias("main"), F.sum("n").alias("n"))
-        facts = facts.where("n > main.n").select("band", F.col("head.doc").alias("first"), F.col("main.class").alias("main"), (F.col("n") - F.col("main.n")).alias("outside"))
-        waiting = stored(waiting.join(facts, "band"))
+        counts = waiting.groupBy("band", "class").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct(-F.col("ties"), "doc")).alias("head"), F.max("cells").alias("cells"))
+        facts = counts.groupBy("band").agg(F.min("head").alias("head"), F.max(F.struct("n", "class")).alias("main"), F.sum("n").alias("n"), F.max("cells").alias("cells"))
+        facts = facts.where("n > main.n").select("band", "cells", F.col("head.doc").alias("first"), F.col("main.class").alias("main"), (F.col("n") - F.col("main.n")).alias("outside"))
+        waiting = stored(waiting.join(_in_cells(facts).drop("cells"), ["band", "cell"]))
         if waiting.isEmpty():
             return classes
         # Once all documents outside the band's largest class are compared, no pair of classes is left.
         draw = F.pmod(F.xxhash64("doc", F.lit(more)), F.lit(1 << 20)) / (1 << 20)
         chosen = (F.col("doc") == F.col("first")) | ((F.col("class") != F.col("main")) & (draw < F.lit(more) / F.col("outside")))
-        others = waiting.select("band", F.col("doc").alias("b"), F.col("class").alias("other"), F.col("size").alias("other_size"), F.col("parts").alias("other_parts"))
-        met = waiting.where(chosen).join(others.withColumnRenamed("band", "in_band"), (F.col("band") == F.col("in_band")) & (F.col("class") != F.col("other")) & _may_link(similarity))
+        others = waiting.select(F.col("band").alias("in_band"), F.col("cell").alias("in_cell"), F.col("doc").alias("b"), F.col("class").alias("other"), F.col("size").alias("other_size"), F.col("parts").alias("other_parts"))
+        same_cell = (F.col("band") == F.col("in_band")) & (F.col("cell") == F.col("in_cell"))
+        met = _in_cells(waiting.where(chosen)).join(others, same_cell & (F.col("class") != F.col("other")) & _may_link(similarity))
         pairs = met.select(F.least("doc", "b").alias("a"), F.greatest("doc", "b").alias("b")).distinct()
         compared = pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left_set")), "a").join(
             sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("right_set")), "b"
@@ -265,8 +275,8 @@ def _classes(bands: DataFrame, sets: DataFrame, similarity: float, weighted: boo
         classes = stored(renamed(classes))
         waiting = renamed(waiting.where(~chosen).drop("first", "main", "outside"))
         if not more:
-            mixed = waiting.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low <> high")
-            waiting = stored(waiting.join(mixed.select("band"), "band", "left_semi"))
+            mixed = waiting.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high"), F.max("cells").alias("cells")).where("low <> high")
+            waiting = stored(waiting.join(_in_cells(mixed).select("band", "cell"), ["band", "cell"], "left_semi"))
             waiting = _with_common(waiting, sets, weighted).where(_total(lambda i: F.col("parts")[i]) >= similarity * F.col("size") - 1e-6)
         more = 4 * more + 4
 

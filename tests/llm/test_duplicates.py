@@ -7,6 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from sitepulse.llm import near_dedup
 from sitepulse.llm.exact_dedup import exact_duplicates
 from sitepulse.llm.fingerprints import decode_gaps, encode_gaps
 from sitepulse.llm.near_dedup import components, dart_signatures, near_duplicates
@@ -74,8 +75,9 @@ def test_components_of_a_chain(spark):
 
 
 @pytest.mark.parametrize("weighted", [False, True])
-def test_many_edits_of_one_text_lose_no_link(spark, weighted):
+def test_many_edits_of_one_text_lose_no_link(spark, monkeypatch, weighted):
     """Most pairs of these edits are just below the similarity, and some edits have no partner."""
+    monkeypatch.setattr(near_dedup, "CELL_ROWS", 7)
     rng = random.Random(11)
     base = prose(rng, 120).split() + ["again and again and again and again"]
     texts = []
