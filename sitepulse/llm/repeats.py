@@ -8,8 +8,8 @@ blocks of documents:
    least hash inside it. Equal windows have equal anchors, wherever they stand.
    Blocks exchange Golomb-coded anchors and learn which occur in other blocks.
 2. Runs of windows with one repeated anchor travel to the task that owns it.
-   It builds the Burrows-Wheeler transform of all its runs and derives common
-   prefixes by increasing length, stopping at `length`: what is still together
+   It builds the Burrows-Wheeler transform of its distinct runs and derives common
+   prefixes by doubling their length, stopping at `length`: what is still together
    then is a class of equal windows.
 3. Each block gets back which of its windows stand in an earlier document.
 """
@@ -30,6 +30,7 @@ from sitepulse.llm import textarrays as ta
 ANCHOR = 20  # bytes of an anchor
 ANCHOR_BITS = 48
 RUN = 32  # windows in one run at most
+CUT_BYTES = 1 << 18  # texts are cut into runs together up to this many bytes, so that the work stays in a processor cache
 BUCKETS = 32  # an owner builds one transform for each share of its anchors, small enough for a processor cache
 
 MESSAGE = "owner int, block int, text binary, sizes binary, buckets binary, docs binary, rows binary, starts binary, seen binary"
@@ -63,7 +64,8 @@ def runs_of_windows(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple
     ends = np.append(stops, windows)[np.searchsorted(stops, starts, side="right")]
     pieces = -(-(ends - starts) // RUN)
     first = np.repeat(starts, pieces) + RUN * (np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces))
-    return first, np.minimum(first + RUN, np.repeat(ends, pieces)) - first, least[first] >> np.uint64(64 - ANCHOR_BITS)
+    # A least hash is small; scrambled, anchors spread evenly over the ranges of their owners.
+    return first, np.minimum(first + RUN, np.repeat(ends, pieces)) - first, ta.mix64(least[first]) >> np.uint64(64 - ANCHOR_BITS)
 
 
 def _ordered(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Table]:
@@ -78,7 +80,7 @@ def _block_runs(table: pa.Table, length: int) -> tuple:
     """All runs of a block with the row each stands in and its first byte within that row's text."""
     data, offsets, docs, _ = _ordered(table)
     found = []
-    for first, _, part, bounds in ta.blocks(data, offsets):
+    for first, _, part, bounds in ta.blocks(data, offsets, CUT_BYTES):
         starts, counts, anchors = runs_of_windows(part, bounds, length)
         row = first + np.searchsorted(bounds, starts, side="right") - 1
         found.append((row, starts + offsets[first], counts, anchors))
@@ -86,9 +88,20 @@ def _block_runs(table: pa.Table, length: int) -> tuple:
     return data, offsets, docs, row, starts, counts, anchors
 
 
+def _run_hashes(data: np.ndarray, offsets: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """A hash of each run's bytes and size; runs are in order of their starts."""
+    found = []
+    for first, end, part, _ in ta.blocks(data, offsets, CUT_BYTES):
+        a, b = np.searchsorted(starts, offsets[[first, end]])
+        begins = starts[a:b] - offsets[first]
+        found.append(ta.mix64(ta.span_hashes(part, begins, begins + sizes[a:b]) + sizes[a:b].astype(np.uint64)))
+    return np.concatenate(found)
+
+
 def _anchor_sender(owners: int, length: int) -> Callable[[pa.Table], pa.Table]:
     def send(table: pa.Table) -> pa.Table:
-        return fp.send(table["block"][0].as_py(), np.unique(_block_runs(table, length)[-1]), owners, ANCHOR_BITS)
+        anchors = np.sort(_block_runs(table, length)[-1])
+        return fp.send(table["block"][0].as_py(), anchors[np.diff(anchors, prepend=~anchors[:1]) != 0], owners, ANCHOR_BITS)
 
     return send
 
@@ -116,7 +129,7 @@ def _run_sender(owners: int, length: int) -> Callable[[pa.Table, pa.Table], pa.T
         sizes = counts + length - 1
         bucket, owner = np.divmod(ta.mix64(anchors) % np.uint64(owners * BUCKETS), np.uint64(owners))
         # Of equal runs only the earliest document's travels with its text; later ones are known to repeat it.
-        text_hash = ta.mix64(ta.span_hashes(data, starts, starts + sizes) + sizes.astype(np.uint64)) if len(starts) else anchors
+        text_hash = _run_hashes(data, offsets, starts, sizes)
         order = np.lexsort((starts, docs[row], text_hash, owner))
         row, starts, counts, sizes, owner, bucket, text_hash = (x[order] for x in (row, starts, counts, sizes, owner.astype(np.int64), bucket, text_hash))
         new = np.ones(len(row), dtype=bool)
@@ -161,12 +174,16 @@ def _sorted_places(key: np.ndarray, key_bits: int) -> tuple[np.ndarray, np.ndarr
 def suffix_order(text: np.ndarray, depth: int) -> np.ndarray:
     """Start positions in the order of the first `depth` bytes from each on, later ones first where these are equal."""
     n, bits = len(text), len(text).bit_length()
-    padded = np.concatenate([text, np.zeros(4, np.uint8)])
+    used = np.bincount(text, minlength=256) > 0
+    symbols = np.cumsum(used, dtype=np.uint64)  # from 1; 0 stands after the end of the text
+    width = int(symbols[-1]).bit_length()
+    known = min(depth, (64 - bits) // width)  # as many symbols as a key holds beside a place
+    padded = np.concatenate([symbols[text], np.zeros(known, np.uint64)])
     key = np.zeros(n, np.uint64)
-    for i in range(4):
-        key = (key << np.uint64(8)) | padded[i : i + n]
-    order, new = _sorted_places(key, 32)
-    known = 4
+    for i in range(known):
+        key <<= np.uint64(width)
+        key |= padded[i : i + n]
+    order, new = _sorted_places(key, known * width)
     while known < depth and not new.all():
         rank = np.empty(n, np.uint64)
         rank[order] = np.cumsum(new, dtype=np.uint64)
@@ -180,28 +197,31 @@ def suffix_order(text: np.ndarray, depth: int) -> np.ndarray:
 def equal_windows(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Order the suffixes of a text, the empty one first, and number the classes that share their first `length` bytes.
 
-    All intervals of one common prefix length are extended backwards together:
-    the suffix after a row's first byte lies where the transform maps the row,
-    so neighbours that start with the same byte stay together for one byte more
-    exactly if those suffixes were together. A boundary found at step l has a
-    common prefix of l - 1 bytes; rows without one after `length` steps are equal.
+    The transform maps each row to that of the suffix one byte later; applied again and
+    again, to that of the suffix any number of bytes later. Neighbours that share l bytes
+    share s <= l more exactly if the suffixes s bytes later share l bytes too, so every
+    step up to doubles the common prefix; rows still together at `length` are equal.
     """
     order = np.concatenate([[len(text)], suffix_order(text, length)])
     ended = np.append(text.astype(np.uint16) + np.uint16(1), np.uint16(0))  # a symbol of its own ends the text
     transform = ended[order - 1]  # the symbol before each suffix
-    follows = np.argsort(transform, kind="stable").astype(np.int32)  # row of the suffix one byte later
-    first = np.sort(transform)
-    boundary = np.ones(len(first), dtype=bool)
-    boundary[1:] = first[1:] != first[:-1]
-    together = np.flatnonzero(~boundary).astype(np.int32)
-    mine, above = follows[together], follows[together - 1]
-    for _ in range(1, length):
+    later = [np.argsort(transform, kind="stable").astype(np.int32)]  # rows of the suffixes 1, 2, 4, ... bytes later
+    boundary = np.ones(len(order), dtype=bool)
+    boundary[1:] = np.diff(ended[order]) != 0
+    shared = 1
+    while shared < length:
+        step = min(shared, length - shared)
+        together = np.flatnonzero(~boundary)
         if not len(together):
             break
+        mine, above = together, together - 1
+        for i, rows in enumerate(later):
+            if step >> i & 1:
+                mine, above = rows[mine], rows[above]
         interval = np.cumsum(boundary, dtype=np.int32)
-        parted = interval[mine] != interval[above]
-        boundary[together[parted]] = True
-        together, mine, above = together[~parted], mine[~parted], above[~parted]
+        boundary[together[interval[mine] != interval[above]]] = True
+        shared += step
+        later.append(later[-1][later[-1]])
     return order, np.cumsum(boundary) - 1
 
 
@@ -220,6 +240,26 @@ def _later_windows(text: np.ndarray, size: np.ndarray, docs: np.ndarray, length:
     return np.add.reduceat(later.astype(np.uint64) << place.astype(np.uint64), np.cumsum(counts) - counts)
 
 
+def _repeated_windows(text: np.ndarray, size: np.ndarray, docs: np.ndarray, length: int) -> np.ndarray:
+    """As _later_windows, with equal runs compared once: all windows of a later document's copy stand in the earliest one."""
+    begins = np.cumsum(size) - size
+    text_hash = _run_hashes(text, np.append(begins, len(text)), begins, size)
+    order = np.lexsort((docs, text_hash))
+    new = np.ones(len(order), dtype=bool)
+    new[1:] = text_hash[order[1:]] != text_hash[order[:-1]]
+    first = np.empty(len(order), np.int64)
+    first[order] = order[np.flatnonzero(new)][np.cumsum(new) - 1]
+    own = np.flatnonzero(first == np.arange(len(first)))
+    masks = np.zeros(len(size), np.uint64)
+    masks[own] = _later_windows(text[_spread(begins[own], size[own])], size[own], docs[own], length)
+    return np.where(docs > docs[first], _all_windows(size - length + 1), masks[first])
+
+
+def _all_windows(counts: np.ndarray) -> np.ndarray:
+    """A set bit for each window of a run."""
+    return (np.uint64(1) << counts.astype(np.uint64)) - np.uint64(1)
+
+
 def _judge(length: int) -> Callable[[pa.Table], pa.Table]:
     """Mark, for all runs one owner got, the windows that stand in an earlier document too."""
 
@@ -235,11 +275,11 @@ def _judge(length: int) -> Callable[[pa.Table], pa.Table]:
         masks = np.zeros(len(size), np.uint64)
         for part in np.split(np.argsort(bucket, kind="stable"), np.cumsum(np.bincount(bucket))[:-1]):
             if len(part):
-                masks[part] = _later_windows(text[_spread(begins[part], size[part])], size[part], owner_doc[part], length)
+                masks[part] = _repeated_windows(text[_spread(begins[part], size[part])], size[part], owner_doc[part], length)
         out: dict[str, list] = {"block": [], "rows": [], "starts": [], "marks": []}
         used = 0
         for m, s in zip(messages, seen, strict=True):
-            marks = (np.uint64(1) << s.astype(np.uint64)) - np.uint64(1)  # all windows of a run that repeats within its block
+            marks = _all_windows(s)  # those of a run that repeats within its block
             own = int((s == 0).sum())
             marks[s == 0] = masks[used : used + own]
             used += own

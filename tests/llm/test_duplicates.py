@@ -10,7 +10,7 @@ import pytest
 from sitepulse.llm.exact_dedup import exact_duplicates
 from sitepulse.llm.fingerprints import decode_gaps, encode_gaps
 from sitepulse.llm.near_dedup import components, dart_signatures, near_duplicates
-from sitepulse.llm.repeats import remove_repeats
+from sitepulse.llm.repeats import ANCHOR_BITS, remove_repeats, runs_of_windows
 
 SCHEMA = "doc_id long, text string, source string, kept int, block int, digest string"
 
@@ -162,6 +162,12 @@ def test_repeated_passages_match_brute_force(spark):
     assert got == removed_by_hand(rows)
 
 
+def test_anchors_spread_evenly_over_their_range():
+    data = np.frombuffer(prose(random.Random(8), 5000).encode(), np.uint8)
+    anchors = runs_of_windows(data, np.array([0, len(data)]), 50)[-1]
+    assert np.histogram(anchors, 10, (0, 1 << ANCHOR_BITS))[0].max() < 0.2 * len(anchors)
+
+
 def test_repeated_rows_do_not_empty_each_other(spark):
     text = "made up passage that is longer than fifty bytes in all"
     got = remove_repeats(frame(spark, [(1, text), (1, text), (2, text), (None, text)])).collect()
