@@ -12,6 +12,7 @@ from sitepulse.sources.events import read_events
 from sitepulse.sources.registry import read_registry
 from sitepulse.streaming import dedup, metrics
 from sitepulse.streaming.source import read_event_stream
+from tests.builders import event, events_df
 import datetime as dt
 
 
@@ -59,6 +60,19 @@ def test_first_touch_stream_takes_a_late_earlier_event(spark, sf001, scratch_dir
     assert _rows(got) == _rows(attribution.first_touch(_all_time(raw, registry)))
 
 
+def test_events_are_packed_without_loss(spark):
+    """All values are made up, among them text that is no valid UTF-8."""
+    odd = [("é\"\\\n\0", (None, None, float("nan"))), ("", ("", -(2**63), 0.1)), (None, None), ("k", (None, None, None)), ("inf", ("null", 0, float("-inf")))]
+    rows = [event("A", "20240401", None, "n", 1, p) for p in (None, [], odd)] + [("A", "20240401", "20240401", 2, "n", "u", None, None, None, None)]
+    events = events_df(spark, rows)
+    events = events.unionByName(events.withColumn("user_pseudo_id", F.expr("cast(X'61FF' as string)"))).drop("table_suffix")
+    small = dedup.packed(events)
+    assert small.where("length(fp) = 16").select("fp").distinct().count() == events.count() == 8
+    back = dedup.unpacked(small)
+    assert back.exceptAll(events).count() == events.exceptAll(back).count() == 0
+    assert small.where("whole is not null").count() == 4
+
+
 def test_dedup_stream_keeps_each_event_once_across_restarts(spark, sf001, scratch_dir):
     raw = read_events(spark, os.path.join(sf001, "ga_events.parquet"))
     out, ckpt = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ckpt")
