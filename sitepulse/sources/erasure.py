@@ -12,18 +12,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitepulse.schema import LANDED_SCHEMA
-from sitepulse.session import bounded_broadcast, path_exists, reliable_checkpoint
+from sitepulse.session import bounded_broadcast, fits_broadcast, path_exists, reliable_checkpoint
 
 DAY = ["dataset", "shard_date"]
 VISITOR = ["dataset", "user_pseudo_id"]
 
+# Hashes of requested visitors are broadcast up to this many (8 bytes each); beyond it, rows are shuffled to the requests.
+BROADCAST_VISITORS = 5_000_000
+
 
 def _landed(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(LANDED_SCHEMA).parquet(path)
 
 
 def _write_days(rows: DataFrame, path: str, mode: str) -> None:
-    rows.hint("rebalance", *DAY).write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy(*DAY).parquet(path)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy(*DAY).parquet(path)
 
 
 def _journal(store: str) -> str:
@@ -37,10 +40,31 @@ def apply_journal(spark: SparkSession, store: str) -> None:
         _write_days(spark.createDataFrame([], LANDED_SCHEMA), _journal(store), "static")
 
 
+def _visitor_hash() -> F.Column:
+    return F.when(F.col("user_pseudo_id").isNotNull(), F.xxhash64(*VISITOR))
+
+
+def _lookup(rows: DataFrame, requests: DataFrame) -> tuple[DataFrame, list[str]]:
+    """A table to find the requested visitors' rows with, and the columns to join it by.
+
+    Rows have their visitor's hash as `visitor`. Hashes are small enough to broadcast, so
+    that rows stay where they are; they serve if no other visitor in `rows` shares one.
+    """
+    hashes = requests.select(_visitor_hash().alias("visitor")).distinct()
+    if fits_broadcast(hashes, BROADCAST_VISITORS):
+        hashes = F.broadcast(reliable_checkpoint(hashes))
+        others = rows.join(hashes, "visitor", "left_semi").select(*VISITOR).distinct().join(requests, VISITOR, "left_anti")
+        if others.isEmpty():
+            return hashes, ["visitor"]
+    return bounded_broadcast(requests), VISITOR
+
+
 def _erase_set_aside(spark: SparkSession, requests: DataFrame, quarantine: str) -> None:
     """Replace the table of rows set aside by its rows of other visitors."""
     rows = spark.read.parquet(quarantine)
-    kept = reliable_checkpoint(rows.join(requests, VISITOR, "left_anti").select(*rows.columns))
+    hashed = rows.withColumn("visitor", _visitor_hash())
+    found, keys = _lookup(hashed, requests)
+    kept = reliable_checkpoint(hashed.join(found, keys, "left_anti").select(*rows.columns))
     kept.write.mode("overwrite").parquet(quarantine)
 
 
@@ -54,13 +78,16 @@ def erase_visitors(spark: SparkSession, requests: DataFrame, store: str, quarant
     be landed between a run that stopped and the one that finishes it.
     """
     apply_journal(spark, store)
-    requests = bounded_broadcast(reliable_checkpoint(requests.select(*VISITOR).where("user_pseudo_id is not null").distinct()))
-    rows = _landed(spark, store).where("origin is not null")
-    marked = rows.join(requests.withColumn("requested", F.lit(1)), VISITOR, "left")
+    requests = reliable_checkpoint(requests.select(*VISITOR).where("user_pseudo_id is not null").distinct())
+    rows = _landed(spark, store).where("origin is not null").withColumn("visitor", _visitor_hash())
+    found, keys = _lookup(rows, requests)
+    marked = rows.join(found.withColumn("requested", F.lit(1)), keys, "left")
     days = reliable_checkpoint(marked.groupBy(*DAY).agg(F.count(F.lit(1)).alias("rows"), F.count("requested").alias("erased")))
     changed = days.where("erased > 0")
     if not changed.isEmpty():
-        kept = rows.join(changed.select(*DAY), DAY, "left_semi").join(requests, VISITOR, "left_anti")
+        kept = rows.join(bounded_broadcast(changed.select(*DAY)), DAY, "left_semi").join(found, keys, "left_anti").drop("visitor")
+        if keys == VISITOR:  # shuffled by visitor; otherwise each task still has whole files of a day
+            kept = kept.hint("rebalance", *DAY)
         emptied = changed.where("rows = erased").select(*DAY)
         _write_days(kept.unionByName(emptied, allowMissingColumns=True), _journal(store), "static")
         apply_journal(spark, store)

@@ -45,6 +45,25 @@ def test_a_visitor_goes_from_one_dataset_only(spark, store, scratch_dir):
     assert spark.read.parquet(store).where("user_pseudo_id = 'a'").count() == 0
 
 
+def test_stored_rows_are_not_shuffled(spark, store, monkeypatch):
+    plans, write = [], erasure._write_days
+
+    def planned(rows, path, mode):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        write(rows, path, mode)
+
+    monkeypatch.setattr(erasure, "_write_days", planned)
+    erasure.erase_visitors(spark, asked(spark, ("A", "a")), store)
+    assert len(plans) == 3
+    assert not any("partitioning(dataset" in p for p in plans)
+
+
+def test_visitors_with_one_hash_are_told_apart(spark, store, monkeypatch):
+    monkeypatch.setattr(erasure, "_visitor_hash", lambda: F.lit(7).cast("long"))
+    erasure.erase_visitors(spark, asked(spark, ("A", "a")), store)
+    assert left(spark, store) == REMAINING
+
+
 def test_a_stop_while_days_are_replaced_loses_no_other_visitor(spark, store, monkeypatch):
     whole = erasure._write_days
 
