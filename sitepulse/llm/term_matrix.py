@@ -84,12 +84,12 @@ def _numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace each shard's own word numbers by the global ones."""
     for batch in batches:
-        terms = []
-        for own, answers in zip(batch.column("terms").to_pylist(), batch.column("answers").to_pylist(), strict=True):
-            numbers = [np.frombuffer(a["numbers"], "<u4").astype("<i8") + a["base"] for a in answers or []]
-            terms.append(np.concatenate(numbers)[np.frombuffer(own, "<u4")].tobytes() if numbers else b"")
-        columns = [batch.column("rows"), batch.column("starts"), pa.array(terms, pa.binary()), batch.column("counts")]
-        yield pa.RecordBatch.from_arrays(columns, ["rows", "starts", "terms", "counts"])
+        for i in range(batch.num_rows):  # one shard at a time, as all of a batch can be large
+            shard = batch.slice(i, 1)
+            numbers = [np.frombuffer(a["numbers"], "<u4").astype("<i8") + a["base"] for a in shard.column("answers")[0].as_py() or []]
+            terms = np.concatenate(numbers)[np.frombuffer(shard.column("terms")[0].as_buffer(), "<u4")].tobytes() if numbers else b""
+            columns = [shard.column("rows"), shard.column("starts"), pa.array([terms], pa.binary()), shard.column("counts")]
+            yield pa.RecordBatch.from_arrays(columns, ["rows", "starts", "terms", "counts"])
 
 
 def term_matrix(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
