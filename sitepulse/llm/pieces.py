@@ -14,6 +14,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +22,7 @@ from sitepulse.llm import textarrays as ta
 
 SPACE = "▁"  # stands for a blank inside pieces
 # Texts are encoded together up to this many characters; a longer text is encoded alone.
-GROUP_CHARACTERS = 4_000_000
+GROUP_CHARACTERS = 500_000
 # Words longer than this are merged one by one instead of together with all others.
 LONG_WORD = 48
 _NONE = np.iinfo(np.int32).max
@@ -234,13 +235,13 @@ def _coded(model_file: str, dropout: float, seed: int) -> Callable[[Iterator[pa.
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = PieceCodec(model_file, dropout, seed)
         for batch in batches:
-            texts = [t or "" for t in batch.column("text").to_pylist()]
             keys = _copy_keys(np.asarray(batch.column("key")).astype(np.uint64))
-            room = np.concatenate([[0], np.cumsum([len(t) for t in texts])])
+            room = np.concatenate([[0], np.cumsum(pc.fill_null(pc.utf8_length(batch.column("text")), 0), dtype=np.int64)])
             for first, end, _, _ in ta.blocks(room, room, GROUP_CHARACTERS):
-                ids, counts = codec.encode(texts[first:end], keys[first:end])
+                texts = [t or "" for t in batch.column("text").slice(first, end - first).to_pylist()]
+                ids, counts = codec.encode(texts, keys[first:end])
                 cuts = np.concatenate([[0], np.cumsum(counts)])
-                whole = [codec.decode(ids[a:b]) == t for a, b, t in zip(cuts[:-1], cuts[1:], texts[first:end], strict=True)]
+                whole = [codec.decode(ids[a:b]) == t for a, b, t in zip(cuts[:-1], cuts[1:], texts, strict=True)]
                 listed = pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(ids))
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(first, end - first), listed, pa.array(whole)], ["doc_id", "piece_ids", "lossless"])
 

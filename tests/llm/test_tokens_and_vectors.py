@@ -2,11 +2,14 @@
 
 import os
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from sitepulse.llm import pieces
 from sitepulse.llm.pieces import PieceCodec, encode_pieces
 from sitepulse.llm.token_files import fresh_folder, read_shard, read_token_files, write_token_files
 from sitepulse.llm.vector_search import PAGE, build, quantised, search, top_products
@@ -56,6 +59,20 @@ def test_shared_merges_equal_merging_every_place(model, monkeypatch):
     assert [i.tolist() for i in split(PieceCodec(model, 0.1, 1), texts)] == [i.tolist() for i in shared]
 
 
+def test_memory_of_encoding_is_bounded(model):
+    rng = random.Random(4)
+    words = ["".join(rng.choice("aeinorst") for _ in range(rng.randint(2, 9))) for _ in range(20_000)]
+    texts = [" ".join(rng.choices(words, k=1000)) for _ in range(700)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": range(len(texts)), "text": texts, "key": range(len(texts))})
+    rows = pieces._coded(model, 0.1, 1)
+    tracemalloc.start()
+    try:
+        assert sum(out.num_rows for out in rows(iter([batch]))) == len(texts)
+        assert tracemalloc.get_traced_memory()[1] < 120 << 20
+    finally:
+        tracemalloc.stop()
+
+
 def test_encode_pieces(spark, model):
     docs = spark.createDataFrame([*enumerate([*TEXTS, None]), (None, "no id")], "doc_id long, text string").selectExpr("*", "1 as key", "2 as lossless")
     got = encode_pieces(docs, model).collect()
