@@ -11,6 +11,7 @@ from __future__ import annotations
 import heapq
 import re
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,12 @@ SPACE = "▁"  # stands for a blank inside pieces
 GROUP_CHARACTERS = 500_000
 # Words longer than this are merged one by one instead of together with all others.
 LONG_WORD = 48
+# Shorter words are merged side by side, up to so many whose lengths lie between the same two of these numbers.
+SIDE_BY_SIDE, WIDTHS = 1 << 15, (0, 4, 6, 8, 11, 16, 26, LONG_WORD)
+_ROWS = 64  # more than the symbols of such a word and its two edges
 _NONE = np.iinfo(np.int32).max
+_LEFT = 1 << 32  # a pair of symbols is one number: left * _LEFT + right
+_SCATTER = np.uint64(0x9E3779B97F4A7C15)
 _CHAR_VALUES = ta.mix64(np.arange(1, 0x110001, dtype=np.uint64))
 
 
@@ -63,9 +69,23 @@ class PieceCodec:
         for piece, i in ids.items():
             if len(piece) == 1:
                 self.characters[ord(piece)] = i
-        merges = {ids[p[:k]] * self.size + ids[p[k:]]: i for p, i in ids.items() for k in range(1, len(p)) if p[:k] in ids and p[k:] in ids}
-        self.pairs = np.array(sorted(merges))
-        self.merged = np.array([merges[c] for c in self.pairs.tolist()], np.int32)
+        self.order = np.append(np.unique(self.order, return_inverse=True)[1], _NONE).astype(np.int32)
+        merges = {ids[p[:k]] * _LEFT + ids[p[k:]]: i for p, i in ids.items() for k in range(1, len(p)) if p[:k] in ids and p[k:] in ids}
+        # Open addressing: a pair stands in the first slot from its hash on that was free.
+        self.shift = np.uint64(64 - (8 * len(merges) + 1).bit_length())
+        self.pairs = np.full((1 << 64 - int(self.shift)) + len(merges), -1)
+        self.merged = np.full(len(self.pairs), self.size, np.int32)
+        codes, pieces = np.array(list(merges), np.int64), np.array(list(merges.values()), np.int32)
+        slots = self._slots(codes)
+        while len(codes):
+            free = self.pairs[slots] == -1
+            self.pairs[slots[free]] = codes[free]
+            placed = self.pairs[slots] == codes
+            self.merged[slots[placed]] = pieces[placed]
+            codes, pieces, slots = codes[~placed], pieces[~placed], slots[~placed] + 1
+
+    def _slots(self, codes: np.ndarray) -> np.ndarray:
+        return (codes.astype(np.uint64) * _SCATTER >> self.shift).astype(np.int64)
 
     def _skips(self, key: np.ndarray, place: np.ndarray, piece: np.ndarray) -> np.ndarray:
         """Whether the word with this key skips the merge that gives this piece at this place."""
@@ -76,13 +96,22 @@ class PieceCodec:
 
         Without a key nothing is skipped.
         """
-        code = np.where((left < self.size) & (right < self.size), left.astype(np.int64) * self.size + right, -1)
-        at = np.minimum(np.searchsorted(self.pairs, code), len(self.pairs) - 1)
-        piece = self.merged[at]
-        open_ = self.pairs[at] == code
+        code = left.astype(np.int64) * _LEFT + right
+        slot = self._slots(code)
+        there = self.pairs[slot]
+        piece = np.where(there == code, self.merged[slot], np.int32(self.size))
+        look = np.flatnonzero((there != code) & (there != -1))
+        while len(look):
+            slot[look] += 1
+            there = self.pairs[slot[look]]
+            found = there == code[look]
+            piece[look[found]] = self.merged[slot[look[found]]]
+            look = look[~found & (there != -1)]
+        order = self.order[piece]
         if key is not None:
-            open_ &= ~self._skips(key, place, piece)
-        return piece, np.where(open_, self.order[piece], np.int32(_NONE))
+            open_ = np.flatnonzero(order != _NONE)
+            order[open_[self._skips(np.broadcast_to(key, len(piece))[open_], place[open_], piece[open_])]] = _NONE
+        return piece, order
 
     def _merge_long(self, symbols: np.ndarray, key: np.ndarray | None) -> np.ndarray:
         """The agenda for one long word: pop the best candidate, merge it, offer its new neighbours."""
@@ -106,49 +135,73 @@ class PieceCodec:
                         heapq.heappush(agenda, (int(order), int(a), int(span[a] + span[b]), int(piece)))
         return symbols[span > 0]
 
+    def _merge_short(self, symbols: np.ndarray, keys: np.ndarray | None) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Merge words side by side, each by its own agenda; yields word, place and piece of the merges.
+
+        Each column of `symbols` is a word between two edges, padded with -1; so are symbols merged into the one before.
+        """
+        height, n = symbols.shape
+        flat, row = symbols.reshape(-1), np.arange(height)[:, None]
+        after, before = (np.repeat(row + step, n) for step in (1, -1))
+        pieces, agenda = np.zeros(height * n, np.int32), np.full((height, n), _NONE, np.int32)
+
+        def offer(rows: np.ndarray, words: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+            piece, order = self._offers(left, right, rows - 1, None if keys is None else keys[words])
+            pieces[rows * n + words] = piece
+            return np.where(order != _NONE, order * np.int32(_ROWS) + rows.astype(np.int32), np.int32(_NONE))
+
+        at = np.flatnonzero(symbols[1:] >= 0) + n
+        at = at[flat[at - n] >= 0]
+        agenda.reshape(-1)[at - n] = offer(at // n - 1, at % n, flat[at - n], flat[at])
+        words = np.arange(n)
+        while True:
+            best = agenda.min(axis=0)
+            going = np.flatnonzero(best != _NONE)
+            if not len(going):
+                return
+            if len(going) < 0.7 * len(words):
+                agenda, words, best, going = agenda[:, going], words[going], best[going], np.arange(len(going))
+            word, left = words[going], (best[going] % _ROWS).astype(np.int64)
+            at = left * n + word
+            right, previous, piece = after[at], before[at], pieces[at]
+            follows = after[right * n + word]
+            flat[at], flat[right * n + word] = piece, -1
+            after[at], before[follows * n + word] = follows, left
+            agenda[right, going] = _NONE
+            yield word, left - 1, piece
+            agenda[left, going] = offer(left, word, piece, flat[follows * n + word])
+            agenda[previous, going] = offer(previous, word, flat[previous * n + word], piece)
+
     def _merge(self, symbols: np.ndarray, lengths: np.ndarray, keys: np.ndarray | None, taken: list | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """Merge all words side by side, each by its own agenda; the symbols left and their number per word.
+        """Merge all words; the symbols left and their number per word.
 
         The merges of words up to LONG_WORD are added to `taken` as arrays of word, place and piece.
         """
-        word = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
-        place = _ragged(np.zeros(len(lengths), np.int64), lengths).astype(np.int32)
-        long = np.flatnonzero(lengths > LONG_WORD)
-        ends = np.cumsum(lengths)
-        done = [(np.full(len(m), w, np.int32), m) for w in long.tolist() for m in [self._merge_long(symbols[ends[w] - lengths[w] : ends[w]], None if keys is None else keys[w : w + 1])]]
-        short = lengths[word] <= LONG_WORD
-        symbols, word, place = symbols[short], word[short], place[short]
-
-        def offers(at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            follows = np.minimum(at + 1, len(word) - 1)
-            pieces, orders = self._offers(symbols[at], symbols[follows], place[at], None if keys is None else keys[word[at]])
-            return pieces, np.where((follows > at) & (word[follows] == word[at]), orders, np.int32(_NONE))
-
-        piece, order = offers(np.arange(len(word)))
-        while len(word):
-            first = np.flatnonzero(np.diff(word, prepend=-1))
-            best = np.minimum.reduceat(order, first)
-            going = np.repeat(best != _NONE, np.diff(first, append=len(word)))
-            if not going.all():
-                done.append((word[~going], symbols[~going]))
-                symbols, word, place, piece, order = (x[going] for x in (symbols, word, place, piece, order))
-                continue
-            hits = np.flatnonzero(order == np.repeat(best, np.diff(first, append=len(word))))
-            left = hits[np.flatnonzero(np.diff(word[hits], prepend=-1))]
-            symbols[left] = piece[left]
-            if taken is not None:
-                taken.append((word[left], place[left], piece[left]))
-            keep = np.ones(len(word), dtype=bool)
-            keep[left + 1] = False
-            moved = left - np.arange(len(left))
-            symbols, word, place, piece, order = (x[keep] for x in (symbols, word, place, piece, order))
-            piece[moved], order[moved] = offers(moved)
-            previous = moved[moved > 0] - 1
-            piece[previous], order[previous] = offers(previous)
-        if not done:
-            return symbols, np.zeros(len(lengths), np.int64)
-        word, symbols = (np.concatenate(x) for x in zip(*done, strict=True))
-        return symbols[np.argsort(word, kind="stable")], np.bincount(word, minlength=len(lengths))
+        starts = np.cumsum(lengths) - lengths
+        counts, begins, left, total = np.zeros(len(lengths), np.int64), np.zeros(len(lengths), np.int64), [symbols[:0]], 0
+
+        def add(words: np.ndarray, sizes: np.ndarray, merged: np.ndarray) -> None:
+            nonlocal total
+            counts[words], begins[words] = sizes, total + np.cumsum(sizes) - sizes
+            left.append(merged)
+            total += len(merged)
+
+        for w in np.flatnonzero(lengths > LONG_WORD).tolist():
+            merged = self._merge_long(symbols[starts[w] : starts[w] + lengths[w]], None if keys is None else keys[w : w + 1])
+            add(np.array([w]), np.array([len(merged)]), merged)
+        for least, most in pairwise(WIDTHS):
+            alike = np.flatnonzero((lengths > least) & (lengths <= most))
+            for words in np.split(alike, range(SIDE_BY_SIDE, len(alike), SIDE_BY_SIDE)):
+                columns = np.full((most + 2, len(words)), -1, np.int32)
+                for i in range(most):
+                    held = slice(None) if i <= least else np.flatnonzero(lengths[words] > i)
+                    columns[i + 1, held] = symbols[starts[words[held]] + i]
+                for word, place, piece in self._merge_short(columns, None if keys is None else keys[words]):
+                    if taken is not None:
+                        taken.append((words[word], place, piece))
+                rows = np.ascontiguousarray(columns.T)
+                add(words, (rows >= 0).sum(axis=1), rows[rows >= 0])
+        return np.concatenate(left)[_ragged(begins, counts)], counts
 
     def _departs(self, which: np.ndarray, keys: np.ndarray, taken: list[tuple[np.ndarray, np.ndarray, np.ndarray]], n: int) -> np.ndarray:
         """Places whose draws skip a merge that their word takes without dropout; all others are cut as without it."""

@@ -59,6 +59,22 @@ def test_shared_merges_equal_merging_every_place(model, monkeypatch):
     assert [i.tolist() for i in split(PieceCodec(model, 0.1, 1), texts)] == [i.tolist() for i in shared]
 
 
+def test_merging_side_by_side_equals_one_agenda_per_word(model, monkeypatch):
+    rng = random.Random(3)
+    texts = [" ".join("".join(rng.choice("aeinorst🙂") for _ in range(rng.randint(1, 50))) for _ in range(60)) for _ in range(10)] + TEXTS
+    together = split(PieceCodec(model, 0.2, 1), texts)
+    monkeypatch.setattr(pieces, "LONG_WORD", 0)
+    monkeypatch.setattr(pieces, "WIDTHS", ())
+    assert [i.tolist() for i in split(PieceCodec(model, 0.2, 1), texts)] == [i.tolist() for i in together]
+
+
+def test_only_merges_are_drawn(model, monkeypatch):
+    drawn, skips = [], PieceCodec._skips
+    monkeypatch.setattr(PieceCodec, "_skips", lambda self, key, place, piece: drawn.append(len(piece)) or skips(self, key, place, piece))
+    split(PieceCodec(model, 0.3, 1), ["🙂" * 100])
+    assert sum(drawn) == 0
+
+
 def test_memory_of_encoding_is_bounded(model):
     rng = random.Random(4)
     words = ["".join(rng.choice("aeinorst") for _ in range(rng.randint(2, 9))) for _ in range(20_000)]
